@@ -64,3 +64,15 @@ def local_time(instant: Column, zone: str = PLANT_ZONE) -> Column:
 def month_text(value: Column) -> Column:
     """yyyy-MM text of a date or timestamp column."""
     return F.date_format(value, "yyyy-MM")
+
+
+def plant_instant(wall_clock: Column, zone: str = PLANT_ZONE) -> Column:
+    """The instant (timestamp) at which the plant's wall clock shows ``wall_clock``.
+
+    Accepts a date (read as midnight) or a ``timestamp_ntz``.  The wall clock is
+    moved into the session zone and then read as a session-zone timestamp, so
+    the result does not depend on the session zone.
+    """
+    return F.convert_timezone(
+        F.lit(zone), F.current_timezone(), wall_clock.cast("timestamp_ntz")
+    ).cast("timestamp")
