@@ -25,11 +25,14 @@ def ordered_number(
     bucket: Sequence[str],
     order: Sequence[Column],
     name: str = "seq",
+    broadcast_offsets: bool = True,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... within each ``group`` following ``order``.
 
     ``bucket`` names columns already on ``df`` whose ascending order agrees
-    with ``order``.  Rows of one group are numbered without gaps.
+    with ``order``.  Rows of one group are numbered without gaps.  Pass
+    ``broadcast_offsets=False`` when the (group, bucket) table is not bounded
+    by the calendar; it is then joined by key instead.
     """
     group, bucket = list(group), list(bucket)
     counts = df.groupBy(*group, *bucket).agg(F.count(F.lit(1)).alias("_n"))
@@ -44,5 +47,6 @@ def ordered_number(
     cond = F.lit(True)
     for i, key in enumerate(keys):
         cond = cond & numbered[key].eqNullSafe(renamed[f"_k{i}"])
-    joined = numbered.join(F.broadcast(renamed), cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+    side = F.broadcast(renamed) if broadcast_offsets else renamed
+    joined = numbered.join(side, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
     return joined.withColumn(name, (F.col("_offset") + F.col("_inner")).cast("bigint")).drop("_offset", "_inner")
