@@ -61,30 +61,34 @@ def plant_day(enviado: Column) -> Column:
     return F.to_date(local_time(enviado))
 
 
-def stored_day_max(t: Tables) -> DataFrame:
+def stored_day_max(t: Tables, extra_ids: DataFrame | None = None) -> DataFrame:
     """Largest lot number already used per day prefix (yyMMdd) of stored lots.
 
     Only ids of the form ``yyMMdd-<digits>`` count; new ids have that form, so
     ids of any other form can never collide with them.
     """
     pattern = r"^([0-9]{6})-([0-9]+)$"
-    ids = t.produccion_lotes.where(F.col("id_lote").rlike(pattern))
+    ids = t.produccion_lotes.select("id_lote")
+    if extra_ids is not None:
+        ids = ids.unionByName(extra_ids.select("id_lote"))
+    ids = ids.where(F.col("id_lote").rlike(pattern))
     return ids.groupBy(F.regexp_extract("id_lote", pattern, 1).alias("prefix")).agg(
         F.max(F.regexp_extract("id_lote", pattern, 2).try_cast("bigint")).alias("day_max")
     )
 
 
-def assign_lot_ids(t: Tables, forms: DataFrame) -> DataFrame:
+def assign_lot_ids(t: Tables, forms: DataFrame, extra_ids: DataFrame | None = None) -> DataFrame:
     """Give each form a lot id continuing its plant day's numbering.
 
     Numbering follows (enviado, form_id) within the day; the hour of the post
     is the bucket of the two-phase numbering, so one busy day is spread over
-    up to 24 tasks.
+    up to 24 tasks.  ``extra_ids`` holds lot ids handed out but not yet in
+    the stored table (earlier micro-batches of a stream).
     """
     local = local_time(F.col("enviado"))
     staged = forms.withColumn("prefix", F.date_format(local, "yyMMdd")).withColumn("_hour", F.hour(local))
     numbered = ordered_number(staged, ["prefix"], ["_hour"], [F.col("enviado"), F.col("form_id")])
-    with_max = numbered.join(stored_day_max(t), "prefix", "left")
+    with_max = numbered.join(stored_day_max(t, extra_ids), "prefix", "left")
     number = F.coalesce(F.col("day_max"), F.lit(0)) + F.col("seq")
     return with_max.withColumn(
         "id_lote", F.concat(F.col("prefix"), F.lit("-"), zero_pad(number, 2))

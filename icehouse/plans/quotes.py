@@ -179,20 +179,27 @@ def checked_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
     return judged, lines
 
 
-def next_quote_ids(t: Tables, accepted: DataFrame) -> DataFrame:
-    """One new id_cotizacion per accepted request, after the largest stored id."""
+def next_quote_ids(t: Tables, accepted: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """One new id_cotizacion per accepted request, after the largest id in use.
+
+    Ids in use are the stored headers' ids plus, when given, the
+    ``id_cotizacion`` column of ``taken`` (ids handed out earlier).
+    """
     staged = accepted.withColumn("_day", F.to_date("recibido"))
     numbered = ordered_number(staged, [], ["_day"], [F.col("recibido"), F.col("request_id")])
-    top = t.cotizaciones.agg(F.coalesce(F.max("id_cotizacion"), F.lit(0)).alias("m")).scalar()
+    used = t.cotizaciones.select("id_cotizacion")
+    if taken is not None:
+        used = used.unionByName(taken.select("id_cotizacion"))
+    top = used.agg(F.coalesce(F.max("id_cotizacion"), F.lit(0)).alias("m")).scalar()
     return numbered.withColumn("id_cotizacion", (top + F.col("seq")).cast("bigint")).drop("_day", "seq")
 
 
-def accepted_quote_lines(t: Tables) -> DataFrame:
+def accepted_quote_lines(t: Tables, taken: DataFrame | None = None) -> DataFrame:
     """Kept lines of accepted requests with header fields, new quotation ids and
     the arrival time of the request (lazy, nothing written)."""
     judged, lines = checked_requests(t)
     accepted = next_quote_ids(
-        t, judged.where(F.col("reason").isNull()).select("request_id", "recibido", "fecha", "client", "author")
+        t, judged.where(F.col("reason").isNull()).select("request_id", "recibido", "fecha", "client", "author"), taken
     )
     joined = accepted.join(lines, "request_id")
     return joined.select(
