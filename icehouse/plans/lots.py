@@ -190,3 +190,35 @@ FROM d LEFT JOIN m ON m.prefix = d.prefix
 """
 
 ALLOCATE_LOT_IDS_SQL = _LOT_IDS_SQL.format(where="")
+
+
+def _int_or_zero_sql(col: str) -> str:
+    stripped = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN COALESCE({stripped}, '') = '' THEN 0 ELSE TRY_CAST({stripped} AS INTEGER) END"
+
+
+def _seconds_sql(col: str) -> str:
+    stripped = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_matches(COALESCE({stripped}, ''), '^[+-]?[0-9]+$') AND TRY_CAST({stripped} AS INTEGER) >= 0 "
+        f"THEN TRY_CAST({stripped} AS INTEGER) ELSE 0 END"
+    )
+
+
+_ACCEPTED_SQL = " AND ".join(_BAG_OK_SQL.format(c) for c in BAG_COLUMNS)
+
+REGISTER_LOTS_SQL = f"""
+WITH ids AS ({_LOT_IDS_SQL.format(where="WHERE " + _ACCEPTED_SQL)}),
+f AS (SELECT DISTINCT * FROM formularios_lote)
+SELECT f.form_id, ids.id_lote,
+       CASE WHEN hour(timezone('America/Mexico_City', f.enviado)) BETWEEN 6 AND 13 THEN 'M'
+            WHEN hour(timezone('America/Mexico_City', f.enviado)) BETWEEN 14 AND 21 THEN 'V' ELSE 'N' END AS turno,
+       {_int_or_zero_sql('f.bolsas_1kg')} AS bolsas_1kg, {_int_or_zero_sql('f.bolsas_3kg')} AS bolsas_3kg,
+       {_int_or_zero_sql('f.bolsas_5kg')} AS bolsas_5kg, {_int_or_zero_sql('f.bolsas_15kg')} AS bolsas_15kg,
+       CAST({_int_or_zero_sql('f.bolsas_1kg')} + 3 * {_int_or_zero_sql('f.bolsas_3kg')}
+            + 5 * {_int_or_zero_sql('f.bolsas_5kg')} + 15 * {_int_or_zero_sql('f.bolsas_15kg')} AS INTEGER) AS total_kg,
+       f.observaciones, f.enviado AS fecha_hora_registro,
+       {_seconds_sql('f.tiempo_congelacion_s')} AS tiempo_congelacion_s,
+       {_seconds_sql('f.tiempo_defrost_s')} AS tiempo_defrost_s
+FROM f JOIN ids ON ids.form_id = f.form_id
+"""

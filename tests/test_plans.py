@@ -15,6 +15,7 @@ CASES = {
     "allocate_client_ids": (clients.allocate_client_ids, clients.ALLOCATE_CLIENT_IDS_SQL),
     "allocate_lot_ids": (lots.allocate_lot_ids, lots.ALLOCATE_LOT_IDS_SQL),
     "register_lots_rejected": (lots.register_lots_rejected, lots.REGISTER_LOTS_REJECTED_SQL),
+    "register_lots": (lambda s, p: lots.registered_lots(Tables(s, p)), lots.REGISTER_LOTS_SQL),
     "normalize_sku": (quotes.normalize_sku_texts, quotes.NORMALIZE_SKU_SQL),
     "register_quotes_rejected": (quotes.register_quotes_rejected, quotes.REGISTER_QUOTES_REJECTED_SQL),
     "register_quotes": (lambda s, p: quotes.registered_quote_lines(Tables(s, p)), quotes.REGISTER_QUOTES_SQL),
