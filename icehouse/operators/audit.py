@@ -1,8 +1,8 @@
 """Integrity audits of the stored tables and health reports of the raw feeds.
 
 Rule counts are computed with one pass per table: reference checks are left
-joins against the key tables (the catalogue and the employee list are fixed
-and broadcast; clients and headers are joined by key and sized at run time by
+joins against the key tables (the planner broadcasts the small ones after
+checking their size; large ones are shuffled and re-planned at run time by
 adaptive execution), followed by one conditional-count aggregate.
 """
 
@@ -54,7 +54,7 @@ def integrity_audit(spark: SparkSession, source) -> DataFrame:
     parts = [_key_violations(t, table, key) for table, key in STORED_KEYS.items()]
 
     header_ids = t.cotizaciones.select("id_cotizacion", F.lit(True).alias("_h")).dropDuplicates(["id_cotizacion"])
-    products = F.broadcast(t.productos.select("id_producto", F.lit(True).alias("_p")).dropDuplicates(["id_producto"]))
+    products = t.productos.select("id_producto", F.lit(True).alias("_p")).dropDuplicates(["id_producto"])
     lines = t.detalle_cotizacion.join(header_ids, "id_cotizacion", "left").join(products, "id_producto", "left")
     lines = _flag(lines, F.col("total") != F.col("cantidad") * F.col("precio_unitario"), "line_total")
     lines = _flag(lines, F.col("id_cotizacion").isNotNull() & F.col("_h").isNull(), "line_quote_ref")
@@ -64,10 +64,8 @@ def integrity_audit(spark: SparkSession, source) -> DataFrame:
     clients = t.clientes.select(F.col("id_cliente").alias("cliente_id"), F.lit(True).alias("_c")).dropDuplicates(
         ["cliente_id"]
     )
-    employees = F.broadcast(
-        t.empleados.select(F.col("id_empleado").alias("atendido_por"), F.lit(True).alias("_e")).dropDuplicates(
-            ["atendido_por"]
-        )
+    employees = t.empleados.select(F.col("id_empleado").alias("atendido_por"), F.lit(True).alias("_e")).dropDuplicates(
+        ["atendido_por"]
     )
     heads = t.cotizaciones.join(clients, "cliente_id", "left").join(employees, "atendido_por", "left")
     heads = _flag(heads, F.col("cliente_id").isNotNull() & F.col("_c").isNull(), "quote_client_ref")
@@ -142,9 +140,9 @@ def orphan_audit(spark: SparkSession, source) -> DataFrame:
     """Rows whose reference points to no row (null references are not orphans)."""
     t = as_tables(spark, source)
     header_ids = t.cotizaciones.select("id_cotizacion").distinct()
-    product_ids = F.broadcast(t.productos.select("id_producto").distinct())
+    product_ids = t.productos.select("id_producto").distinct()
     client_ids = t.clientes.select(F.col("id_cliente").alias("cliente_id")).distinct()
-    employees = F.broadcast(t.empleados.select("id_empleado").distinct())
+    employees = t.empleados.select("id_empleado").distinct()
     lines = t.detalle_cotizacion
     heads = t.cotizaciones
 

@@ -19,8 +19,7 @@ from icehouse.sources.writers import write_table
 
 
 def _employee_name(t: Tables, key: str) -> DataFrame:
-    # The employee list is a fixed, small table.
-    return F.broadcast(t.empleados.select(F.col("id_empleado").alias(key), F.col("nombre").alias("_emp")))
+    return t.empleados.select(F.col("id_empleado").alias(key), F.col("nombre").alias("_emp"))
 
 
 def quote_document_rows(t: Tables) -> DataFrame:
@@ -106,10 +105,7 @@ def order_note_rows(t: Tables) -> DataFrame:
         .join(clients, "cliente_id")
         .join(_employee_name(t, "creado_por"), "creado_por", "left")
     )
-    # The catalogue is a fixed, small table.
-    products = F.broadcast(
-        t.productos.select("id_producto", F.col("descripcion").alias("_desc"), F.lit(True).alias("_known"))
-    )
+    products = t.productos.select("id_producto", F.col("descripcion").alias("_desc"), F.lit(True).alias("_known"))
     lines = (
         t.detalle_cotizacion.select("id_cotizacion", "id_detalle", "id_producto", "cantidad", "precio_unitario", "total")
         .join(products, "id_producto", "left")

@@ -4,7 +4,8 @@ Joins of lines with headers are keyed on ``id_cotizacion``, whose line counts
 are heavily skewed; the plans rely on adaptive execution to split the hot
 partition of a sort-merge join, and grand totals come from per-quotation
 partial sums rather than from a window over the hot quotation's lines.
-The catalogue and the employee list are fixed-size tables and are broadcast.
+Dimension tables (catalogue, employees) are joined without hints: the planner
+broadcasts them after checking their size and falls back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -20,16 +21,6 @@ from icehouse.params import DEFAULT_AS_OF, DEFAULT_DAY
 from icehouse.sources.tables import Tables, as_tables
 
 
-def _products(t: Tables) -> DataFrame:
-    # The catalogue is a fixed list of a few dozen products.
-    return F.broadcast(t.productos)
-
-
-def _employees(t: Tables) -> DataFrame:
-    # The employee list is a fixed, small table.
-    return F.broadcast(t.empleados)
-
-
 def scan_products_sorted(spark: SparkSession, source) -> DataFrame:
     """The product catalogue by product id, as offered on the quotation form."""
     t = as_tables(spark, source)
@@ -251,8 +242,8 @@ def enrich_with_defaults(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     headers = t.cotizaciones.select("id_cotizacion", "creado_por")
     lines = t.detalle_cotizacion.select("id_detalle", "id_cotizacion", "id_producto")
-    emp = _employees(t).select(F.col("id_empleado").alias("creado_por"), F.col("nombre").alias("empleado"))
-    prod = _products(t).select("id_producto", F.col("descripcion").alias("desc"), F.lit(True).alias("known"))
+    emp = t.empleados.select(F.col("id_empleado").alias("creado_por"), F.col("nombre").alias("empleado"))
+    prod = t.productos.select("id_producto", F.col("descripcion").alias("desc"), F.lit(True).alias("known"))
     return (
         lines.join(headers, "id_cotizacion")
         .join(emp, "creado_por", "left")
@@ -278,7 +269,7 @@ LEFT JOIN productos p ON p.id_producto = d.id_producto
 def unknown_sku_lines(spark: SparkSession, source) -> DataFrame:
     """Stored lines whose product id is null or not in the catalogue (exact text)."""
     t = as_tables(spark, source)
-    return t.detalle_cotizacion.join(_products(t).select("id_producto"), "id_producto", "left_anti").select(
+    return t.detalle_cotizacion.join(t.productos.select("id_producto"), "id_producto", "left_anti").select(
         "id_detalle", "id_cotizacion", "id_producto"
     )
 
@@ -313,12 +304,12 @@ def product_id_by_name(spark: SparkSession, source, names: "Iterable[str] | Data
     else:
         wanted = spark.createDataFrame([(n,) for n in sorted(set(names))], "nombre string")
     catalogue = (
-        _products(t)
+        t.productos
         .where(F.col("nombre").isNotNull())
         .groupBy("nombre")
         .agg(F.min("id_producto").alias("id_producto"), F.count(F.lit(1)).cast("int").alias("matches"))
     )
-    return wanted.join(F.broadcast(catalogue), "nombre", "left").select(
+    return wanted.join(catalogue, "nombre", "left").select(
         "nombre", "id_producto", F.coalesce("matches", F.lit(0)).cast("int").alias("matches")
     )
 

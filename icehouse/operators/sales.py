@@ -547,8 +547,7 @@ GROUP BY 1, 2
 def price_vs_suggested(spark: SparkSession, source) -> DataFrame:
     """Average delivered unit price per catalogue product and month against its suggested price."""
     t = as_tables(spark, source)
-    # The catalogue is a fixed, small table.
-    products = F.broadcast(t.productos.select("id_producto", "precio_sugerido"))
+    products = t.productos.select("id_producto", "precio_sugerido")
     per_quote = (
         t.detalle_cotizacion.join(products.select("id_producto"), "id_producto", "left_semi")
         .groupBy("id_cotizacion", "id_producto")
@@ -612,7 +611,7 @@ def employee_sales(spark: SparkSession, source) -> DataFrame:
             _sum0(F.when(F.col("entregado"), F.col("ingresos"))).cast(MONEY).alias("ingresos"),
         )
     )
-    names = F.broadcast(t.empleados.select(F.col("id_empleado").alias("atendido_por"), F.col("nombre")))
+    names = t.empleados.select(F.col("id_empleado").alias("atendido_por"), F.col("nombre"))
     return per_author.join(names, "atendido_por", "left").select(
         "atendido_por",
         F.coalesce("nombre", F.lit("Desconocido")).alias("nombre"),

@@ -74,8 +74,7 @@ def normalize_sku_texts(spark: SparkSession, source) -> DataFrame:
         .where(F.col("raw").isNotNull())
         .distinct()
     )
-    # The catalogue is a fixed, small table.
-    ids = F.broadcast(t.productos.select(F.col("id_producto").alias("normalizado"), F.lit(True).alias("known")))
+    ids = t.productos.select(F.col("id_producto").alias("normalizado"), F.lit(True).alias("known"))
     return raw.withColumn("normalizado", normalize_sku(F.col("raw"))).join(ids, "normalizado", "left").select(
         "raw", "normalizado", F.coalesce("known", F.lit(False)).alias("known")
     )
@@ -110,9 +109,7 @@ def _request_lines(t: Tables, requests: DataFrame) -> DataFrame:
     """Kept lines (non-blank product text) with per-line findings."""
     exploded = requests.select("request_id", F.posexplode("lineas").alias("pos", "l"))
     kept = exploded.where(~is_blank(F.col("l.id_producto")))
-    products = F.broadcast(
-        t.productos.select(F.col("id_producto").alias("sku"), F.col("descripcion"), F.lit(True).alias("known"))
-    )
+    products = t.productos.select(F.col("id_producto").alias("sku"), F.col("descripcion"), F.lit(True).alias("known"))
     qty_text, price_text = F.col("l.cantidad"), F.col("l.precio_unitario")
     lines = kept.select(
         "request_id",
@@ -158,8 +155,7 @@ def checked_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
     lines = _request_lines(t, requests)
     summary = _line_summary(lines)
     clients = t.clientes.select(F.col("id_cliente").alias("client"), F.lit(True).alias("client_known"))
-    # The employee list is a fixed, small table.
-    authors = F.broadcast(t.empleados.select(F.col("id_empleado").alias("author"), F.lit(True).alias("author_known")))
+    authors = t.empleados.select(F.col("id_empleado").alias("author"), F.lit(True).alias("author_known"))
     heads = requests.select(
         "request_id",
         "fecha",
