@@ -112,16 +112,16 @@ def lots_from_forms(forms: DataFrame) -> DataFrame:
     )
 
 
-def registered_lots(t: Tables) -> DataFrame:
+def registered_lots(t: Tables, checked: DataFrame | None = None) -> DataFrame:
     """Accepted forms as lot rows with their new lot ids (lazy, nothing written)."""
-    checked = with_validation(distinct_forms(t))
+    checked = checked if checked is not None else with_validation(distinct_forms(t))
     accepted = lots_from_forms(checked.where(F.size("bad_fields") == 0))
     return assign_lot_ids(t, accepted).select("form_id", *LOT_COLUMNS)
 
 
-def refused_forms(t: Tables) -> DataFrame:
+def refused_forms(t: Tables, checked: DataFrame | None = None) -> DataFrame:
     """Forms with a bag text that is not an integer, naming the failing columns."""
-    checked = with_validation(distinct_forms(t))
+    checked = checked if checked is not None else with_validation(distinct_forms(t))
     return checked.where(F.size("bad_fields") > 0).select("form_id", "bad_fields")
 
 
@@ -136,9 +136,11 @@ def register_lots(spark: SparkSession, source, out_dir: str | None = None) -> Da
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "register_lots")
-    write_table(refused_forms(t), f"{out}/lotes_rechazados")
-    done = write_table(registered_lots(t), f"{out}/lotes_registrados")
+    checked = with_validation(distinct_forms(t)).persist()
+    write_table(refused_forms(t, checked), f"{out}/lotes_rechazados")
+    done = write_table(registered_lots(t, checked), f"{out}/lotes_registrados")
     append_table(done.select(*LOT_COLUMNS), f"{out}/produccion_lotes")
+    checked.unpersist()
     return done
 
 

@@ -190,10 +190,13 @@ def next_quote_ids(t: Tables, accepted: DataFrame, taken: DataFrame | None = Non
     return numbered.withColumn("id_cotizacion", (top + F.col("seq")).cast("bigint")).drop("_day", "seq")
 
 
-def accepted_quote_lines(t: Tables, taken: DataFrame | None = None) -> DataFrame:
+def accepted_quote_lines(
+    t: Tables, taken: DataFrame | None = None, checked: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Kept lines of accepted requests with header fields, new quotation ids and
-    the arrival time of the request (lazy, nothing written)."""
-    judged, lines = checked_requests(t)
+    the arrival time of the request (lazy, nothing written).  ``checked`` may
+    pass the result of ``checked_requests`` when it is already at hand."""
+    judged, lines = checked or checked_requests(t)
     accepted = next_quote_ids(
         t, judged.where(F.col("reason").isNull()).select("request_id", "recibido", "fecha", "client", "author"), taken
     )
@@ -222,8 +225,8 @@ def registered_quote_lines(t: Tables) -> DataFrame:
     return accepted_quote_lines(t).select(*REGISTERED_COLUMNS)
 
 
-def refused_requests(t: Tables) -> DataFrame:
-    judged, _ = checked_requests(t)
+def refused_requests(t: Tables, checked: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    judged, _ = checked or checked_requests(t)
     return judged.where(F.col("reason").isNotNull()).select(
         "request_id", "reason", F.coalesce("bad_lines", F.lit(0)).cast("int").alias("bad_lines")
     )
@@ -241,8 +244,12 @@ def register_quotes(spark: SparkSession, source, out_dir: str | None = None) ->
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "register_quotes")
-    write_table(refused_requests(t), f"{out}/solicitudes_rechazadas")
-    lines = accepted_quote_lines(t).withColumn("_day", F.to_date("recibido"))
+    # Validation feeds both the quarantine and the accepted lines: keep it
+    # for the two writes instead of computing it twice.
+    judged, kept = checked_requests(t)
+    checked = (judged.persist(), kept.persist())
+    write_table(refused_requests(t, checked), f"{out}/solicitudes_rechazadas")
+    lines = accepted_quote_lines(t, checked=checked).withColumn("_day", F.to_date("recibido"))
     numbered = ordered_number(lines, [], ["_day"], [F.col("recibido"), F.col("request_id"), F.col("line_no")], name="_k")
     first = t.detalle_cotizacion.agg(F.coalesce(F.max("id_detalle"), F.lit(0)).alias("m")).scalar()
     with_ids = numbered.withColumn("id_detalle", (first + F.col("_k")).cast("bigint")).drop("_k", "_day")
@@ -255,6 +262,8 @@ def register_quotes(spark: SparkSession, source, out_dir: str | None = None) ->
     headers = done.select("id_cotizacion", "fecha", "valido_hasta", "cliente_id", "atendido_por", "tipo", "estatus")
     append_table(shaped(headers.dropDuplicates(["id_cotizacion"]), COTIZACIONES), f"{out}/cotizaciones")
     append_table(shaped(done, DETALLE_COTIZACION), f"{out}/detalle_cotizacion")
+    for frame in checked:
+        frame.unpersist()
     return done.select(*REGISTERED_COLUMNS)
 
 
