@@ -156,9 +156,13 @@ def stream_stock(
         "pool", "tamano_kg", F.col("v").alias("produced"), F.lit(0).cast("bigint").alias("sold"),
         F.lit(0).cast("bigint").alias("shrunk"),
     )
-    headers = t.cotizaciones.where(
-        is_delivered(F.col("tipo"), F.col("estatus")) & F.col("cliente_id").isNotNull()
-    ).select("id_cotizacion", pool_of_client(F.col("cliente_id")).alias("pool"))
+    # The static lookup is joined in every micro-batch; keep its two columns
+    # cached rather than scanning the header table each time.
+    headers = (
+        t.cotizaciones.where(is_delivered(F.col("tipo"), F.col("estatus")) & F.col("cliente_id").isNotNull())
+        .select("id_cotizacion", pool_of_client(F.col("cliente_id")).alias("pool"))
+        .persist()
+    )
     sold = (
         lines.where(F.col("id_producto").isin(*SKU_BY_SIZE.values()))
         .join(headers, "id_cotizacion")
@@ -188,6 +192,7 @@ def stream_stock(
         lambda batch, _: upsert(batch, ["pool", "tamano_kg"], sink, buckets=1)
     )
     _run(writer, f"{out}/_checkpoints/stock")
+    headers.unpersist()
     table = read_if_exists(spark, sink)
     grid = pool_size_spine(spark)
     if table is not None:
@@ -257,16 +262,21 @@ def stream_admission(
 
     Resent copies are dropped by a streaming de-duplication on request_id.
     The opening stock of each cell comes from the stock snapshot of
-    ``source`` (a static, eight-row lookup); afterwards the state store
-    carries the remaining stock, so a restart continues where it stopped.
+    ``source``, read once at start (eight numbers); afterwards the state
+    store carries the remaining stock, so a restart continues where it
+    stopped.
     Accepted requests are appended to ``mermas_registros`` under ``out_dir``.
     """
     t, out = _prepare(spark, source, out_dir, "stream_admission")
     requests = feed(spark, t, "solicitudes_merma", path, max_files).dropDuplicates(["request_id"])
-    opening = F.broadcast(stock_cells(t).select("pool", "tamano_kg", F.col("stock").alias("opening")))
-    tagged = requests.withColumn("pool", pool_of_note(F.col("comentarios"))).join(
-        opening, ["pool", "tamano_kg"], "left"
+    # The opening stock is read once when the job starts: eight cells, held
+    # as a literal map so that micro-batches do not recompute the snapshot.
+    cells = stock_cells(t).collect()
+    opening = F.create_map(
+        *[x for r in cells for x in (F.lit(f"{r['pool']}|{r['tamano_kg']}"), F.lit(r["stock"]).cast("bigint"))]
     )
+    tagged = requests.withColumn("pool", pool_of_note(F.col("comentarios")))
+    cell_key = F.concat_ws("|", F.col("pool"), F.col("tamano_kg").cast("string"))
     staged = tagged.select(
         "request_id",
         "pool",
@@ -275,7 +285,7 @@ def stream_admission(
         "recibido",
         "comentarios",
         "solicitado",
-        F.coalesce("opening", F.lit(0)).cast("bigint").alias("opening"),
+        F.coalesce(F.try_element_at(opening, cell_key), F.lit(0)).cast("bigint").alias("opening"),
     )
     decided = staged.groupBy("pool", "tamano_kg").applyInPandasWithState(
         _admit_group, _DECISION_ROW_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
