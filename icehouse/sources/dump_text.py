@@ -62,7 +62,8 @@ def load_dump_text(
 
     ``schemas`` maps table names to Spark DDL; columns named in the block
     header and present in the schema are cast to its types (booleans from
-    t/f), the others stay strings.  Tables without a schema are all strings.
+    t/f), schema columns missing from the block are null, and block columns
+    outside the schema stay strings.  Tables without a schema are all strings.
     """
     lines = (
         spark.read.option("recursiveFileLookup", "true")
@@ -89,10 +90,14 @@ def load_dump_text(
         )
         schema = StructType.fromDDL(schemas[name]) if schemas and name in schemas else None
         types = {f.name: f.dataType for f in schema.fields} if schema else {}
-        cols = []
+        parsed = {}
         for i, col in enumerate(columns):
             raw = F.try_element_at(F.col("fields"), F.lit(i + 1))
             text = F.when(raw == F.lit("\\N"), F.lit(None)).otherwise(_unescape(raw))
-            cols.append((_cast(text, types[col]) if col in types else text).alias(col))
-        tables[name] = rows.select(*cols)
+            parsed[col] = _cast(text, types[col]) if col in types else text
+        # A dump older than the schema lacks newer columns: they come back as
+        # nulls, so every table has its full schema in schema order.
+        ordered = [parsed.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields] if schema else []
+        extra = [parsed[c].alias(c) for c in columns if c not in types]
+        tables[name] = rows.select(*ordered, *extra)
     return tables
