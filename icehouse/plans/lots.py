@@ -77,18 +77,24 @@ def stored_day_max(t: Tables, extra_ids: DataFrame | None = None) -> DataFrame:
     )
 
 
-def assign_lot_ids(t: Tables, forms: DataFrame, extra_ids: DataFrame | None = None) -> DataFrame:
+def assign_lot_ids(
+    t: Tables, forms: DataFrame, extra_ids: DataFrame | None = None, day_max: DataFrame | None = None
+) -> DataFrame:
     """Give each form a lot id continuing its plant day's numbering.
 
     Numbering follows (enviado, form_id) within the day; the hour of the post
     is the bucket of the two-phase numbering, so one busy day is spread over
     up to 24 tasks.  ``extra_ids`` holds lot ids handed out but not yet in
-    the stored table (earlier micro-batches of a stream).
+    the stored table (earlier micro-batches of a stream); ``day_max`` may
+    pass a precomputed (prefix, day_max) table instead of scanning the
+    stored lots.
     """
     local = local_time(F.col("enviado"))
     staged = forms.withColumn("prefix", F.date_format(local, "yyMMdd")).withColumn("_hour", F.hour(local))
     numbered = ordered_number(staged, ["prefix"], ["_hour"], [F.col("enviado"), F.col("form_id")])
-    with_max = numbered.join(stored_day_max(t, extra_ids), "prefix", "left")
+    if day_max is None:
+        day_max = stored_day_max(t, extra_ids)
+    with_max = numbered.join(day_max, "prefix", "left")
     number = F.coalesce(F.col("day_max"), F.lit(0)) + F.col("seq")
     return with_max.withColumn(
         "id_lote", F.concat(F.col("prefix"), F.lit("-"), zero_pad(number, 2))

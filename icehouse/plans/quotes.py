@@ -175,15 +175,21 @@ def checked_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
     return judged, lines
 
 
-def next_quote_ids(t: Tables, accepted: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+def next_quote_ids(
+    t: Tables, accepted: DataFrame, taken: DataFrame | None = None, base_id: int | None = None
+) -> DataFrame:
     """One new id_cotizacion per accepted request, after the largest id in use.
 
-    Ids in use are the stored headers' ids plus, when given, the
-    ``id_cotizacion`` column of ``taken`` (ids handed out earlier).
+    Ids in use are the stored headers' ids (or ``base_id`` when the caller
+    already knows their maximum) plus, when given, the ``id_cotizacion``
+    column of ``taken`` (ids handed out earlier).
     """
     staged = accepted.withColumn("_day", F.to_date("recibido"))
     numbered = ordered_number(staged, [], ["_day"], [F.col("recibido"), F.col("request_id")])
-    used = t.cotizaciones.select("id_cotizacion")
+    if base_id is None:
+        used = t.cotizaciones.select("id_cotizacion")
+    else:
+        used = t.spark.createDataFrame([(int(base_id),)], "id_cotizacion bigint")
     if taken is not None:
         used = used.unionByName(taken.select("id_cotizacion"))
     top = used.agg(F.coalesce(F.max("id_cotizacion"), F.lit(0)).alias("m")).scalar()
@@ -191,14 +197,20 @@ def next_quote_ids(t: Tables, accepted: DataFrame, taken: DataFrame | None = Non
 
 
 def accepted_quote_lines(
-    t: Tables, taken: DataFrame | None = None, checked: tuple[DataFrame, DataFrame] | None = None
+    t: Tables,
+    taken: DataFrame | None = None,
+    checked: tuple[DataFrame, DataFrame] | None = None,
+    base_id: int | None = None,
 ) -> DataFrame:
     """Kept lines of accepted requests with header fields, new quotation ids and
     the arrival time of the request (lazy, nothing written).  ``checked`` may
     pass the result of ``checked_requests`` when it is already at hand."""
     judged, lines = checked or checked_requests(t)
     accepted = next_quote_ids(
-        t, judged.where(F.col("reason").isNull()).select("request_id", "recibido", "fecha", "client", "author"), taken
+        t,
+        judged.where(F.col("reason").isNull()).select("request_id", "recibido", "fecha", "client", "author"),
+        taken,
+        base_id,
     )
     joined = accepted.join(lines, "request_id")
     return joined.select(

@@ -381,32 +381,49 @@ def stream_lot_ingest(
 ) -> DataFrame:
     """Turn arriving lot forms into lots, each form exactly once, surviving restarts.
 
-    Per micro-batch: copies inside the batch and forms already registered by
-    earlier batches are dropped; refused forms go to quarantine; accepted
-    ones get lot ids that continue after every id already stored or handed
-    out, and are written as the batch's own partition (a replayed batch
-    overwrites itself).
+    Resent copies are dropped by a streaming de-duplication on form_id (its
+    state is committed with each micro-batch).  Per micro-batch, refused
+    forms go to quarantine and accepted ones get lot ids that continue after
+    the largest number stored or handed out for their day.  The stored
+    maxima are read once at start (one row per day); each batch also writes
+    its own per-day maxima, a table of at most days x batches rows, so no
+    batch re-reads earlier output.  Every output is the batch's own
+    partition, so a replayed batch overwrites itself.
     """
     t, out = _prepare(spark, source, out_dir, "stream_lot_ingest")
-    forms = feed(spark, t, "formularios_lote", path, max_files)
+    forms = feed(spark, t, "formularios_lote", path, max_files).dropDuplicates(["form_id"])
     registered = f"{out}/lotes_registrados"
     refused = f"{out}/lotes_rechazados"
+    marks = f"{out}/_numeros_por_dia"
+    stored = lot_job.stored_day_max(t).persist()
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["form_id"])
-        for seen_path in (registered, refused):
-            seen = earlier_batches(spark, seen_path, batch_id)
-            if seen is not None:
-                fresh = fresh.join(seen.select("form_id"), "form_id", "left_anti")
-        checked = lot_job.with_validation(fresh).persist()
+        checked = lot_job.with_validation(batch).persist()
         write_batch(checked.where(F.size("bad_fields") > 0).select("form_id", "bad_fields"), refused, batch_id)
         accepted = lot_job.lots_from_forms(checked.where(F.size("bad_fields") == 0))
-        handed_out = earlier_batches(spark, registered, batch_id)
-        numbered = lot_job.assign_lot_ids(t, accepted, handed_out)
-        write_batch(numbered.select("form_id", *lot_job.LOT_COLUMNS), registered, batch_id)
+        day_max = stored
+        earlier = earlier_batches(spark, marks, batch_id)
+        if earlier is not None:
+            day_max = (
+                stored.unionByName(earlier.select("prefix", "day_max"))
+                .groupBy("prefix")
+                .agg(F.max("day_max").alias("day_max"))
+            )
+        numbered = lot_job.assign_lot_ids(t, accepted, day_max=day_max).select("form_id", *lot_job.LOT_COLUMNS)
+        write_batch(numbered, registered, batch_id)
+        written = spark.read.parquet(registered).where(F.col("_batch") == batch_id)
+        pattern = r"^([0-9]{6})-([0-9]+)$"
+        write_batch(
+            written.groupBy(F.regexp_extract("id_lote", pattern, 1).alias("prefix")).agg(
+                F.max(F.regexp_extract("id_lote", pattern, 2).cast("bigint")).alias("day_max")
+            ),
+            marks,
+            batch_id,
+        )
         checked.unpersist()
 
     _run(forms.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/formularios")
+    stored.unpersist()
     frame = read_if_exists(spark, registered)
     columns = ["form_id", *lot_job.LOT_COLUMNS]
     if frame is None:
@@ -419,31 +436,41 @@ def stream_quote_requests(
 ) -> DataFrame:
     """Register quotation requests continuously, all-or-nothing, each request once.
 
+    Resent copies are dropped by a streaming de-duplication on request_id.
     Each micro-batch is validated with the batch job's rules against the
-    static catalogue, clients and employees; requests already registered or
-    refused by earlier batches are skipped, and new quotation ids continue
-    after every id stored or handed out.
+    catalogue, clients and employees (client and employee ids are cached for
+    the run).  New quotation ids continue after the largest stored id (read
+    once at start) and the largest id of earlier batches, kept as one
+    high-water row per batch.
     """
     t, out = _prepare(spark, source, out_dir, "stream_quote_requests")
-    requests = feed(spark, t, "solicitudes_cotizacion", path, max_files)
+    requests = feed(spark, t, "solicitudes_cotizacion", path, max_files).dropDuplicates(["request_id"])
     registered = f"{out}/cotizaciones_registradas"
     refused = f"{out}/solicitudes_rechazadas"
+    marks = f"{out}/_ultimo_id"
+    base_id = t.cotizaciones.agg(F.coalesce(F.max("id_cotizacion"), F.lit(0))).first()[0]
+    lookups = {
+        "clientes": t.clientes.select("id_cliente").persist(),
+        "empleados": t.empleados.select("id_empleado").persist(),
+    }
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["request_id"])
-        for seen_path in (registered, refused):
-            seen = earlier_batches(spark, seen_path, batch_id)
-            if seen is not None:
-                fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-        fresh = fresh.persist()
-        view = t.with_frames(solicitudes_cotizacion=fresh)
-        write_batch(quote_job.refused_requests(view), refused, batch_id)
-        taken = earlier_batches(spark, registered, batch_id)
-        lines = quote_job.accepted_quote_lines(view, taken).select(*quote_job.REGISTERED_COLUMNS)
+        fresh = batch.persist()
+        view = t.with_frames(solicitudes_cotizacion=fresh, **lookups)
+        judged, kept = quote_job.checked_requests(view)
+        checked = (judged.persist(), kept.persist())
+        write_batch(quote_job.refused_requests(view, checked), refused, batch_id)
+        taken = earlier_batches(spark, marks, batch_id)
+        lines = quote_job.accepted_quote_lines(view, taken, checked, base_id).select(*quote_job.REGISTERED_COLUMNS)
         write_batch(lines, registered, batch_id)
-        fresh.unpersist()
+        written = spark.read.parquet(registered).where(F.col("_batch") == batch_id)
+        write_batch(written.agg(F.max("id_cotizacion").alias("id_cotizacion")).where(F.col("id_cotizacion").isNotNull()), marks, batch_id)
+        for frame in (fresh, *checked):
+            frame.unpersist()
 
     _run(requests.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/solicitudes")
+    for frame in lookups.values():
+        frame.unpersist()
     frame = read_if_exists(spark, registered)
     if frame is None:
         return quote_job.registered_quote_lines(t).limit(0)
