@@ -37,7 +37,14 @@ from icehouse.plans import quotes as quote_job
 from icehouse.schemas import COTIZACIONES, TABLE_SCHEMAS
 from icehouse.session import new_output_dir, shared_dir
 from icehouse.sources.tables import Tables, as_tables
-from icehouse.streaming.sinks import earlier_batches, read_if_exists, upsert, write_batch
+from icehouse.streaming.sinks import (
+    earlier_batches,
+    read_if_exists,
+    rows_in_buckets,
+    touched_buckets,
+    upsert,
+    write_batch,
+)
 
 
 def feed(spark: SparkSession, t: Tables, name: str, path: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -333,9 +340,11 @@ def stream_quote_changes(
 
     The streaming aggregate keeps, per quotation, whether it was ever deleted
     and its latest update by (cambiado, change_id); both are order-free
-    maxima, so late or repeated changes give the same final state.  After
-    every micro-batch the touched headers are rebuilt from the stored header
-    and that state and merged into ``cotizaciones`` under ``out_dir``.
+    maxima, so late or repeated changes give the same final state.  The
+    header table under ``out_dir`` is bucketed by id; after every micro-batch
+    only the buckets holding touched quotations are read, the touched rows
+    are rebuilt from their current values and the state, and those buckets
+    are rewritten.
     """
     t, out = _prepare(spark, source, out_dir, "stream_quote_changes")
     changes = feed(spark, t, "cambios_cotizacion", path, max_files)
@@ -353,11 +362,14 @@ def stream_quote_changes(
     sink = f"{out}/cotizaciones"
     base = t.cotizaciones
     columns = [c.strip().split(" ")[0] for c in COTIZACIONES.split(", ")]
+    buckets = 64
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         if read_if_exists(spark, sink) is None:
-            upsert(base, ["id_cotizacion"], sink, buckets=64)
-        touched = base.join(batch, "id_cotizacion")
+            upsert(base, ["id_cotizacion"], sink, buckets=buckets)
+        # Current rows of the touched quotations, read from their buckets only.
+        current = rows_in_buckets(spark, sink, touched_buckets(batch, ["id_cotizacion"], buckets))
+        touched = current.drop("_bucket").join(batch, "id_cotizacion")
         has_update = F.col("upd").isNotNull()
         rebuilt = touched.select(
             *[
@@ -366,7 +378,7 @@ def stream_quote_changes(
             ],
             (F.coalesce(F.col("deleted"), F.lit(0)) == 1).alias("_deleted"),
         )
-        upsert(rebuilt, ["id_cotizacion"], sink, buckets=64, deleted="_deleted")
+        upsert(rebuilt, ["id_cotizacion"], sink, buckets=buckets, deleted="_deleted")
 
     _run(state.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/cambios")
     table = read_if_exists(spark, sink)

@@ -38,6 +38,22 @@ def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
+def touched_buckets(frame: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """Bucket numbers of the keys in ``frame`` (at most ``buckets`` values)."""
+    return [r[0] for r in _bucketed(frame, keys, buckets).select("_bucket").distinct().collect()]
+
+
+def rows_in_buckets(spark: SparkSession, path: str, bucket_ids: list[int]) -> DataFrame | None:
+    """Rows of the bucketed table at ``path`` in the given buckets only.
+
+    The filter is on the partition column, so only those folders are read.
+    """
+    current = read_if_exists(spark, path)
+    if current is None:
+        return None
+    return current.where(F.col("_bucket").isin(bucket_ids))
+
+
 def upsert(
     batch: DataFrame,
     keys: Sequence[str],
@@ -48,25 +64,22 @@ def upsert(
     """Replace the rows of ``path`` whose keys appear in ``batch`` by the batch rows.
 
     When ``deleted`` names a boolean column, batch rows flagged true remove
-    their key instead.  Null keys match null keys.
+    their key instead.  Null keys match null keys.  Only the buckets that
+    the batch touches are read and rewritten.
     """
     spark = batch.sparkSession
     fresh = _bucketed(batch, keys, buckets)
-    current = read_if_exists(spark, path)
-    if current is not None:
-        touched = fresh.select("_bucket").distinct()
-        in_touched = current.join(touched, "_bucket", "left_semi")
+    in_touched = rows_in_buckets(spark, path, touched_buckets(batch, keys, buckets))
+    incoming = fresh.where(~F.col(deleted)).drop(deleted) if deleted else fresh
+    if in_touched is not None:
         cond = F.lit(True)
         renamed = fresh.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         for k in keys:
             cond = cond & in_touched[k].eqNullSafe(renamed[f"_k_{k}"])
         kept = in_touched.join(renamed, cond, "left_anti")
-        incoming = fresh.where(~F.col(deleted)) if deleted else fresh
         merged = kept.unionByName(incoming.select(*kept.columns))
     else:
-        merged = fresh.where(~F.col(deleted)) if deleted else fresh
-    if deleted:
-        merged = merged.drop(deleted) if deleted in merged.columns else merged
+        merged = incoming
     # Reliable checkpoint: the buckets are read above and overwritten below.
     merged = merged.checkpoint()
     (
