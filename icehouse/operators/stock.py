@@ -281,17 +281,64 @@ FROM m WHERE tamano_kg IN (1, 3, 5, 15)
 """
 
 
+def _stack_moves(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Columns mv<size> and n<size> to rows (keys..., tamano_kg, moved, n)."""
+    cells = F.array(
+        *[F.struct(F.lit(s).alias("tamano_kg"), F.col(f"mv{s}").alias("moved"), F.col(f"n{s}").alias("n")) for s in BAG_SIZES]
+    )
+    return df.select(*keys, F.inline(cells))
+
+
+def monthly_moves(t: Tables) -> DataFrame:
+    """Signed bags moved per (plant month, pool, size) for sizes 1, 3, 5, 15,
+    with the number of movements behind each sum.
+
+    Each source is summed before anything meets: lots per (month, pool),
+    sales per quotation and then per (delivery month, pool), shrinkage per
+    (month, pool, size).  A delivery counts at 00:00 plant time of its date,
+    so its month is the month of the date; undated movements are left out.
+    """
+    lot_month = F.trunc(F.to_date(local_time(F.col("fecha_hora_registro"))), "month")
+    lots = t.produccion_lotes.where(F.col("fecha_hora_registro").isNotNull()).groupBy(
+        lot_month.alias("m"), pool_of_note(F.col("observaciones")).alias("pool")
+    ).agg(
+        *[_sum0(F.col(f"bolsas_{s}kg")).alias(f"mv{s}") for s in BAG_SIZES],
+        *[F.count(F.when(F.col(f"bolsas_{s}kg") != 0, F.lit(1))).alias(f"n{s}") for s in BAG_SIZES],
+    )
+    produced = _stack_moves(lots, ["m", "pool"])
+
+    headers = _delivered_clients(t).where(F.col("fecha_entrega").isNotNull()).select(
+        "id_cotizacion", F.trunc("fecha_entrega", "month").alias("m"), pool_of_client(F.col("cliente_id")).alias("pool")
+    )
+    sums = line_sums(t).select("id_cotizacion", *[f"qty_{s}" for s in BAG_SIZES])
+    per_month = sums.join(headers, "id_cotizacion").groupBy("m", "pool").agg(
+        *[(-_sum0(F.col(f"qty_{s}"))).alias(f"mv{s}") for s in BAG_SIZES],
+        *[F.count(f"qty_{s}").alias(f"n{s}") for s in BAG_SIZES],
+    )
+    sold = _stack_moves(per_month, ["m", "pool"])
+
+    shrunk = (
+        t.mermas_registros.where(F.col("tamano_kg").isin(*BAG_SIZES) & F.col("fecha_hora").isNotNull())
+        .groupBy(F.trunc(F.to_date("fecha_hora"), "month").alias("m"), pool_of_note(F.col("comentarios")).alias("pool"), "tamano_kg")
+        .agg((-_sum0(F.col("cantidad_bolsas"))).alias("moved"), F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        produced.unionByName(sold)
+        .unionByName(shrunk.select("m", "pool", F.col("tamano_kg").cast("int").alias("tamano_kg"), "moved", "n"))
+        .groupBy("m", "pool", "tamano_kg")
+        .agg(F.sum("moved").cast("bigint").alias("moved"), F.sum("n").alias("n"))
+    )
+
+
 def month_end_stock(spark: SparkSession, source) -> DataFrame:
     """Stock per pool and size at the end of every month, months without gaps.
 
-    Movements are summed per (plant month, cell) first; the month spine and
-    the running total then work on at most 8 x months rows.
+    Works on monthly sums (at most 8 x months rows after the first
+    aggregation); the month spine and the running total are small.
     """
     t = as_tables(spark, source)
-    moves = movements(t).where(F.col("tamano_kg").isin(*BAG_SIZES) & F.col("at").isNotNull())
-    month_start = F.trunc(F.to_date(local_time(F.col("at"))), "month")
-    per_month = moves.groupBy(month_start.alias("m"), "pool", "tamano_kg").agg(F.sum("delta").alias("moved"))
-    bounds = per_month.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+    per_month = monthly_moves(t)
+    bounds = per_month.where(F.col("n") > 0).agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     cells = F.array(
         *[F.struct(F.lit(p).alias("pool"), F.lit(s).alias("tamano_kg")) for p in ("general", "consigned") for s in BAG_SIZES]
     )
@@ -300,7 +347,7 @@ def month_end_stock(spark: SparkSession, source) -> DataFrame:
         .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
         .select("m", F.inline(cells))
     )
-    grid = spine.join(per_month, ["m", "pool", "tamano_kg"], "left").withColumn(
+    grid = spine.join(per_month.drop("n"), ["m", "pool", "tamano_kg"], "left").withColumn(
         "moved", F.coalesce("moved", F.lit(0)).cast("bigint")
     )
     upto = Window.partitionBy("pool", "tamano_kg").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
