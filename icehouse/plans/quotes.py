@@ -261,24 +261,41 @@ def register_quotes(spark: SparkSession, source, out_dir: str | None = None) ->
     judged, kept = checked_requests(t)
     checked = (judged.persist(), kept.persist())
     write_table(refused_requests(t, checked), f"{out}/solicitudes_rechazadas")
-    lines = accepted_quote_lines(t, checked=checked).withColumn("_day", F.to_date("recibido"))
-    numbered = ordered_number(lines, [], ["_day"], [F.col("recibido"), F.col("request_id"), F.col("line_no")], name="_k")
-    first = t.detalle_cotizacion.agg(F.coalesce(F.max("id_detalle"), F.lit(0)).alias("m")).scalar()
-    with_ids = numbered.withColumn("id_detalle", (first + F.col("_k")).cast("bigint")).drop("_k", "_day")
-    done = write_table(with_ids, f"{out}/cotizaciones_registradas")
-
-    def shaped(df: DataFrame, ddl: str) -> DataFrame:
-        fields = [tuple(x.strip().split(" ", 1)) for x in ddl.split(", ")]
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(d).alias(c) for c, d in fields])
-
-    headers = done.select("id_cotizacion", "fecha", "valido_hasta", "cliente_id", "atendido_por", "tipo", "estatus")
-    append_table(shaped(headers.dropDuplicates(["id_cotizacion"]), COTIZACIONES), f"{out}/cotizaciones")
-    append_table(shaped(done, DETALLE_COTIZACION), f"{out}/detalle_cotizacion")
+    lines = accepted_quote_lines(t, checked=checked)
+    done = write_table(with_line_ids(t, lines), f"{out}/cotizaciones_registradas")
+    header_rows, line_rows = as_stored_rows(done)
+    append_table(header_rows, f"{out}/cotizaciones")
+    append_table(line_rows, f"{out}/detalle_cotizacion")
     for frame in checked:
         frame.unpersist()
     return done.select(*REGISTERED_COLUMNS)
 
 
+def with_line_ids(t: Tables, lines: DataFrame, base_line_id: int | None = None) -> DataFrame:
+    """Give accepted lines new id_detalle values after the largest id in use,
+    in (recibido, request_id, line_no) order, numbered per arrival day."""
+    staged = lines.withColumn("_day", F.to_date("recibido"))
+    numbered = ordered_number(staged, [], ["_day"], [F.col("recibido"), F.col("request_id"), F.col("line_no")], name="_k")
+    if base_line_id is None:
+        first = t.detalle_cotizacion.agg(F.coalesce(F.max("id_detalle"), F.lit(0)).alias("m")).scalar()
+    else:
+        first = F.lit(int(base_line_id)).cast("bigint")
+    return numbered.withColumn("id_detalle", (first + F.col("_k")).cast("bigint")).drop("_k", "_day")
+
+
+def _shaped(df: DataFrame, ddl: str) -> DataFrame:
+    fields = [tuple(x.strip().split(" ", 1)) for x in ddl.split(", ")]
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(d).alias(c) for c, d in fields])
+
+
+def as_stored_rows(registered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Header rows and line rows, in the stored tables' columns, of registered lines."""
+    headers = registered.select(
+        "id_cotizacion", "fecha", "valido_hasta", "cliente_id", "atendido_por", "tipo", "estatus"
+    ).dropDuplicates(["id_cotizacion"])
+    return _shaped(headers, COTIZACIONES), _shaped(registered, DETALLE_COTIZACION)
+
+
 def register_quotes_rejected(spark: SparkSession, source) -> DataFrame:
     """Refused quotation requests with the first reason and the count of bad lines."""
     return refused_requests(as_tables(spark, source))

@@ -395,7 +395,8 @@ def stream_lot_ingest(
 
     Resent copies are dropped by a streaming de-duplication on form_id (its
     state is committed with each micro-batch).  Per micro-batch, refused
-    forms go to quarantine and accepted ones get lot ids that continue after
+    forms go to quarantine, and accepted ones are appended to the lot table
+    under ``out_dir`` with lot ids that continue after
     the largest number stored or handed out for their day.  The stored
     maxima are read once at start (one row per day); each batch also writes
     its own per-day maxima, a table of at most days x batches rows, so no
@@ -407,6 +408,7 @@ def stream_lot_ingest(
     registered = f"{out}/lotes_registrados"
     refused = f"{out}/lotes_rechazados"
     marks = f"{out}/_numeros_por_dia"
+    lot_table = f"{out}/produccion_lotes"
     stored = lot_job.stored_day_max(t).persist()
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -424,6 +426,7 @@ def stream_lot_ingest(
         numbered = lot_job.assign_lot_ids(t, accepted, day_max=day_max).select("form_id", *lot_job.LOT_COLUMNS)
         write_batch(numbered, registered, batch_id)
         written = spark.read.parquet(registered).where(F.col("_batch") == batch_id)
+        write_batch(written.select(*lot_job.LOT_COLUMNS), lot_table, batch_id)
         pattern = r"^([0-9]{6})-([0-9]+)$"
         write_batch(
             written.groupBy(F.regexp_extract("id_lote", pattern, 1).alias("prefix")).agg(
@@ -451,16 +454,20 @@ def stream_quote_requests(
     Resent copies are dropped by a streaming de-duplication on request_id.
     Each micro-batch is validated with the batch job's rules against the
     catalogue, clients and employees (client and employee ids are cached for
-    the run).  New quotation ids continue after the largest stored id (read
-    once at start) and the largest id of earlier batches, kept as one
-    high-water row per batch.
+    the run).  Accepted requests are appended as headers and lines under
+    ``out_dir``.  New quotation and line ids continue after the largest
+    stored ids (read once at start) and the largest ids of earlier batches,
+    kept as one high-water row per batch.
     """
     t, out = _prepare(spark, source, out_dir, "stream_quote_requests")
     requests = feed(spark, t, "solicitudes_cotizacion", path, max_files).dropDuplicates(["request_id"])
     registered = f"{out}/cotizaciones_registradas"
     refused = f"{out}/solicitudes_rechazadas"
-    marks = f"{out}/_ultimo_id"
+    marks = f"{out}/_ultimos_ids"
+    header_table = f"{out}/cotizaciones"
+    line_table = f"{out}/detalle_cotizacion"
     base_id = t.cotizaciones.agg(F.coalesce(F.max("id_cotizacion"), F.lit(0))).first()[0]
+    base_line = t.detalle_cotizacion.agg(F.coalesce(F.max("id_detalle"), F.lit(0))).first()[0]
     lookups = {
         "clientes": t.clientes.select("id_cliente").persist(),
         "empleados": t.empleados.select("id_empleado").persist(),
@@ -473,10 +480,24 @@ def stream_quote_requests(
         checked = (judged.persist(), kept.persist())
         write_batch(quote_job.refused_requests(view, checked), refused, batch_id)
         taken = earlier_batches(spark, marks, batch_id)
-        lines = quote_job.accepted_quote_lines(view, taken, checked, base_id).select(*quote_job.REGISTERED_COLUMNS)
+        line_base = base_line
+        if taken is not None:
+            line_base = max([base_line, *[r[0] for r in taken.agg(F.max("id_detalle")).collect() if r[0] is not None]])
+        lines = quote_job.with_line_ids(
+            view, quote_job.accepted_quote_lines(view, taken, checked, base_id), line_base
+        )
         write_batch(lines, registered, batch_id)
-        written = spark.read.parquet(registered).where(F.col("_batch") == batch_id)
-        write_batch(written.agg(F.max("id_cotizacion").alias("id_cotizacion")).where(F.col("id_cotizacion").isNotNull()), marks, batch_id)
+        written = spark.read.parquet(registered).where(F.col("_batch") == batch_id).drop("_batch")
+        header_rows, line_rows = quote_job.as_stored_rows(written)
+        write_batch(header_rows, header_table, batch_id)
+        write_batch(line_rows, line_table, batch_id)
+        write_batch(
+            written.agg(F.max("id_cotizacion").alias("id_cotizacion"), F.max("id_detalle").alias("id_detalle")).where(
+                F.col("id_cotizacion").isNotNull()
+            ),
+            marks,
+            batch_id,
+        )
         for frame in (fresh, *checked):
             frame.unpersist()
 

@@ -35,3 +35,39 @@ def test_matches_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     fn, sql = CASES[name]
     assert_same(fn(spark, path), duck(path), sql)
+
+
+def _scratch():
+    import tempfile
+
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def test_register_quotes_job_writes_whole_quotations(spark, sf_mid):
+    out = _scratch()
+    done = quotes.register_quotes(spark, sf_mid, out_dir=out)
+    heads = spark.read.parquet(f"{out}/cotizaciones")
+    lines = spark.read.parquet(f"{out}/detalle_cotizacion")
+    refused = spark.read.parquet(f"{out}/solicitudes_rechazadas")
+    assert heads.count() == done.select("request_id").distinct().count()
+    assert lines.count() == done.count()
+    assert lines.join(heads, "id_cotizacion", "left_anti").count() == 0
+    assert heads.columns[0] == "id_cotizacion" and lines.columns[0] == "id_detalle"
+    stored = duck(sf_mid).execute("SELECT (SELECT MAX(id_detalle) FROM detalle_cotizacion), (SELECT MAX(id_cotizacion) FROM cotizaciones)").fetchone()
+    assert lines.agg(F.min("id_detalle")).first()[0] > stored[0]
+    assert heads.agg(F.min("id_cotizacion")).first()[0] > stored[1]
+    assert refused.count() + heads.count() == duck(sf_mid).execute(
+        "SELECT COUNT(DISTINCT request_id) FROM solicitudes_cotizacion"
+    ).fetchone()[0]
+
+
+def test_lot_and_admission_jobs_append(spark, sf_mid):
+    out = _scratch()
+    done = lots.register_lots(spark, sf_mid, out_dir=out)
+    appended = spark.read.parquet(f"{out}/produccion_lotes")
+    assert appended.count() == done.count() and "form_id" not in appended.columns
+    out = _scratch()
+    decided = admission.shrinkage_admission(spark, sf_mid, out_dir=out)
+    rows = spark.read.parquet(f"{out}/mermas_registros")
+    assert rows.count() == decided.where("accepted").count()
+    assert rows.where(F.col("kg_merma") != F.col("tamano_kg") * F.col("cantidad_bolsas")).count() == 0
