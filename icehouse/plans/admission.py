@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,59 @@ def with_opening_stock(t: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
+def decide_run(qty: np.ndarray, left: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Greedy-with-skip decisions for one cell's requests in order.
+
+    ``qty`` holds the requested bags (NaN or <= 0 for requests that are
+    refused outright).  Returns (accepted, stock seen before each request,
+    stock left).  Requests are taken in windows: when the stock covers a
+    whole window it is accepted at once from cumulative sums and the next
+    window doubles; at the first request that does not fit, the run before
+    it is accepted, and that request and all following ones that cannot fit
+    are refused in one stretch (a refusal changes nothing), up to the next
+    request small enough for the stock left.  Windows grow while they fit,
+    so the work stays close to linear whether stock is ample or short.
+    """
+    n = len(qty)
+    valid = np.nan_to_num(qty, nan=0.0) > 0
+    take = np.where(valid, np.nan_to_num(qty, nan=0.0), 0.0).astype(np.int64)
+    accepted = np.zeros(n, dtype=bool)
+    before = np.zeros(n, dtype=np.int64)
+    i, width = 0, 64
+    while i < n:
+        end = min(n, i + width)
+        seg = take[i:end]
+        run = np.cumsum(seg)
+        if run[-1] <= left:
+            before[i:end] = left - (run - seg)
+            accepted[i:end] = valid[i:end]
+            left -= int(run[-1])
+            i, width = end, min(width * 2, 1 << 20)
+            continue
+        stop = int(np.argmax(run > left))
+        if stop:
+            before[i : i + stop] = left - (run[:stop] - seg[:stop])
+            accepted[i : i + stop] = valid[i : i + stop]
+            left -= int(run[stop - 1])
+            i += stop
+        # Request i does not fit.  It and every following request that
+        # cannot fit either are refused in one stretch, up to the next
+        # valid request small enough for what is left.
+        j, skip = i + 1, 64
+        while j < n:
+            end = min(n, j + skip)
+            fit = np.flatnonzero(valid[j:end] & (take[j:end] <= left))
+            if fit.size:
+                end = j + int(fit[0])
+                before[i:end] = left
+                j = end
+                break
+            j, skip = end, skip * 2
+        before[i:j] = left
+        i, width = j, 64
+    return accepted, before, left
+
+
 def fold_admission(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Greedy-with-skip decisions over rows sorted by cell and order keys.
 
@@ -58,25 +112,25 @@ def fold_admission(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     remaining: dict[tuple, int] = {}
     for batch in batches:
         n = len(batch)
-        accepted = [False] * n
-        before: list = [None] * n
-        pools = batch["pool"].tolist()
-        sizes = batch["tamano_kg"].tolist()
-        qtys = batch["cantidad_bolsas"].tolist()
-        opens = batch["opening"].tolist()
-        for i in range(n):
-            size = sizes[i]
-            if size is None or size != size:
+        accepted = np.zeros(n, dtype=bool)
+        before = pd.array([None] * n, dtype="Int64")
+        sizes = batch["tamano_kg"]
+        cells = pd.Series(list(zip(batch["pool"], sizes)), index=batch.index)
+        # Rows of one cell are contiguous (the input is sorted by cell).
+        starts = np.flatnonzero(np.r_[True, cells.to_numpy()[1:] != cells.to_numpy()[:-1]]) if n else []
+        bounds = list(starts) + [n]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            size = sizes.iloc[a]
+            if size is None or pd.isna(size):
                 continue
-            key = (pools[i], int(size))
+            key = (batch["pool"].iloc[a], int(size))
             left = remaining.get(key)
             if left is None:
-                left = int(opens[i])
-            before[i] = left
-            qty = qtys[i]
-            if qty is not None and qty == qty and 0 < qty <= left:
-                accepted[i] = True
-                left -= int(qty)
+                left = int(batch["opening"].iloc[a])
+            qty = batch["cantidad_bolsas"].iloc[a:b].to_numpy(dtype="float64", na_value=np.nan)
+            acc, seen, left = decide_run(qty, left)
+            accepted[a:b] = acc
+            before[a:b] = seen
             remaining[key] = left
         yield pd.DataFrame(
             {
@@ -85,7 +139,7 @@ def fold_admission(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "tamano_kg": batch["tamano_kg"].astype("Int32"),
                 "cantidad_bolsas": batch["cantidad_bolsas"].astype("Int32"),
                 "accepted": accepted,
-                "stock_before": pd.array(before, dtype="Int64"),
+                "stock_before": before,
             }
         )
 

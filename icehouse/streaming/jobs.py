@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from icehouse.functions.rules import BAG_SIZES, SKU_BY_SIZE, is_delivered, pool_
 from icehouse.operators.production import pool_size_spine
 from icehouse.operators.stock import stock_cells
 from icehouse.plans import lots as lot_job
+from icehouse.plans.admission import decide_run
 from icehouse.plans import quotes as quote_job
 from icehouse.schemas import COTIZACIONES, TABLE_SCHEMAS
 from icehouse.session import new_output_dir, shared_dir
@@ -227,26 +229,20 @@ def _admit_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     of one cell within one micro-batch are few (bounded by the trigger size);
     they are sorted by (recibido, request_id) before folding.
     """
-    pool, size = key
+    _pool, size = key
     frame = pd.concat(list(batches), ignore_index=True)
     frame = frame.sort_values(["recibido", "request_id"], kind="stable")
     if state.exists:
         left = int(state.get[0])
     else:
         left = int(frame["opening"].iloc[0]) if len(frame) else 0
-    accepted, before = [], []
-    no_size = size is None or pd.isna(size)
-    for qty in frame["cantidad_bolsas"].tolist():
-        if no_size:
-            accepted.append(False)
-            before.append(None)
-            continue
-        before.append(left)
-        if qty is not None and qty == qty and 0 < qty <= left:
-            accepted.append(True)
-            left -= int(qty)
-        else:
-            accepted.append(False)
+    if size is None or pd.isna(size):
+        accepted = [False] * len(frame)
+        before = pd.array([None] * len(frame), dtype="Int64")
+    else:
+        qty = frame["cantidad_bolsas"].to_numpy(dtype="float64", na_value=np.nan)
+        accepted, seen, left = decide_run(qty, left)
+        before = pd.array(seen, dtype="Int64")
     state.update((left,))
     yield pd.DataFrame(
         {
