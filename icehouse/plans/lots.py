@@ -57,10 +57,6 @@ def _seconds(text: Column) -> Column:
     return F.when(is_int_text(text) & (value >= 0), value).otherwise(F.lit(0))
 
 
-def plant_day(enviado: Column) -> Column:
-    return F.to_date(local_time(enviado))
-
-
 def stored_day_max(t: Tables, extra_ids: DataFrame | None = None) -> DataFrame:
     """Largest lot number already used per day prefix (yyMMdd) of stored lots.
 
