@@ -91,3 +91,13 @@ def test_merge_and_cascade_are_idempotent(spark, odd_dir):
     lines = quote_jobs.remaining_lines(t)
     again = quote_jobs.remaining_lines(t.with_frames(detalle_cotizacion=lines))
     assert lines.exceptAll(again).count() == 0 and again.exceptAll(lines).count() == 0
+
+
+def test_dashboard_frames_agree_with_queries(spark, sf_mid):
+    from icehouse.operators.dashboard import dashboard
+
+    frames = dashboard(spark, sf_mid, scope="month", month="2025-08")
+    assert set(frames) >= {"kpis", "stock", "orders_of_day"}
+    kpis = frames["kpis"].first()
+    assert kpis["ingresos"] == sales.kpi_income_month(spark, sf_mid, "2025-08").first()["ingresos"]
+    assert frames["stock"].count() == 2
