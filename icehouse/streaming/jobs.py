@@ -65,9 +65,22 @@ def feed(spark: SparkSession, t: Tables, name: str, path: str | None = None, max
     return reader.parquet(location)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
+    """Run a query until the feed is caught up.
+
+    Stateful operators keep the number of shuffle partitions of their first
+    run for the life of the checkpoint.  It is set to ``state_partitions``,
+    or by default to the cluster's parallelism, while the query runs, and
+    the session's own setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
     error = query.exception()
     if error is not None:
         raise error
@@ -82,7 +95,12 @@ def _prepare(spark: SparkSession, source, out_dir: str | None, job: str) -> tupl
 
 
 def stream_daily_production(
-    spark: SparkSession, source, out_dir: str | None = None, path: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source,
+    out_dir: str | None = None,
+    path: str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Lots and kilograms per plant-local day and pool, kept up to date as lots arrive.
 
@@ -99,7 +117,7 @@ def stream_daily_production(
     writer = running.writeStream.outputMode("update").foreachBatch(
         lambda batch, _: upsert(batch, ["dia", "pool"], sink)
     )
-    _run(writer, f"{out}/_checkpoints/produccion_diaria")
+    _run(writer, f"{out}/_checkpoints/produccion_diaria", spark, state_partitions)
     return spark.read.parquet(sink).select("dia", "pool", "lots", "kg")
 
 
@@ -112,7 +130,12 @@ FROM produccion_lotes GROUP BY 1, 2
 
 
 def stream_shrinkage_daily(
-    spark: SparkSession, source, out_dir: str | None = None, path: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source,
+    out_dir: str | None = None,
+    path: str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Shrinkage bags and kilograms per wall-clock day, pool and size as records arrive."""
     t, out = _prepare(spark, source, out_dir, "stream_shrinkage_daily")
@@ -127,7 +150,7 @@ def stream_shrinkage_daily(
     writer = running.writeStream.outputMode("update").foreachBatch(
         lambda batch, _: upsert(batch, ["dia", "pool", "tamano_kg"], sink)
     )
-    _run(writer, f"{out}/_checkpoints/merma_diaria")
+    _run(writer, f"{out}/_checkpoints/merma_diaria", spark, state_partitions)
     return spark.read.parquet(sink).select("dia", "pool", "tamano_kg", "bolsas", "kg")
 
 
@@ -145,6 +168,7 @@ def stream_stock(
     out_dir: str | None = None,
     paths: dict[str, str] | None = None,
     max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stock per pool and size kept up to date from streams of lots, lines and shrinkage.
 
@@ -200,7 +224,7 @@ def stream_stock(
     writer = running.writeStream.outputMode("update").foreachBatch(
         lambda batch, _: upsert(batch, ["pool", "tamano_kg"], sink, buckets=1)
     )
-    _run(writer, f"{out}/_checkpoints/stock")
+    _run(writer, f"{out}/_checkpoints/stock", spark, state_partitions)
     headers.unpersist()
     table = read_if_exists(spark, sink)
     grid = pool_size_spine(spark)
@@ -259,7 +283,12 @@ def _admit_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
 
 
 def stream_admission(
-    spark: SparkSession, source, out_dir: str | None = None, path: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source,
+    out_dir: str | None = None,
+    path: str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Admit or refuse shrinkage requests as they arrive, against remaining stock.
 
@@ -319,7 +348,12 @@ def stream_admission(
         write_batch(rows, shrink_log, batch_id)
         batch.unpersist()
 
-    _run(decided.writeStream.outputMode("append").foreachBatch(sink), f"{out}/_checkpoints/admision")
+    _run(
+        decided.writeStream.outputMode("append").foreachBatch(sink),
+        f"{out}/_checkpoints/admision",
+        spark,
+        state_partitions,
+    )
     frame = read_if_exists(spark, decisions)
     if frame is None:
         return spark.createDataFrame([], _DECISION_SCHEMA)
@@ -330,7 +364,12 @@ def stream_admission(
 
 
 def stream_quote_changes(
-    spark: SparkSession, source, out_dir: str | None = None, path: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source,
+    out_dir: str | None = None,
+    path: str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Apply the quotation change feed continuously to the header table.
 
@@ -376,7 +415,7 @@ def stream_quote_changes(
         )
         upsert(rebuilt, ["id_cotizacion"], sink, buckets=buckets, deleted="_deleted")
 
-    _run(state.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/cambios")
+    _run(state.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/cambios", spark, state_partitions)
     table = read_if_exists(spark, sink)
     return (table if table is not None else base).select(*columns)
 
@@ -385,7 +424,12 @@ def stream_quote_changes(
 
 
 def stream_lot_ingest(
-    spark: SparkSession, source, out_dir: str | None = None, path: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source,
+    out_dir: str | None = None,
+    path: str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Turn arriving lot forms into lots, each form exactly once, surviving restarts.
 
@@ -433,7 +477,7 @@ def stream_lot_ingest(
         )
         checked.unpersist()
 
-    _run(forms.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/formularios")
+    _run(forms.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/formularios", spark, state_partitions)
     stored.unpersist()
     frame = read_if_exists(spark, registered)
     columns = ["form_id", *lot_job.LOT_COLUMNS]
@@ -443,7 +487,12 @@ def stream_lot_ingest(
 
 
 def stream_quote_requests(
-    spark: SparkSession, source, out_dir: str | None = None, path: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source,
+    out_dir: str | None = None,
+    path: str | None = None,
+    max_files: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Register quotation requests continuously, all-or-nothing, each request once.
 
@@ -497,7 +546,7 @@ def stream_quote_requests(
         for frame in (fresh, *checked):
             frame.unpersist()
 
-    _run(requests.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/solicitudes")
+    _run(requests.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/solicitudes", spark, state_partitions)
     for frame in lookups.values():
         frame.unpersist()
     frame = read_if_exists(spark, registered)
