@@ -217,7 +217,11 @@ def orders_of_day(spark: SparkSession, source, dia: dt.date = DEFAULT_DAY) -> Da
 
 
 def orders_of_day_nested(spark: SparkSession, source, dia: dt.date = DEFAULT_DAY) -> DataFrame:
-    """The dispatch list nested: one row per order with its lines sorted by line id."""
+    """The dispatch list nested: one row per order with its lines sorted by line id.
+
+    Each row holds all lines of its order, so a very large standing order is
+    one large row; the flat form ``orders_of_day`` has no such limit.
+    """
     flat = orders_of_day(spark, source, dia)
     return flat.groupBy("id_cotizacion", "encabezado", "estatus").agg(
         F.array_sort(F.collect_list(F.struct("id_detalle", "descripcion", "cantidad"))).alias("lineas")

@@ -240,6 +240,8 @@ def stream_stock(
 
 
 _STATE_SCHEMA = "remaining bigint"
+# Files of the request feed taken per micro-batch by the admission stream.
+ADMISSION_FILES_PER_TRIGGER = 100
 _DECISION_SCHEMA = (
     "request_id bigint, pool string, tamano_kg int, cantidad_bolsas int, accepted boolean, stock_before bigint"
 )
@@ -300,7 +302,11 @@ def stream_admission(
     Accepted requests are appended to ``mermas_registros`` under ``out_dir``.
     """
     t, out = _prepare(spark, source, out_dir, "stream_admission")
-    requests = feed(spark, t, "solicitudes_merma", path, max_files).dropDuplicates(["request_id"])
+    # A cell's requests of one micro-batch are sorted together in one pandas
+    # frame, so the trigger size bounds that frame.
+    requests = feed(spark, t, "solicitudes_merma", path, max_files or ADMISSION_FILES_PER_TRIGGER).dropDuplicates(
+        ["request_id"]
+    )
     # The opening stock is read once when the job starts: eight cells, held
     # as a literal map so that micro-batches do not recompute the snapshot.
     cells = stock_cells(t).collect()
