@@ -48,16 +48,18 @@ def quote_document_rows(t: Tables) -> DataFrame:
     )
 
 
-def export_quote_documents(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+def export_quote_documents(
+    spark: SparkSession, source, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Write the data of every quotation document and return it as written.
 
     The records go to ``<out_dir>/documentos_cotizacion`` (a fresh folder
     under the shared folder by default), one record per quotation line, or
-    one per quotation without lines.
+    one per quotation without lines, as Parquet or (``fmt="json"``) JSON lines.
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "export_quote_documents")
-    return write_table(quote_document_rows(t), f"{out}/documentos_cotizacion")
+    return write_table(quote_document_rows(t), f"{out}/documentos_cotizacion", fmt=fmt)
 
 
 EXPORT_QUOTE_DOCUMENTS_SQL = """
@@ -144,15 +146,17 @@ def order_note_rows(t: Tables) -> DataFrame:
     )
 
 
-def order_note_documents(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+def order_note_documents(
+    spark: SparkSession, source, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Write the data of every delivery note and return it as written.
 
     Records go to ``<out_dir>/notas_pedido`` (a fresh folder under the shared
-    folder by default).
+    folder by default), as Parquet or (``fmt="json"``) JSON lines.
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "order_note_documents")
-    return write_table(order_note_rows(t), f"{out}/notas_pedido")
+    return write_table(order_note_rows(t), f"{out}/notas_pedido", fmt=fmt)
 
 
 ORDER_NOTE_DOCUMENTS_SQL = """

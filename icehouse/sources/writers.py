@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new Parquet table at ``path`` and return it read back."""
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` (Parquet, or JSON lines with
+    ``fmt="json"``) and return it read back with the same schema."""
+    if fmt not in ("parquet", "json"):
+        raise ValueError(f"unsupported format {fmt!r}")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer.format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:

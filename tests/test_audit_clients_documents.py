@@ -47,3 +47,12 @@ def test_search_wildcards_and_id_case(spark):
     assert ids("001") == ["ICE001"]
     assert ids("r_y") == ["ICE002"]
     assert ids("555%00") == ["ICE010"]
+
+
+def test_documents_round_trip_as_json(spark, odd_dir):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = documents.export_quote_documents(spark, odd_dir, out_dir=out, fmt="json")
+    direct = documents.quote_document_rows(Tables(spark, odd_dir))
+    assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
