@@ -6,6 +6,8 @@
   pool and size covers.
 * client_churn: clients whose silence since the last delivery is long
   compared with their own usual gap between deliveries.
+* lot_age_stock: the stock on hand split by the age of the lots it comes
+  from, first in, first out, for rotating old ice.
 """
 
 from __future__ import annotations
@@ -182,3 +184,88 @@ SELECT m.cliente_id AS id_cliente, l.last_delivery, CAST(DATE '$as_of' - l.last_
 FROM m JOIN l ON l.cliente_id = m.cliente_id
 WHERE m.n >= 2 AND (DATE '$as_of' - l.last_delivery) > 3.0 * m.median_gap
 """
+
+
+AGE_BANDS = ((0, 1, "0-1"), (2, 3, "2-3"), (4, 7, "4-7"), (8, None, "8+"))
+
+
+def lot_age_stock(spark: SparkSession, source, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Bags still on hand per pool, size and lot age band, first in, first out.
+
+    All deliveries and shrinkage of a cell up to the end of ``as_of`` (plant
+    time) are taken from its oldest lots first: a lot still holds
+    min(bags, produced up to and including it - total out) when positive.
+    Lots are ordered by time and id; the running total of produced bags is
+    computed per (cell, plant day) with offsets from a table of day totals,
+    so a busy cell is spread over many tasks.  Age is as_of minus the lot's
+    plant-local date, in bands 0-1, 2-3, 4-7 and 8+ days.
+    """
+    from icehouse.functions.calendar import day_bounds_utc, local_time
+    from icehouse.operators.stock import lot_movements, sale_movements, shrinkage_movements
+
+    t = as_tables(spark, source)
+    _, end = day_bounds_utc(as_of)
+    lots = lot_movements(t).where(F.col("at") < F.lit(end)).withColumn("dia", F.to_date(local_time(F.col("at"))))
+    out = (
+        sale_movements(t)
+        .unionByName(shrinkage_movements(t))
+        .where(F.col("at") < F.lit(end))
+        .groupBy("pool", "tamano_kg")
+        .agg((-F.sum("delta")).alias("out_bags"))
+    )
+    cell = ["pool", "tamano_kg"]
+    day_totals = lots.groupBy(*cell, "dia").agg(F.sum("delta").alias("day_bags"))
+    earlier = Window.partitionBy(*cell).orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per cell and production day: bounded by the calendar.
+    offsets = day_totals.select(*cell, "dia", F.coalesce(F.sum("day_bags").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy(*cell, "dia").orderBy("at", "row_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = (
+        lots.withColumn("upto", F.sum("delta").over(within))
+        .join(F.broadcast(offsets), [*cell, "dia"])
+        .withColumn("upto", F.col("upto") + F.col("before"))
+        .join(out, cell, "left")
+    )
+    gone = F.coalesce(F.col("out_bags"), F.lit(0))
+    left = F.least(F.col("delta"), F.col("upto") - gone)
+    age = F.datediff(F.lit(as_of), F.col("dia"))
+    band = F
+    for lo, hi, label in AGE_BANDS:
+        cond = age >= lo if hi is None else (age >= lo) & (age <= hi)
+        band = band.when(cond, F.lit(label))
+    return (
+        running.where(left > 0)
+        .groupBy("pool", "tamano_kg", band.alias("edad_dias"))
+        .agg(F.sum(left).cast("bigint").alias("bolsas"), F.count(F.lit(1)).alias("lots"))
+    )
+
+
+def _lot_age_sql() -> str:
+    from icehouse.operators.stock import STOCK_MOVEMENTS_SQL
+
+    return f"""
+WITH m AS ({STOCK_MOVEMENTS_SQL}),
+lim AS (SELECT timezone('America/Mexico_City', CAST(DATE '$as_of' + 1 AS TIMESTAMP)) AS t),
+l AS (
+  SELECT m.*, CAST(timezone('America/Mexico_City', "at") AS DATE) AS dia,
+         SUM(delta) OVER (PARTITION BY pool, tamano_kg ORDER BY "at", row_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto
+  FROM m, lim WHERE source = 'lot' AND "at" < lim.t
+),
+o AS (
+  SELECT pool, tamano_kg, -SUM(delta) AS out_bags FROM m, lim
+  WHERE source <> 'lot' AND "at" < lim.t GROUP BY 1, 2
+),
+r AS (
+  SELECT l.*, least(l.delta, l.upto - COALESCE(o.out_bags, 0)) AS left_bags,
+         DATE '$as_of' - l.dia AS age
+  FROM l LEFT JOIN o ON o.pool = l.pool AND o.tamano_kg = l.tamano_kg
+)
+SELECT pool, tamano_kg,
+       CASE WHEN age BETWEEN 0 AND 1 THEN '0-1' WHEN age BETWEEN 2 AND 3 THEN '2-3'
+            WHEN age BETWEEN 4 AND 7 THEN '4-7' WHEN age >= 8 THEN '8+' END AS edad_dias,
+       CAST(SUM(left_bags) AS BIGINT) AS bolsas, COUNT(*) AS lots
+FROM r WHERE left_bags > 0 GROUP BY 1, 2, 3
+"""
+
+
+LOT_AGE_STOCK_SQL = _lot_age_sql()

@@ -21,3 +21,11 @@ def test_matches_reference_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     fn, sql, params = CASES[name]
     assert_same(fn(spark, path, **params), duck(path), render_sql(sql, **params))
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_lot_age_stock(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    params = {"as_of": DEFAULT_AS_OF}
+    got = planning.lot_age_stock(spark, path, **params)
+    assert_same(got, duck(path), render_sql(planning.LOT_AGE_STOCK_SQL, **params))
