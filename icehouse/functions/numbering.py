@@ -50,3 +50,34 @@ def ordered_number(
     side = F.broadcast(renamed) if broadcast_offsets else renamed
     joined = numbered.join(side, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
     return joined.withColumn(name, (F.col("_offset") + F.col("_inner")).cast("bigint")).drop("_offset", "_inner")
+
+
+def ordered_sum(
+    df: DataFrame,
+    group: Sequence[str],
+    bucket: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str = "running",
+) -> DataFrame:
+    """Add ``name`` = running sum of ``value`` within each ``group`` following ``order``.
+
+    Same two-phase scheme as ``ordered_number``: a window inside each
+    (group, bucket) plus the total of all earlier buckets of the group,
+    taken from a broadcast table of bucket totals bounded by the calendar.
+    """
+    group, bucket = list(group), list(bucket)
+    totals = df.groupBy(*group, *bucket).agg(F.sum(value).alias("_t"))
+    earlier = Window.partitionBy(*group).orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group, *bucket]
+    offsets = totals.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    within = Window.partitionBy(*group, *bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = df.withColumn("_inner", F.sum(value).over(within))
+    cond = F.lit(True)
+    for i, key in enumerate(keys):
+        cond = cond & running[key].eqNullSafe(offsets[f"_k{i}"])
+    joined = running.join(F.broadcast(offsets), cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+    return joined.withColumn(name, F.col("_offset") + F.col("_inner")).drop("_offset", "_inner")
