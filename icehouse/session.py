@@ -33,8 +33,11 @@ def build_session(
     """Create (or reuse) a session with UTC session time and AQE switched on.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
-    data (about 128-256 MB of shuffle data per partition); AQE coalesces small
-    partitions and splits skewed ones at run time.
+    largest shuffle (about 128-256 MB per partition, so tens of thousands for
+    tens of terabytes of lines); adaptive execution coalesces the small
+    shuffles of the aggregated stages and splits the partition of the hot
+    quotation in joins.  ``spark.sql.files.maxPartitionBytes`` of 256-512 MB
+    keeps scan tasks few enough for a thousand executors.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
