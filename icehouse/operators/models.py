@@ -46,7 +46,7 @@ def client_features(t: Tables, as_of: dt.date) -> DataFrame:
     bags = F.coalesce(F.col("bags"), F.lit(0.0))
     return joined.select(
         "id_cliente",
-        # Clients that never received an order sit one year behind the reference date.
+        # Clients that never received an order sit one year before as_of.
         F.coalesce(F.datediff(F.lit(as_of), F.col("last_delivery")), F.lit(365)).cast("double").alias("recency_days"),
         F.coalesce("frequency", F.lit(0)).cast("double").alias("frequency"),
         F.coalesce("monetary", F.lit(0.0)).alias("monetary"),
