@@ -145,3 +145,25 @@ def test_rerun_without_new_files_changes_nothing(spark, odd_dir, name):
     first = sorted(rows_of_spark(getattr(jobs, name)(spark, odd_dir, out_dir=out)))
     second = sorted(rows_of_spark(getattr(jobs, name)(spark, odd_dir, out_dir=out)))
     assert first == second
+
+
+def test_quote_changes_do_not_depend_on_arrival_order(spark, sf_mid):
+    full = split_feed(spark, sf_mid, "cambios_cotizacion", 4, "recibido")
+    files = sorted(os.path.join(full, f) for f in os.listdir(full) if f.endswith(".parquet"))
+    watched = os.path.join(scratch(), "cambios_cotizacion")
+    os.makedirs(watched)
+    for f in reversed(files):
+        arrive(f, watched)
+    got = jobs.stream_quote_changes(spark, sf_mid, out_dir=scratch(), path=watched, max_files=1)
+    assert_same(got, duck(sf_mid), QUOTE_STATUS_MERGE_SQL)
+
+
+def test_stock_does_not_depend_on_arrival_order(spark, odd_dir):
+    full = split_feed(spark, odd_dir, "mermas_registros", 3, "id_merma")
+    files = sorted(os.path.join(full, f) for f in os.listdir(full) if f.endswith(".parquet"))
+    watched = os.path.join(scratch(), "mermas_registros")
+    os.makedirs(watched)
+    for f in reversed(files):
+        arrive(f, watched)
+    got = jobs.stream_stock(spark, odd_dir, out_dir=scratch(), paths={"mermas_registros": watched}, max_files=1)
+    assert_same(got, duck(odd_dir), STOCK_SNAPSHOT_SQL)
