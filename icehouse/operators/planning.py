@@ -203,6 +203,7 @@ def lot_age_stock(spark: SparkSession, source, as_of: dt.date = DEFAULT_AS_OF) -
     plant-local date, in bands 0-1, 2-3, 4-7 and 8+ days.
     """
     from icehouse.functions.calendar import day_bounds_utc, local_time
+    from icehouse.functions.numbering import ordered_sum
     from icehouse.operators.stock import lot_movements, sale_movements, shrinkage_movements
 
     t = as_tables(spark, source)
@@ -216,17 +217,7 @@ def lot_age_stock(spark: SparkSession, source, as_of: dt.date = DEFAULT_AS_OF) -
         .agg((-F.sum("delta")).alias("out_bags"))
     )
     cell = ["pool", "tamano_kg"]
-    day_totals = lots.groupBy(*cell, "dia").agg(F.sum("delta").alias("day_bags"))
-    earlier = Window.partitionBy(*cell).orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per cell and production day: bounded by the calendar.
-    offsets = day_totals.select(*cell, "dia", F.coalesce(F.sum("day_bags").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*cell, "dia").orderBy("at", "row_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = (
-        lots.withColumn("upto", F.sum("delta").over(within))
-        .join(F.broadcast(offsets), [*cell, "dia"])
-        .withColumn("upto", F.col("upto") + F.col("before"))
-        .join(out, cell, "left")
-    )
+    running = ordered_sum(lots, cell, ["dia"], [F.col("at"), F.col("row_id")], "delta", "upto").join(out, cell, "left")
     gone = F.coalesce(F.col("out_bags"), F.lit(0))
     left = F.least(F.col("delta"), F.col("upto") - gone)
     age = F.datediff(F.lit(as_of), F.col("dia"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icehouse.functions.calendar import local_time, month_text, plant_instant
+from icehouse.functions.numbering import ordered_sum
 from icehouse.functions.rules import BAG_SIZES, SKU_BY_SIZE, is_delivered, pool_of_client, pool_of_note, sku_size
 from icehouse.operators.production import _stack_sizes, pool_size_spine
 from icehouse.operators.sales import line_sums
@@ -229,45 +230,34 @@ def stock_running_balance(spark: SparkSession, source) -> DataFrame:
     """Stock after every movement per pool and size, in time order.
 
     Order within a cell: ``at`` (nulls first), then source (lot, sale,
-    shrinkage), then row id as text.  Movements are cut into buckets that
-    respect this order: one per plant day for dated movements, and for the
-    undated ones one per source and leading row-id characters.  A running sum
-    inside each (cell, bucket) plus the total of all earlier buckets of the
-    cell gives the balance.  The bucket totals table holds at most
-    8 cells x (days + undated buckets) rows, so it is broadcast.
+    shrinkage), then row id as text.  The running sum is taken in buckets
+    that respect this order (``ordered_sum``): one per plant day for dated
+    movements, and for the undated ones one per source and leading row-id
+    characters, so a busy cell is spread over many tasks.  The bucket totals
+    table is bounded by 8 cells x (days + undated buckets).
     """
     t = as_tables(spark, source)
     moves = movements(t).where(F.col("tamano_kg").isin(*BAG_SIZES))
     dated = F.col("at").isNotNull()
     bucketed = moves.select(
         "*",
-        F.when(dated, F.lit(1)).otherwise(F.lit(0)).alias("b_dated"),
+        dated.cast("int").alias("b_dated"),
         F.when(dated, F.to_date(local_time(F.col("at"))))
         .otherwise(F.lit("0001-01-01").cast("date"))
         .alias("b_day"),
         F.when(~dated, _source_rank()).otherwise(F.lit(0)).alias("b_src"),
         F.when(~dated, F.substring("row_id", 1, 3)).otherwise(F.lit("")).alias("b_prefix"),
     )
-    bucket = ["b_dated", "b_day", "b_src", "b_prefix"]
-    cell = ["pool", "tamano_kg"]
-    totals = bucketed.groupBy(*cell, *bucket).agg(F.sum("delta").alias("bucket_total"))
-    before = Window.partitionBy(*cell).orderBy(*[F.asc_nulls_first(c) for c in bucket]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.select(*cell, *bucket, F.coalesce(F.sum("bucket_total").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy(*cell, *bucket).orderBy(
-        F.asc_nulls_first("at"), _source_rank(), F.col("row_id")
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = bucketed.select("*", F.sum("delta").over(within).alias("inner"))
-    joined = running.join(F.broadcast(offsets), [*cell, *bucket], "left")
-    return joined.select(
-        "source",
-        "row_id",
-        "pool",
-        "tamano_kg",
-        "at",
+    running = ordered_sum(
+        bucketed,
+        ["pool", "tamano_kg"],
+        ["b_dated", "b_day", "b_src", "b_prefix"],
+        [F.asc_nulls_first("at"), _source_rank(), F.col("row_id")],
         "delta",
-        (F.col("inner") + F.col("offset")).cast("bigint").alias("balance"),
+        "balance",
+    )
+    return running.select(
+        "source", "row_id", "pool", "tamano_kg", "at", "delta", F.col("balance").cast("bigint").alias("balance")
     )
 
 
