@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icehouse.functions.calendar import local_time
-from icehouse.functions.numbering import ordered_number
+from icehouse.functions.numbering import ordered_number, ordered_sum
 from icehouse.functions.rules import pool_of_note
 from icehouse.operators.stock import STOCK_SNAPSHOT_SQL, stock_cells
 from icehouse.session import new_output_dir
@@ -157,8 +157,53 @@ def admit(requests: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def admission_decisions(t: Tables) -> DataFrame:
-    requests = t.solicitudes_merma.dropDuplicates(["request_id"])
-    return admit(with_opening_stock(t, requests), ["solicitado", "request_id"])
+    """Decisions for every distinct request, in (solicitado, request_id) order per cell.
+
+    Until the first refusal of a cell every valid request is accepted, so
+    that head is decided in parallel from a running sum of requested bags
+    (``ordered_sum``, bucketed by request day): a request is in the head
+    while the bags requested up to it fit the opening stock.  Only the tail
+    from the first refusal on goes through the sequential fold, starting
+    from the stock left before that refusal (which is below the refused
+    request's size).  Requests without a size are refused with no stock
+    seen.
+    """
+    order = ["solicitado", "request_id"]
+    cell = ["pool", "tamano_kg"]
+    requests = with_opening_stock(t, t.solicitudes_merma.dropDuplicates(["request_id"]))
+    sized = requests.where(F.col("tamano_kg").isNotNull())
+    unsized = requests.where(F.col("tamano_kg").isNull()).select(
+        "request_id",
+        "pool",
+        "tamano_kg",
+        "cantidad_bolsas",
+        F.lit(False).alias("accepted"),
+        F.lit(None).cast("bigint").alias("stock_before"),
+    )
+    valid = F.coalesce(F.col("cantidad_bolsas") > 0, F.lit(False))
+    staged = sized.withColumn("_take", F.when(valid, F.col("cantidad_bolsas")).otherwise(F.lit(0)).cast("bigint"))
+    staged = staged.withColumn("_day", F.to_date("solicitado"))
+    summed = ordered_sum(staged, cell, ["_day"], [F.col(c) for c in order], "_take", "_upto")
+    key = F.struct(*[F.col(c) for c in order])
+    # One row per cell: where the first request that does not fit sits, and
+    # the stock left just before it.
+    first_miss = (
+        summed.where(F.col("_upto") > F.col("opening"))
+        .groupBy(*cell)
+        .agg(F.min(F.struct(key.alias("k"), (F.col("opening") - F.col("_upto") + F.col("_take")).alias("left"))).alias("_miss"))
+    )
+    marked = summed.join(F.broadcast(first_miss), cell, "left")
+    in_head = F.col("_miss").isNull() | (key < F.col("_miss.k"))
+    head = marked.where(in_head).select(
+        "request_id",
+        "pool",
+        "tamano_kg",
+        "cantidad_bolsas",
+        valid.alias("accepted"),
+        (F.col("opening") - F.col("_upto") + F.col("_take")).cast("bigint").alias("stock_before"),
+    )
+    tail = marked.where(~in_head).withColumn("opening", F.col("_miss.left"))
+    return head.unionByName(admit(tail, order)).unionByName(unsized)
 
 
 def shrinkage_admission(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
