@@ -2,15 +2,16 @@
 
 Per (pool, bag size) the requests are decided in order, greedily with skip:
 a request larger than what is left is refused and changes nothing, so a later
-smaller request may still pass.  A running sum cannot express this (each
-decision depends on all earlier decisions), so the decision is a fold.
+smaller request may still pass.  Until a cell's first refusal every valid
+request is accepted, so that head is decided in parallel from a running sum.
+After it each decision depends on the earlier ones, so the tail is a fold.
 
 The fold runs with ``mapInPandas`` over data that Spark has hash-partitioned by
 (pool, size) and sorted within each partition; batches stream through the
 Python worker in that order with the remaining stock of each cell carried
 from batch to batch.  No cell's history is ever held in memory at once, only
 one Arrow batch and one number per cell.  Cells are spread over tasks; the
-requests of one cell are decided in one task because every decision needs the
+tail of one cell is decided in one task because every decision needs the
 previous one.
 """
 
