@@ -75,7 +75,7 @@ def integrity_audit(spark: SparkSession, source) -> DataFrame:
 
     lots = t.produccion_lotes
     kg = sum(
-        (F.lit(s) * F.coalesce(F.col(f"bolsas_{s}kg"), F.lit(0)) for s in (1, 3, 5, 15)), F.lit(0)
+        (F.lit(s) * F.coalesce(F.col(f"bolsas_{s}kg"), F.lit(0)).cast("bigint") for s in (1, 3, 5, 15)), F.lit(0).cast("bigint")
     )
     rule_shift = shift_of_hour(F.hour(local_time(F.col("fecha_hora_registro"))))
     lots = _flag(lots, F.col("total_kg") != kg, "lot_kg")
@@ -84,7 +84,7 @@ def integrity_audit(spark: SparkSession, source) -> DataFrame:
     parts.append(_counts(lots, ["lot_kg", "lot_shift", "lot_seconds"]))
 
     shrink = _flag(
-        t.mermas_registros, F.col("kg_merma") != F.col("tamano_kg") * F.col("cantidad_bolsas"), "shrink_kg"
+        t.mermas_registros, F.col("kg_merma") != F.col("tamano_kg").cast("bigint") * F.col("cantidad_bolsas"), "shrink_kg"
     )
     parts.append(_counts(shrink, ["shrink_kg"]))
 

@@ -229,7 +229,7 @@ def shrinkage_admission(spark: SparkSession, source, out_dir: str | None = None)
         (top + F.col("seq")).cast("bigint").alias("id_merma"),
         "tamano_kg",
         "cantidad_bolsas",
-        (F.col("tamano_kg") * F.col("cantidad_bolsas")).cast("decimal(12,2)").alias("kg_merma"),
+        (F.col("tamano_kg").cast("bigint") * F.col("cantidad_bolsas")).try_cast("decimal(12,2)").alias("kg_merma"),
         "comentarios",
         local_time(F.col("solicitado")).alias("fecha_hora"),
     )

@@ -100,13 +100,13 @@ def assign_lot_ids(
 def lots_from_forms(forms: DataFrame) -> DataFrame:
     """Lot rows (without id) from accepted forms: bags, total kg, shift, seconds."""
     bags = {c: int_or_zero(F.col(c)) for c in BAG_COLUMNS}
-    total = sum((F.lit(s) * bags[f"bolsas_{s}kg"] for s in BAG_SIZES), F.lit(0))
+    total = sum((F.lit(s) * bags[f"bolsas_{s}kg"].cast("bigint") for s in BAG_SIZES), F.lit(0).cast("bigint"))
     return forms.select(
         "form_id",
         "enviado",
         shift_of_hour(F.hour(local_time(F.col("enviado")))).alias("turno"),
         *[bags[c].cast("int").alias(c) for c in BAG_COLUMNS],
-        total.cast("int").alias("total_kg"),
+        total.try_cast("int").alias("total_kg"),
         "observaciones",
         F.col("enviado").alias("fecha_hora_registro"),
         _seconds(F.col("tiempo_congelacion_s")).alias("tiempo_congelacion_s"),
