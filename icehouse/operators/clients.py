@@ -91,21 +91,29 @@ def client_contact_groups(spark: SparkSession, source) -> DataFrame:
 
     Connected components by minimum-label propagation over the bipartite
     graph client - contact key: each round a key takes the smallest label of
-    its clients and each client the smallest label of its keys.  Rounds
-    repeat until no label changes (the number of rounds is bounded by the
-    longest chain, not by data volume); labels are checkpointed every round
-    so the lineage stays short.  The group id is the smallest client id of
-    the component.
+    its clients, each client the smallest label of its keys, and then the
+    label of that label (pointer jumping), so chains of shared contacts
+    shrink geometrically.  Rounds repeat until no label changes; labels are
+    checkpointed every round so the lineage stays short.  No pairs of
+    clients are ever formed: a key with many clients is one grouped
+    minimum.  The group id is the smallest client id of the component.
     """
-    edges = contact_links(spark, source)
     from icehouse.session import shared_dir
 
     shared_dir(spark)
-    edges = edges.checkpoint()
+    edges = contact_links(spark, source).checkpoint()
     labels = edges.select("id_cliente").distinct().withColumn("label", F.col("id_cliente"))
     while True:
         key_label = edges.join(labels, "id_cliente").groupBy("key").agg(F.min("label").alias("label"))
-        fresh = edges.join(key_label, "key").groupBy("id_cliente").agg(F.min("label").alias("label")).checkpoint()
+        hop = edges.join(key_label, "key").groupBy("id_cliente").agg(F.min("label").alias("label"))
+        # Pointer jumping: a client also takes the label of its label, which
+        # halves long chains every round.
+        parent = hop.select(F.col("id_cliente").alias("_p"), F.col("label").alias("_pl"))
+        fresh = (
+            hop.join(parent, hop["label"] == parent["_p"], "left")
+            .select("id_cliente", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
         changed = (
             fresh.alias("n")
             .join(labels.alias("o"), "id_cliente")

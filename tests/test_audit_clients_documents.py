@@ -56,3 +56,15 @@ def test_documents_round_trip_as_json(spark, odd_dir):
     written = documents.export_quote_documents(spark, odd_dir, out_dir=out, fmt="json")
     direct = documents.quote_document_rows(Tables(spark, odd_dir))
     assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
+
+
+def test_contact_groups_follow_long_chains(spark):
+    # Clients made up for the test: client i shares a phone with i+1 and a mail with i+2.
+    n = 40
+    rows = []
+    for i in range(n):
+        rows.append((f"C{i:03d}", f"Cliente {i}", f"555{i // 2:04d}", f"c{(i + 1) // 2}@x.mx"))
+    frame = spark.createDataFrame(rows, "id_cliente string, nombre string, telefono string, correo string")
+    t = Tables(spark, frames={"clientes": frame})
+    got = {r["id_cliente"]: (r["group_id"], r["size"]) for r in clients.client_contact_groups(spark, t).collect()}
+    assert got == {f"C{i:03d}": ("C000", n) for i in range(n)}
