@@ -162,11 +162,11 @@ def admission_decisions(t: Tables) -> DataFrame:
 
     Until the first refusal of a cell every valid request is accepted, so
     that head is decided in parallel from a running sum of requested bags
-    (``ordered_sum``, bucketed by request day): a request is in the head
-    while the bags requested up to it fit the opening stock.  Only the tail
-    from the first refusal on goes through the sequential fold, starting
-    from the stock left before that refusal (which is below the refused
-    request's size).  Requests without a size are refused with no stock
+    (``ordered_sum``, bucketed by request day).  After it the stock stays
+    below what was left before that refusal, so only requests no larger than
+    that amount can still pass; only they go through the sequential fold,
+    and the stock every tail request sees follows from a second running sum
+    of the accepted bags.  Requests without a size are refused with no stock
     seen.
     """
     order = ["solicitado", "request_id"]
@@ -204,7 +204,27 @@ def admission_decisions(t: Tables) -> DataFrame:
         (F.col("opening") - F.col("_upto") + F.col("_take")).cast("bigint").alias("stock_before"),
     )
     tail = marked.where(~in_head).withColumn("opening", F.col("_miss.left"))
-    return head.unionByName(admit(tail, order)).unionByName(unsized)
+    # In the tail the stock never exceeds what was left before the first
+    # refusal, so only requests no larger than that can pass: only those go
+    # through the fold.  The stock each tail request sees is that amount less
+    # the bags accepted before it, a running sum again.
+    candidates = tail.where(valid & (F.col("cantidad_bolsas") <= F.col("opening")))
+    taken = admit(candidates, order).where(F.col("accepted")).select(
+        "request_id", F.col("cantidad_bolsas").cast("bigint").alias("_acc")
+    )
+    with_taken = tail.drop("_upto").join(taken, "request_id", "left").withColumn(
+        "_acc", F.coalesce(F.col("_acc"), F.lit(0).cast("bigint"))
+    )
+    tail_sums = ordered_sum(with_taken, cell, ["_day"], [F.col(c) for c in order], "_acc", "_acc_upto")
+    decided_tail = tail_sums.select(
+        "request_id",
+        "pool",
+        "tamano_kg",
+        "cantidad_bolsas",
+        (F.col("_acc") > 0).alias("accepted"),
+        (F.col("opening") - F.col("_acc_upto") + F.col("_acc")).cast("bigint").alias("stock_before"),
+    )
+    return head.unionByName(decided_tail).unionByName(unsized)
 
 
 def shrinkage_admission(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
