@@ -157,7 +157,7 @@ def admit(requests: DataFrame, order: Sequence[str]) -> DataFrame:
     return staged.mapInPandas(fold_admission, DECISION_SCHEMA)
 
 
-def admission_decisions(t: Tables) -> DataFrame:
+def admission_decisions(t: Tables, keep_fields: bool = False) -> DataFrame:
     """Decisions for every distinct request, in (solicitado, request_id) order per cell.
 
     Until the first refusal of a cell every valid request is accepted, so
@@ -167,12 +167,13 @@ def admission_decisions(t: Tables) -> DataFrame:
     that amount can still pass; only they go through the sequential fold,
     and the stock every tail request sees follows from a second running sum
     of the accepted bags.  Requests without a size are refused with no stock
-    seen.
+    seen.  ``keep_fields`` also keeps each request's comment and time.
     """
     order = ["solicitado", "request_id"]
     cell = ["pool", "tamano_kg"]
     requests = with_opening_stock(t, t.solicitudes_merma.dropDuplicates(["request_id"]))
     sized = requests.where(F.col("tamano_kg").isNotNull())
+    extra = ["comentarios", "solicitado"] if keep_fields else []
     unsized = requests.where(F.col("tamano_kg").isNull()).select(
         "request_id",
         "pool",
@@ -180,6 +181,7 @@ def admission_decisions(t: Tables) -> DataFrame:
         "cantidad_bolsas",
         F.lit(False).alias("accepted"),
         F.lit(None).cast("bigint").alias("stock_before"),
+        *extra,
     )
     valid = F.coalesce(F.col("cantidad_bolsas") > 0, F.lit(False))
     staged = sized.withColumn("_take", F.when(valid, F.col("cantidad_bolsas")).otherwise(F.lit(0)).cast("bigint"))
@@ -202,6 +204,7 @@ def admission_decisions(t: Tables) -> DataFrame:
         "cantidad_bolsas",
         valid.alias("accepted"),
         (F.col("opening") - F.col("_upto") + F.col("_take")).cast("bigint").alias("stock_before"),
+        *extra,
     )
     tail = marked.where(~in_head).withColumn("opening", F.col("_miss.left"))
     # In the tail the stock never exceeds what was left before the first
@@ -223,6 +226,7 @@ def admission_decisions(t: Tables) -> DataFrame:
         "cantidad_bolsas",
         (F.col("_acc") > 0).alias("accepted"),
         (F.col("opening") - F.col("_acc_upto") + F.col("_acc")).cast("bigint").alias("stock_before"),
+        *extra,
     )
     return head.unionByName(decided_tail).unionByName(unsized)
 
@@ -237,11 +241,8 @@ def shrinkage_admission(spark: SparkSession, source, out_dir: str | None = None)
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "shrinkage_admission")
-    decided = write_table(admission_decisions(t), f"{out}/decisiones_merma")
-    accepted = decided.where(F.col("accepted")).join(
-        t.solicitudes_merma.dropDuplicates(["request_id"]).select("request_id", "comentarios", "solicitado"),
-        "request_id",
-    )
+    decided = write_table(admission_decisions(t, keep_fields=True), f"{out}/decisiones_merma")
+    accepted = decided.where(F.col("accepted"))
     staged = accepted.withColumn("_day", F.to_date("solicitado"))
     numbered = ordered_number(staged, [], ["_day"], [F.col("solicitado"), F.col("request_id")])
     top = t.mermas_registros.agg(F.coalesce(F.max("id_merma"), F.lit(0)).alias("m")).scalar()
@@ -254,7 +255,7 @@ def shrinkage_admission(spark: SparkSession, source, out_dir: str | None = None)
         local_time(F.col("solicitado")).alias("fecha_hora"),
     )
     append_table(rows, f"{out}/mermas_registros")
-    return decided
+    return decided.select(*[c.split(" ")[0] for c in DECISION_SCHEMA.split(", ")])
 
 
 def _admission_sql(order: str) -> str:
