@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,12 +56,15 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Taken from the session (``spark.checkpoint.dir``), never from a local
-    temporary folder, so that tables written here survive the loss of an
-    executor and can be read by every node.
+    Taken from the session (``spark.checkpoint.dir``), so that tables written
+    here survive the loss of an executor and can be read by every node.  Only a
+    session whose master is this one process may leave it unset; it gets a new
+    temporary folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
+        path = tempfile.mkdtemp(prefix="run-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
