@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from icehouse.llm.common import materialize, read_table, text_remainder
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 600_000
 # Tokens of the corpus per shard of questions, which bounds a shard's memory.
 SHARD_TOKENS = 1_000_000
 # Frequencies are rounded to so many steps per factor of ten when weights are learned.
@@ -114,13 +114,13 @@ def _ask(shards: int):
                 for kind, keys, counts in _Block(row).questions():
                     shard = (keys % np.uint64(shards)).astype(np.int64)
                     order = np.argsort(shard, kind="stable")
-                    ends = np.searchsorted(shard[order], np.arange(shards + 1))
-                    parts = [order[a:b] for a, b in zip(ends, ends[1:])]
+                    used, starts = np.unique(shard[order], return_index=True)
+                    parts = np.split(order, starts[1:])
                     yield pd.DataFrame(
                         {
                             "block": row.block,
                             "kind": kind,
-                            "shard": range(shards),
+                            "shard": used,
                             "keys": [keys[p].tobytes() for p in parts],
                             "counts": [_pack(counts[p].astype(np.uint32)) for p in parts],
                         }
@@ -151,7 +151,8 @@ class _Counted(_Block):
         for kind, keys, _ in self.questions():
             order = np.argsort((keys % np.uint64(shards)).astype(np.int64), kind="stable")
             totals[kind] = np.empty(len(keys), dtype=np.int64)
-            totals[kind][order] = np.concatenate([_unpack(answers[kind, s], np.int64) for s in range(shards)])
+            told = [answers[key] for key in sorted(answers) if key[0] == kind]
+            totals[kind][order] = np.concatenate([_unpack(part, np.int64) for part in told])
         self.word_counts, self.pair_counts = totals[_WORDS], totals[_PAIRS]
         # A word is a context each time it occurs; a text's start as often as its end.
         self.context_counts = np.concatenate((totals[_WORDS][1:2], totals[_WORDS][1:]))
