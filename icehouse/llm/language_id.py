@@ -107,7 +107,7 @@ def fit_follow_the_leader(
     for _ in range(passes):
         for row in order.permutation(len(rows)):
             bins, values = rows[row]
-            at, x = np.append(bins, bias_at), np.append(values, 1.0)
+            at, x = np.append(bins, bias_at).astype(np.int64), np.append(values, 1.0)
             now = weights(at)
             error = _softmax(x @ now)
             error[targets[row]] -= 1
@@ -149,16 +149,6 @@ def learn_languages(
         used = np.flatnonzero(held)
         yield pd.DataFrame({"bin": used, "docs": held[used]})
 
-    def sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for value, name in zip(batch["text"], batch["lang"]):
-                counts = n_gram_counts(value)
-                if counts is not None:
-                    bins = np.flatnonzero(counts)
-                    rows.append((name, bins.astype(np.int32), counts[bins].astype(np.int64)))
-            yield pd.DataFrame(rows, columns=["lang", "bins", "counts"])
-
     held = known.select("text").mapInPandas(frequencies, "bin bigint, docs bigint").groupBy("bin").agg(F.sum("docs").alias("docs"))
     found = {r["bin"]: r["docs"] for r in held.collect()}
     idf = np.log((1 + found.pop(BINS, 0)) / (1 + np.array([found.get(b, 0) for b in range(BINS)]))) + 1
@@ -166,23 +156,37 @@ def learn_languages(
     languages = sorted(per_language)
     if not languages:
         return LanguageModel([], idf, np.zeros((BINS, 0)), np.zeros(0))
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Bins and unit-length weights of each text, six bytes per n-gram."""
+        for batch in batches:
+            rows = []
+            for value, name in zip(batch["text"], batch["lang"]):
+                counts = n_gram_counts(value)
+                if counts is not None:
+                    bins = np.flatnonzero(counts)
+                    weights = np.log1p(counts[bins]) * idf[bins]
+                    weights /= np.sqrt(weights @ weights)
+                    rows.append((name, bins.astype(np.uint16).tobytes(), weights.astype(np.float32).tobytes()))
+            yield pd.DataFrame(rows, columns=["lang", "bins", "weights"])
+
     # A row is drawn by a hash of its text, so the sample is the same in every run.
     share = F.lit(0.0)
     for name, rows in per_language.items():
         share = F.when(F.col("lang") == name, rows_per_language / rows).otherwise(share)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003
-    sample = known.where(drawn).mapInPandas(sparse, "lang string, bins array<int>, counts array<bigint>").toPandas()
-    sample = sample.sort_values("lang", kind="stable").reset_index(drop=True)
+    sample = known.where(drawn).mapInPandas(features, "lang string, bins binary, weights binary").toPandas()
+    sample = sample.sort_values(["lang", "bins"], kind="stable")
     targets = sample["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(dtype=np.int64)
-    rows = []
-    for bins, counts in zip(sample["bins"], sample["counts"]):
-        values = np.log1p(counts) * idf[bins]
-        rows.append((np.asarray(bins), values / np.sqrt(values @ values)))
+    rows = [
+        (np.frombuffer(bins, dtype=np.uint16), np.frombuffer(values, dtype=np.float32))
+        for bins, values in zip(sample["bins"], sample["weights"])
+    ]
     kept_out = np.random.default_rng(11).random(len(rows)) < 0.2
     weights, bias = fit_follow_the_leader(
         [r for r, out in zip(rows, kept_out) if not out], targets[~kept_out], len(languages)
     )
-    logits = np.array([x @ weights[b] + bias for (b, x), out in zip(rows, kept_out) if out])
+    logits = np.array([x @ weights[b] + bias for (b, x), out in zip(rows, kept_out) if out]).reshape(-1, len(languages))
     return LanguageModel(languages, idf, weights, bias, _fit_temperature(logits, targets[kept_out]))
 
 
