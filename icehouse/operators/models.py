@@ -109,7 +109,7 @@ def daily_bags(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
         (F.col("fecha_entrega") >= F.lit(start)) & (F.col("fecha_entrega") < F.lit(end))
     )
     per_day = (
-        line_sums(t)
+        line_sums(t, headers)
         .join(headers.select("id_cotizacion", "fecha_entrega"), "id_cotizacion")
         .groupBy(F.col("fecha_entrega").alias("fecha"))
         .agg(*[F.coalesce(F.sum(f"qty_{s}"), F.lit(0)).alias(f"q{s}") for s in BAG_SIZES])

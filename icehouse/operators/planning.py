@@ -42,7 +42,7 @@ def delivery_load_by_zone(spark: SparkSession, source, month: str = DEFAULT_MONT
         & (F.col("fecha_entrega") < F.lit(end))
     ).select("id_cotizacion", "cliente_id", "fecha_entrega")
     zones = t.clientes.select(F.col("id_cliente").alias("cliente_id"), "municipio")
-    sums = line_sums(t).select("id_cotizacion", "bolsas", "kg")
+    sums = line_sums(t, orders).select("id_cotizacion", "bolsas", "kg")
     return (
         orders.join(sums, "id_cotizacion", "left")
         .join(zones, "cliente_id", "left")
@@ -88,7 +88,7 @@ def stock_cover_days(
         & (F.col("fecha_entrega") < F.lit(as_of))
     ).select("id_cotizacion", pool_of_client(F.col("cliente_id")).alias("pool"))
     per_pool = (
-        line_sums(t)
+        line_sums(t, headers)
         .join(headers, "id_cotizacion")
         .groupBy("pool")
         .agg(*[F.coalesce(F.sum(f"qty_{s}"), F.lit(0)).alias(f"q{s}") for s in BAG_SIZES])

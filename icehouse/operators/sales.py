@@ -44,12 +44,16 @@ def delivered_headers(t: Tables, scope: str = "overall", month: str | None = Non
     return headers.select("id_cotizacion", "cliente_id", "fecha", "fecha_entrega")
 
 
-def line_sums(t: Tables) -> DataFrame:
+def line_sums(t: Tables, headers: DataFrame | None = None) -> DataFrame:
     """Per quotation: line count, income, bags, kilograms and per-size sums.
 
     One grouped pass over the lines; every sales figure is derived from it.
+    With ``headers``, a selection such as one month's orders, only their lines
+    are summed; figures over all time sum first and join the headers after.
     """
     lines = t.detalle_cotizacion
+    if headers is not None:
+        lines = lines.join(headers.select("id_cotizacion"), "id_cotizacion", "left_semi")
     qty = F.col("cantidad").cast("bigint")
     aggs = [
         F.count(F.lit(1)).alias("n_lines"),
@@ -66,7 +70,8 @@ def line_sums(t: Tables) -> DataFrame:
 
 def _scoped_totals(t: Tables, scope: str, month: str | None) -> DataFrame:
     """One row with the sums of all delivered lines in the scope."""
-    joined = line_sums(t).join(delivered_headers(t, scope, month).select("id_cotizacion"), "id_cotizacion")
+    headers = delivered_headers(t, scope, month).select("id_cotizacion")
+    joined = line_sums(t, headers) if scope == "month" else line_sums(t).join(headers, "id_cotizacion")
     aggs = [
         _sum0(F.col("ingresos")).cast(MONEY).alias("ingresos"),
         _sum0(F.col("bolsas")).cast("bigint").alias("bolsas"),
@@ -173,7 +178,8 @@ def dashboard_kpis(
     """
     t = as_tables(spark, source)
     check_scope(scope)
-    sales = line_sums(t).join(delivered_headers(t, scope, month).select("id_cotizacion"), "id_cotizacion")
+    headers = delivered_headers(t, scope, month).select("id_cotizacion")
+    sales = line_sums(t, headers) if scope == "month" else line_sums(t).join(headers, "id_cotizacion")
     shrink = _shrinkage_rows(t, scope, month)
     stacked = sales.select(
         "ingresos", "bolsas", "kg", F.lit(None).cast("decimal(12,2)").alias("kg_merma")
@@ -365,7 +371,7 @@ def daily_deliveries(spark: SparkSession, source, month: str = DEFAULT_MONTH) ->
         "id_cotizacion", F.dayofmonth("fecha_entrega").alias("dia")
     )
     return (
-        line_sums(t)
+        line_sums(t, headers)
         .join(headers, "id_cotizacion")
         .groupBy("dia")
         .agg(_sum0(F.col("kg")).cast("bigint").alias("kg"))

@@ -30,7 +30,7 @@ from icehouse.functions.rules import pool_of_note
 from icehouse.operators.stock import STOCK_SNAPSHOT_SQL, stock_cells
 from icehouse.session import new_output_dir
 from icehouse.sources.tables import Tables, as_tables
-from icehouse.sources.writers import append_table, write_table
+from icehouse.sources.writers import publish_run, published_table, write_table
 
 DECISION_SCHEMA = (
     "request_id bigint, pool string, tamano_kg int, cantidad_bolsas int, accepted boolean, stock_before bigint"
@@ -241,6 +241,9 @@ def shrinkage_admission(spark: SparkSession, source, out_dir: str | None = None)
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "shrinkage_admission")
+    finished = published_table(spark, out, "decisiones_merma")
+    if finished is not None:
+        return finished.select(*[c.split(" ")[0] for c in DECISION_SCHEMA.split(", ")])
     decided = write_table(admission_decisions(t, keep_fields=True), f"{out}/decisiones_merma")
     accepted = decided.where(F.col("accepted"))
     staged = accepted.withColumn("_day", F.to_date("solicitado"))
@@ -254,7 +257,8 @@ def shrinkage_admission(spark: SparkSession, source, out_dir: str | None = None)
         "comentarios",
         local_time(F.col("solicitado")).alias("fecha_hora"),
     )
-    append_table(rows, f"{out}/mermas_registros")
+    write_table(rows, f"{out}/mermas_registros")
+    publish_run(spark, out)
     return decided.select(*[c.split(" ")[0] for c in DECISION_SCHEMA.split(", ")])
 
 

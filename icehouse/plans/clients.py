@@ -16,7 +16,7 @@ from icehouse.functions.text import is_blank, zero_pad
 from icehouse.schemas import CLIENTES
 from icehouse.session import new_output_dir
 from icehouse.sources.tables import Tables, as_tables
-from icehouse.sources.writers import append_table, write_table
+from icehouse.sources.writers import publish_run, published_table, write_table
 
 _ICE = r"^ICE([0-9]+)$"
 
@@ -68,9 +68,13 @@ def register_clients(spark: SparkSession, source, out_dir: str | None = None) ->
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "register_clients")
+    finished = published_table(spark, out, "clientes_registrados")
+    if finished is not None:
+        return finished.select("alta_id", "id_cliente", "nombre", "categoria")
     done = write_table(new_clients(t), f"{out}/clientes_registrados")
     client_columns = [c.split(" ")[0] for c in CLIENTES.split(", ")]
-    append_table(done.select(*client_columns), f"{out}/clientes")
+    write_table(done.select(*client_columns), f"{out}/clientes")
+    publish_run(spark, out)
     return done.select("alta_id", "id_cliente", "nombre", "categoria")
 
 

@@ -18,7 +18,7 @@ from icehouse.functions.rules import BAG_SIZES, shift_of_hour
 from icehouse.functions.text import int_or_zero, is_blank, is_int_text, strip_text, zero_pad
 from icehouse.session import new_output_dir
 from icehouse.sources.tables import Tables, as_tables
-from icehouse.sources.writers import append_table, write_table
+from icehouse.sources.writers import publish_run, published_table, write_table
 
 BAG_COLUMNS = [f"bolsas_{s}kg" for s in BAG_SIZES]
 
@@ -138,11 +138,15 @@ def register_lots(spark: SparkSession, source, out_dir: str | None = None) -> Da
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "register_lots")
+    finished = published_table(spark, out, "lotes_registrados")
+    if finished is not None:
+        return finished
     checked = with_validation(distinct_forms(t)).persist()
     write_table(refused_forms(t, checked), f"{out}/lotes_rechazados")
     done = write_table(registered_lots(t, checked), f"{out}/lotes_registrados")
-    append_table(done.select(*LOT_COLUMNS), f"{out}/produccion_lotes")
+    write_table(done.select(*LOT_COLUMNS), f"{out}/produccion_lotes")
     checked.unpersist()
+    publish_run(spark, out)
     return done
 
 

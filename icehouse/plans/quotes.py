@@ -26,7 +26,7 @@ from icehouse.functions.text import (
 from icehouse.schemas import COTIZACIONES, DETALLE_COTIZACION
 from icehouse.session import new_output_dir
 from icehouse.sources.tables import Tables, as_tables
-from icehouse.sources.writers import append_table, write_table
+from icehouse.sources.writers import publish_run, published_table, write_table
 
 # Refusal reasons, in the order in which they are tested.
 REASONS = (
@@ -252,10 +252,13 @@ def register_quotes(spark: SparkSession, source, out_dir: str | None = None) ->
     quotation and line ids), appends headers to ``cotizaciones`` and lines to
     ``detalle_cotizacion``, and writes refused requests to
     ``solicitudes_rechazadas``.  Headers and lines are both derived from the
-    one written table, so no partial quotation is ever appended.
+    one written table, and count only once the run is published, so no partial quotation is ever read.
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "register_quotes")
+    finished = published_table(spark, out, "cotizaciones_registradas")
+    if finished is not None:
+        return finished.select(*REGISTERED_COLUMNS)
     # Validation feeds both the quarantine and the accepted lines: keep it
     # for the two writes instead of computing it twice.
     judged, kept = checked_requests(t)
@@ -264,10 +267,11 @@ def register_quotes(spark: SparkSession, source, out_dir: str | None = None) ->
     lines = accepted_quote_lines(t, checked=checked)
     done = write_table(with_line_ids(t, lines), f"{out}/cotizaciones_registradas")
     header_rows, line_rows = as_stored_rows(done)
-    append_table(header_rows, f"{out}/cotizaciones")
-    append_table(line_rows, f"{out}/detalle_cotizacion")
+    write_table(header_rows, f"{out}/cotizaciones")
+    write_table(line_rows, f"{out}/detalle_cotizacion")
     for frame in checked:
         frame.unpersist()
+    publish_run(spark, out)
     return done.select(*REGISTERED_COLUMNS)
 
 

@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from icehouse.session import new_output_dir
+from icehouse.sources.writers import write_table
+
 _COPY = re.compile(r"^COPY\s+(?:[\w\"]+\.)?\"?(\w+)\"?\s*\((.*)\)\s+FROM\s+stdin;\s*$")
 
 
@@ -41,10 +44,10 @@ def _key_literal(key) -> Column:
 
 
 def _unescape(field: Column) -> Column:
-    """Undo COPY text escapes: \\t, \\n, \\r and \\\\ (other escapes are rare)."""
+    """Undo the single-letter escapes of COPY text and the doubled backslash."""
     marker = "\u0000"
     protected = F.regexp_replace(field, r"\\\\", marker)
-    for code, char in (("t", "\t"), ("n", "\n"), ("r", "\r")):
+    for code, char in (("t", "\t"), ("n", "\n"), ("r", "\r"), ("b", "\b"), ("f", "\f"), ("v", "\v")):
         protected = F.regexp_replace(protected, rf"\\{code}", char)
     return F.regexp_replace(protected, marker, r"\\")
 
@@ -65,23 +68,24 @@ def load_dump_text(
     t/f), schema columns missing from the block are null, and block columns
     outside the schema stay strings.  Tables without a schema are all strings.
     """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select("value", _order_key().alias("k"))
+    # Written once: Spark may cut the files differently in a later read, which
+    # would give the lines other keys.
+    lines = write_table(
+        spark.read.option("recursiveFileLookup", "true").text(path).select("value", _order_key().alias("k")),
+        new_output_dir(spark, "load_dump_text"),
     )
     marks = lines.where(F.col("value").startswith("COPY ") | (F.col("value") == F.lit("\\."))).collect()
     marks.sort(key=lambda r: (r["k"]["f"], r["k"]["b"], r["k"]["i"]))
     blocks = []
     open_block = None
     for row in marks:
-        match = _COPY.match(row["value"])
-        if match:
+        if open_block is not None:  # only the end mark ends a block; a data row may start with COPY
+            if row["value"] == "\\.":
+                blocks.append((*open_block, row["k"]))
+                open_block = None
+        elif match := _COPY.match(row["value"]):
             columns = [c.strip().strip('"') for c in match.group(2).split(",")]
             open_block = (match.group(1), columns, row["k"])
-        elif open_block is not None:
-            blocks.append((*open_block, row["k"]))
-            open_block = None
     tables: dict[str, DataFrame] = {}
     for name, columns, start, end in blocks:
         lo, hi = _key_literal(start), _key_literal(end)

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from icehouse.schemas import TABLE_SCHEMAS
+from icehouse.sources.writers import published_table
 
 
 class Tables:
@@ -56,6 +57,17 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.base_dir, merged)
 
+    def with_runs(self, *out_dirs: str) -> "Tables":
+        """A copy that also holds the rows added by finished write jobs, so that
+        the next run numbers its records after theirs."""
+        frames = {}
+        for name, schema in TABLE_SCHEMAS.items():
+            for out_dir in out_dirs:
+                added = published_table(self.spark, out_dir, name, schema)
+                if added is not None:
+                    frames[name] = frames.get(name, self.table(name)).unionByName(added)
+        return self.with_frames(**frames)
+
 
 def as_tables(spark: SparkSession, source: "str | Tables") -> Tables:
     """Accept a folder path or a ready ``Tables`` object."""

@@ -41,6 +41,7 @@ from icehouse.session import new_output_dir, shared_dir
 from icehouse.sources.tables import Tables, as_tables
 from icehouse.streaming.sinks import (
     earlier_batches,
+    read_batch,
     read_if_exists,
     rows_in_buckets,
     touched_buckets,
@@ -118,7 +119,10 @@ def stream_daily_production(
         lambda batch, _: upsert(batch, ["dia", "pool"], sink)
     )
     _run(writer, f"{out}/_checkpoints/produccion_diaria", spark, state_partitions)
-    return spark.read.parquet(sink).select("dia", "pool", "lots", "kg")
+    written = read_if_exists(spark, sink)
+    if written is None:  # an empty feed
+        written = spark.createDataFrame([], running.schema)
+    return written.select("dia", "pool", "lots", "kg")
 
 
 DAILY_PRODUCTION_BY_POOL_SQL = """
@@ -151,7 +155,10 @@ def stream_shrinkage_daily(
         lambda batch, _: upsert(batch, ["dia", "pool", "tamano_kg"], sink)
     )
     _run(writer, f"{out}/_checkpoints/merma_diaria", spark, state_partitions)
-    return spark.read.parquet(sink).select("dia", "pool", "tamano_kg", "bolsas", "kg")
+    written = read_if_exists(spark, sink)
+    if written is None:  # an empty feed
+        written = spark.createDataFrame([], running.schema)
+    return written.select("dia", "pool", "tamano_kg", "bolsas", "kg")
 
 
 STREAM_SHRINKAGE_DAILY_SQL = """
@@ -471,7 +478,7 @@ def stream_lot_ingest(
             )
         numbered = lot_job.assign_lot_ids(t, accepted, day_max=day_max).select("form_id", *lot_job.LOT_COLUMNS)
         write_batch(numbered, registered, batch_id)
-        written = spark.read.parquet(registered).where(F.col("_batch") == batch_id)
+        written = read_batch(spark, registered, numbered.schema, batch_id)
         write_batch(written.select(*lot_job.LOT_COLUMNS), lot_table, batch_id)
         pattern = r"^([0-9]{6})-([0-9]+)$"
         write_batch(
@@ -538,7 +545,7 @@ def stream_quote_requests(
             view, quote_job.accepted_quote_lines(view, taken, checked, base_id), line_base
         )
         write_batch(lines, registered, batch_id)
-        written = spark.read.parquet(registered).where(F.col("_batch") == batch_id).drop("_batch")
+        written = read_batch(spark, registered, lines.schema, batch_id).drop("_batch")
         header_rows, line_rows = quote_job.as_stored_rows(written)
         write_batch(header_rows, header_table, batch_id)
         write_batch(line_rows, line_table, batch_id)

@@ -16,22 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-
-def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+from icehouse.sources.writers import read_if_exists
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -107,3 +96,9 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     if frame is None:
         return None
     return frame.where(F.col("_batch") < batch_id)
+
+
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows that ``write_batch`` wrote for one micro-batch, possibly none."""
+    named = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return spark.read.schema(f"{named}, _batch bigint").parquet(path).where(F.col("_batch") == batch_id)
