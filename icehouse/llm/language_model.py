@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from icehouse.llm.common import materialize, read_table, text_remainder
 
-BLOCK_TOKENS = 600_000
+BLOCK_TOKENS = 800_000
 # Tokens of the corpus per shard of questions, which bounds a shard's memory.
 SHARD_TOKENS = 1_000_000
 # Frequencies are rounded to so many steps per factor of ten when weights are learned.
