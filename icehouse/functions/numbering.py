@@ -59,12 +59,13 @@ def ordered_sum(
     order: Sequence[Column],
     value: str,
     name: str = "running",
+    broadcast_offsets: bool = True,
 ) -> DataFrame:
     """Add ``name`` = running sum of ``value`` within each ``group`` following ``order``.
 
     Same two-phase scheme as ``ordered_number``: a window inside each
     (group, bucket) plus the total of all earlier buckets of the group,
-    taken from a broadcast table of bucket totals bounded by the calendar.
+    taken from a table of bucket totals, broadcast or joined by key.
     """
     group, bucket = list(group), list(bucket)
     totals = df.groupBy(*group, *bucket).agg(F.sum(value).alias("_t"))
@@ -79,5 +80,6 @@ def ordered_sum(
     cond = F.lit(True)
     for i, key in enumerate(keys):
         cond = cond & running[key].eqNullSafe(offsets[f"_k{i}"])
-    joined = running.join(F.broadcast(offsets), cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+    side = F.broadcast(offsets) if broadcast_offsets else offsets
+    joined = running.join(side, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
     return joined.withColumn(name, F.col("_offset") + F.col("_inner")).drop("_offset", "_inner")

@@ -1,9 +1,8 @@
 """Integrity audits of the stored tables and health reports of the raw feeds.
 
-Rule counts are computed with one pass per table: reference checks are left
-joins against the key tables (the planner broadcasts the small ones after
-checking their size; large ones are shuffled and re-planned at run time by
-adaptive execution), followed by one conditional-count aggregate.
+Row rules of a table are conditional counts in one pass.  Reference rules count
+the rows per referenced value before they meet the key table, so that a value
+held by very many rows never gathers them in one task.
 """
 
 from __future__ import annotations
@@ -26,6 +25,14 @@ STORED_KEYS = {
     "mermas_registros": "id_merma",
 }
 
+# Audit rule: table, its reference column and the table that the column points to.
+REFERENCES = {
+    "line_quote_ref": ("detalle_cotizacion", "id_cotizacion", "cotizaciones"),
+    "line_product_ref": ("detalle_cotizacion", "id_producto", "productos"),
+    "quote_client_ref": ("cotizaciones", "cliente_id", "clientes"),
+    "quote_author_ref": ("cotizaciones", "atendido_por", "empleados"),
+}
+
 
 def _key_violations(t: Tables, table: str, key: str) -> DataFrame:
     counted = t.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -35,6 +42,21 @@ def _key_violations(t: Tables, table: str, key: str) -> DataFrame:
     )
 
 
+def _missing_references(t: Tables, rule: str, table: str, column: str, parent: str) -> DataFrame:
+    """Rows of ``table`` whose non-null ``column`` is no key of ``parent``.
+
+    Rows are counted per value first, so a value held by a tenth of the table
+    is one row in the join.
+    """
+    used = t.table(table).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_key")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    known = t.table(parent).select(F.col(STORED_KEYS[parent]).alias("_key"))
+    return used.join(known, "_key", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")
+    ).select(F.lit(rule).alias("rule"), "violations")
+
+
 def _flag(frame: DataFrame, cond, name: str) -> DataFrame:
     return frame.withColumn(name, F.coalesce(cond, F.lit(False)))
 
@@ -53,25 +75,12 @@ def integrity_audit(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     parts = [_key_violations(t, table, key) for table, key in STORED_KEYS.items()]
 
-    header_ids = t.cotizaciones.select("id_cotizacion", F.lit(True).alias("_h")).dropDuplicates(["id_cotizacion"])
-    products = t.productos.select("id_producto", F.lit(True).alias("_p")).dropDuplicates(["id_producto"])
-    lines = t.detalle_cotizacion.join(header_ids, "id_cotizacion", "left").join(products, "id_producto", "left")
-    lines = _flag(lines, F.col("total") != F.col("cantidad") * F.col("precio_unitario"), "line_total")
-    lines = _flag(lines, F.col("id_cotizacion").isNotNull() & F.col("_h").isNull(), "line_quote_ref")
-    lines = _flag(lines, F.col("id_producto").isNotNull() & F.col("_p").isNull(), "line_product_ref")
-    parts.append(_counts(lines, ["line_total", "line_quote_ref", "line_product_ref"]))
-
-    clients = t.clientes.select(F.col("id_cliente").alias("cliente_id"), F.lit(True).alias("_c")).dropDuplicates(
-        ["cliente_id"]
-    )
-    employees = t.empleados.select(F.col("id_empleado").alias("atendido_por"), F.lit(True).alias("_e")).dropDuplicates(
-        ["atendido_por"]
-    )
-    heads = t.cotizaciones.join(clients, "cliente_id", "left").join(employees, "atendido_por", "left")
-    heads = _flag(heads, F.col("cliente_id").isNotNull() & F.col("_c").isNull(), "quote_client_ref")
-    heads = _flag(heads, F.col("atendido_por").isNotNull() & F.col("_e").isNull(), "quote_author_ref")
-    heads = _flag(heads, F.col("cliente_id").isNull(), "quote_no_client")
-    parts.append(_counts(heads, ["quote_client_ref", "quote_author_ref", "quote_no_client"]))
+    lines = _flag(t.detalle_cotizacion, F.col("total") != F.col("cantidad") * F.col("precio_unitario"), "line_total")
+    parts.append(_counts(lines, ["line_total"]))
+    for rule, (table, column, parent) in REFERENCES.items():
+        parts.append(_missing_references(t, rule, table, column, parent))
+    heads = _flag(t.cotizaciones, F.col("cliente_id").isNull(), "quote_no_client")
+    parts.append(_counts(heads, ["quote_no_client"]))
 
     lots = t.produccion_lotes
     kg = sum(
@@ -137,12 +146,16 @@ UNION ALL SELECT * FROM other
 
 
 def orphan_audit(spark: SparkSession, source) -> DataFrame:
-    """Rows whose reference points to no row (null references are not orphans)."""
+    """Rows whose reference points to no row (null references are not orphans).
+
+    The key tables enter the anti joins as they are, without a ``distinct``:
+    adaptive execution splits a hot key only where the join reads its shuffles directly.
+    """
     t = as_tables(spark, source)
-    header_ids = t.cotizaciones.select("id_cotizacion").distinct()
-    product_ids = t.productos.select("id_producto").distinct()
-    client_ids = t.clientes.select(F.col("id_cliente").alias("cliente_id")).distinct()
-    employees = t.empleados.select("id_empleado").distinct()
+    header_ids = t.cotizaciones.select("id_cotizacion")
+    product_ids = t.productos.select("id_producto")
+    client_ids = t.clientes.select(F.col("id_cliente").alias("cliente_id"))
+    employees = t.empleados.select("id_empleado")
     lines = t.detalle_cotizacion
     heads = t.cotizaciones
 

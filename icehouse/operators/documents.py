@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from icehouse.functions.numbering import ordered_number
 from icehouse.functions.text import zero_pad
-from icehouse.operators.sales import MONEY, line_sums
+from icehouse.operators.quotes import line_block, with_lines
 from icehouse.session import new_output_dir
 from icehouse.sources.tables import Tables, as_tables
 from icehouse.sources.writers import write_table
@@ -28,10 +28,9 @@ def quote_document_rows(t: Tables) -> DataFrame:
     heads = (
         t.cotizaciones.join(clients, "cliente_id")
         .join(_employee_name(t, "creado_por"), "creado_por", "left")
-        .join(line_sums(t).select("id_cotizacion", "ingresos"), "id_cotizacion", "left")
+        .select("id_cotizacion", "fecha", "valido_hasta", "cliente_id", "nombre_cliente", "_emp")
     )
-    lines = t.detalle_cotizacion.select("id_cotizacion", "id_detalle", "descripcion", "cantidad", "precio_unitario", "total")
-    return heads.join(lines, "id_cotizacion", "left").select(
+    return with_lines(t, heads).select(
         "id_cotizacion",
         zero_pad(F.col("id_cotizacion"), 5).alias("folio"),
         F.date_format("fecha", "dd/MM/yyyy").alias("fecha_txt"),
@@ -44,7 +43,7 @@ def quote_document_rows(t: Tables) -> DataFrame:
         "cantidad",
         "precio_unitario",
         "total",
-        F.coalesce("ingresos", F.lit(0)).cast(MONEY).alias("subtotal"),
+        F.col("gran_total").alias("subtotal"),
     )
 
 
@@ -84,8 +83,9 @@ def order_note_rows(t: Tables) -> DataFrame:
     """One row per line of every order with a known client (lazy).
 
     Lines are numbered within their order by (id_producto, id_detalle).  The
-    numbering buckets are (product, block of 65,536 line ids), so a large
-    standing order is numbered by many tasks.
+    numbering buckets are (product, block of line ids), so a large standing
+    order is numbered by many tasks; lines of other quotations are left out
+    before the numbering.
     """
     clients = t.clientes.select(
         F.col("id_cliente").alias("cliente_id"),
@@ -110,8 +110,9 @@ def order_note_rows(t: Tables) -> DataFrame:
     products = t.productos.select("id_producto", F.col("descripcion").alias("_desc"), F.lit(True).alias("_known"))
     lines = (
         t.detalle_cotizacion.select("id_cotizacion", "id_detalle", "id_producto", "cantidad", "precio_unitario", "total")
+        .join(heads.select("id_cotizacion"), "id_cotizacion", "left_semi")
         .join(products, "id_producto", "left")
-        .withColumn("_block", F.floor(F.col("id_detalle") / 65536))
+        .withColumn("_block", line_block(F.col("id_detalle")))
         .withColumn("_no_product", F.col("id_producto").isNull())
     )
     # Lines without a product id come last, as in an ascending SQL sort.

@@ -286,40 +286,27 @@ def lot_shrinkage_fifo(spark: SparkSession, source) -> DataFrame:
     sets are cut into blocks of FIFO_BLOCK_BAGS bags, joined on (cell,
     block), and each pair is kept in the one block holding max(o0, l0), so
     no cell is compared all-against-all.  Bags beyond everything produced
-    are reported with a null id_lote.  Running totals use the per-day
+    are reported with a null id_lote.  Returned deliveries and negative lots
+    move no bags here, so that no bag leaves twice.  Running totals are
     two-phase sums, so a busy cell is spread over many tasks.
     """
     from icehouse.functions.calendar import local_time
     from icehouse.functions.numbering import ordered_sum
-    from icehouse.operators.stock import lot_movements, movements
+    from icehouse.operators.stock import in_time_order, lot_movements, movements
 
     t = as_tables(spark, source)
     cell = ["pool", "tamano_kg"]
-    lots = lot_movements(t).where(F.col("tamano_kg").isin(*BAG_SIZES)).withColumn(
+    lots = lot_movements(t).where((F.col("delta") > 0) & F.col("tamano_kg").isin(*BAG_SIZES)).withColumn(
         "_day", F.to_date(local_time(F.col("at")))
     )
     lots = ordered_sum(lots, cell, ["_day"], [F.col("at"), F.col("row_id")], "delta", "l1")
     lots = lots.select(*cell, F.col("row_id").alias("id_lote"), F.col("at").alias("lot_at"), (F.col("l1") - F.col("delta")).alias("l0"), "l1")
 
-    outs = movements(t).where((F.col("source") != "lot") & F.col("tamano_kg").isin(*BAG_SIZES)).select(
+    outs = movements(t).where((F.col("delta") < 0) & F.col("tamano_kg").isin(*BAG_SIZES)).select(
         *cell, "source", "row_id", "at", (-F.col("delta")).alias("bags")
     )
-    rank = F.when(F.col("source") == "sale", 1).otherwise(2)
-    dated = F.col("at").isNotNull()
-    outs = outs.withColumn("_dated", dated.cast("int")).withColumn(
-        "_day", F.when(dated, F.to_date(local_time(F.col("at")))).otherwise(F.lit("0001-01-01").cast("date"))
-    ).withColumn("_rank", F.when(dated, F.lit(0)).otherwise(rank)).withColumn(
-        "_prefix", F.when(dated, F.lit("")).otherwise(F.substring("row_id", 1, 3))
-    )
-    outs = ordered_sum(
-        outs,
-        cell,
-        ["_dated", "_day", "_rank", "_prefix"],
-        [F.col("at").asc_nulls_first(), rank, F.col("row_id")],
-        "bags",
-        "o1",
-    )
-    shrink = outs.where((F.col("source") == "shrinkage") & (F.col("bags") > 0)).select(
+    outs = in_time_order(outs.where("source != 'lot'"), "bags", "o1")
+    shrink = outs.where(F.col("source") == "shrinkage").select(
         *cell, F.col("row_id").alias("id_merma"), "at", (F.col("o1") - F.col("bags")).alias("o0"), "o1"
     )
 

@@ -1,9 +1,9 @@
 """Quotation and catalogue views: lists, detail, validity, totals, lookups.
 
 Joins of lines with headers are keyed on ``id_cotizacion``, whose line counts
-are heavily skewed; the plans rely on adaptive execution to split the hot
-partition of a sort-merge join, and grand totals come from per-quotation
-partial sums rather than from a window over the hot quotation's lines.
+are heavily skewed.  Inner joins leave the split of the hot partition to
+adaptive execution; where headers without lines must stay, ``with_lines`` joins
+by quotation and block of line ids, so no key holds more than one block.
 Dimension tables (catalogue, employees) are joined without hints: the planner
 broadcasts them after checking their size and falls back to a shuffle join.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icehouse.operators.sales import MONEY, line_sums
@@ -59,6 +59,41 @@ def _id_frame(spark: SparkSession, ids) -> DataFrame | None:
     return spark.createDataFrame([(v,) for v in values], "id_cotizacion bigint")
 
 
+# Line ids per join key of a quotation with very many lines.
+LINES_PER_BLOCK = 65536
+
+
+def line_block(id_detalle: Column) -> Column:
+    """The block of line ids that a line belongs to."""
+    return F.coalesce(F.floor(id_detalle / LINES_PER_BLOCK), F.lit(-1))
+
+
+def with_lines(t: Tables, headers: DataFrame) -> DataFrame:
+    """``headers`` with one row per line and the quotation's ``gran_total``.
+
+    A quotation without lines keeps one row with empty line fields.  Headers
+    are first repeated once per block of lines that they own, then lines meet
+    them by (quotation, block): a standing quotation with a tenth of all lines
+    is joined by many tasks.
+    """
+    lines = t.detalle_cotizacion.select(
+        "id_cotizacion", "id_detalle", "descripcion", "cantidad", "precio_unitario", "total",
+        line_block(F.col("id_detalle")).alias("_block"),
+    )
+    per_quote = Window.partitionBy("id_cotizacion")
+    blocks = (
+        lines.groupBy("id_cotizacion", "_block")
+        .agg(F.sum("total").alias("_sum"))
+        .select("id_cotizacion", "_block", F.sum("_sum").over(per_quote).alias("_total"))
+    )
+    return (
+        headers.join(blocks, "id_cotizacion", "left")
+        .join(lines, ["id_cotizacion", "_block"], "left")
+        .withColumn("gran_total", F.coalesce("_total", F.lit(0)).cast(MONEY))
+        .drop("_block", "_total")
+    )
+
+
 def quote_detail(spark: SparkSession, source, ids: "Iterable[int] | DataFrame | None" = None) -> DataFrame:
     """Detail of the given quotations (all when ``ids`` is None): header, client
     name, one row per line and the grand total.  A quotation without lines
@@ -76,27 +111,8 @@ def quote_detail(spark: SparkSession, source, ids: "Iterable[int] | DataFrame |
     shown = headers.join(names, "cliente_id").select(
         "id_cotizacion", "fecha", "cliente_id", "nombre", "valido_hasta", "tipo", "estatus", "fecha_entrega"
     )
-    totals = line_sums(t).select("id_cotizacion", "ingresos")
-    lines = t.detalle_cotizacion.select("id_cotizacion", "id_detalle", "descripcion", "cantidad", "precio_unitario", "total")
-    return (
-        shown.join(totals, "id_cotizacion", "left")
-        .join(lines, "id_cotizacion", "left")
-        .select(
-            "id_cotizacion",
-            "fecha",
-            "cliente_id",
-            "nombre",
-            "valido_hasta",
-            "tipo",
-            "estatus",
-            "fecha_entrega",
-            "id_detalle",
-            "descripcion",
-            "cantidad",
-            "precio_unitario",
-            "total",
-            F.coalesce("ingresos", F.lit(0)).cast(MONEY).alias("gran_total"),
-        )
+    return with_lines(t, shown).select(
+        *shown.columns, "id_detalle", "descripcion", "cantidad", "precio_unitario", "total", "gran_total"
     )
 
 

@@ -226,37 +226,43 @@ def _source_rank() -> Column:
     return F.when(F.col("source") == "lot", 0).when(F.col("source") == "sale", 1).otherwise(2)
 
 
-def stock_running_balance(spark: SparkSession, source) -> DataFrame:
-    """Stock after every movement per pool and size, in time order.
-
-    Order within a cell: ``at`` (nulls first), then source (lot, sale,
-    shrinkage), then row id as text.  The running sum is taken in buckets
-    that respect this order (``ordered_sum``): one per plant day for dated
-    movements, and for the undated ones one per source and leading row-id
-    characters, so a busy cell is spread over many tasks.  The bucket totals
-    table is bounded by 8 cells x (days + undated buckets).
+MOVEMENT_BUCKET = ["b_day", "b_later", "b_source", "b_prefix"]
+
+
+def in_time_order(moves: DataFrame, value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` per pool and size after every movement.
+
+    Order: ``at`` (nulls first), then source (lot, sale, shrinkage), then row
+    id as text.  All deliveries of a day share its first instant and undated
+    movements share none, so these are cut further, by source and the leading
+    characters of the row id; the rest of a day is one bucket.
     """
-    t = as_tables(spark, source)
-    moves = movements(t).where(F.col("tamano_kg").isin(*BAG_SIZES))
-    dated = F.col("at").isNotNull()
+    day = F.to_date(local_time(F.col("at")))
+    later = F.coalesce(F.col("at") > plant_instant(day), F.lit(False))
     bucketed = moves.select(
         "*",
-        dated.cast("int").alias("b_dated"),
-        F.when(dated, F.to_date(local_time(F.col("at"))))
-        .otherwise(F.lit("0001-01-01").cast("date"))
-        .alias("b_day"),
-        F.when(~dated, _source_rank()).otherwise(F.lit(0)).alias("b_src"),
-        F.when(~dated, F.substring("row_id", 1, 3)).otherwise(F.lit("")).alias("b_prefix"),
+        F.coalesce(day, F.lit("0001-01-01").cast("date")).alias("b_day"),
+        later.cast("int").alias("b_later"),
+        F.when(later, F.lit(0)).otherwise(_source_rank()).alias("b_source"),
+        F.when(later, F.lit("")).otherwise(F.substring("row_id", 1, 3)).alias("b_prefix"),
     )
-    running = ordered_sum(
+    summed = ordered_sum(
         bucketed,
         ["pool", "tamano_kg"],
-        ["b_dated", "b_day", "b_src", "b_prefix"],
+        MOVEMENT_BUCKET,
         [F.asc_nulls_first("at"), _source_rank(), F.col("row_id")],
-        "delta",
-        "balance",
+        value,
+        name,
+        broadcast_offsets=False,
     )
-    return running.select(
+    return summed.drop(*MOVEMENT_BUCKET)
+
+
+def stock_running_balance(spark: SparkSession, source) -> DataFrame:
+    """Stock after every movement per pool and size, in time order (``in_time_order``)."""
+    t = as_tables(spark, source)
+    moves = movements(t).where(F.col("tamano_kg").isin(*BAG_SIZES))
+    return in_time_order(moves, "delta", "balance").select(
         "source", "row_id", "pool", "tamano_kg", "at", "delta", F.col("balance").cast("bigint").alias("balance")
     )
 
