@@ -83,3 +83,26 @@ def ordered_sum(
     side = F.broadcast(offsets) if broadcast_offsets else offsets
     joined = running.join(side, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
     return joined.withColumn(name, F.col("_offset") + F.col("_inner")).drop("_offset", "_inner")
+
+
+def neighbour_value(
+    df: DataFrame, key: str, bucket: str, order: str, value: str, name: str, following: bool = False
+) -> DataFrame:
+    """Add ``name`` = ``value`` of the row before (or after) within each ``key`` by ``order``.
+
+    ``bucket`` is a non-null column whose order agrees with ``order``.  Inside a
+    bucket an ordinary window looks at the next row; at its edge the value comes
+    from the nearest other bucket of the key, found among one row per bucket.
+    ``value`` itself must not be null; ``name`` is null where no neighbour exists.
+    """
+    edge_of, look = (F.min_by, F.lead) if following else (F.max_by, F.lag)
+    place = F.coalesce(F.col(order), F.lit("0001-01-01").cast("timestamp"))
+    edges = df.groupBy(key, bucket).agg(edge_of(F.col(value), place).alias("_edge"))
+    edges = edges.select(key, bucket, look("_edge").over(Window.partitionBy(key).orderBy(bucket)).alias("_outside"))
+    inside = look(value).over(Window.partitionBy(key, bucket).orderBy(F.asc_nulls_first(order)))
+    return (
+        df.withColumn("_inside", inside)
+        .join(edges, [key, bucket])
+        .withColumn(name, F.coalesce("_inside", "_outside"))
+        .drop("_inside", "_outside")
+    )

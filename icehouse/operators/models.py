@@ -22,6 +22,7 @@ from icehouse.functions.calendar import local_time
 from icehouse.functions.rules import BAG_SIZES, is_delivered
 from icehouse.operators.sales import delivered_headers, line_sums
 from icehouse.params import DEFAULT_AS_OF
+from icehouse.session import shared_dir
 from icehouse.sources.tables import Tables, as_tables
 
 # ---------------------------------------------------------------- client segments
@@ -44,10 +45,12 @@ def client_features(t: Tables, as_of: dt.date) -> DataFrame:
     )
     joined = t.clientes.select("id_cliente").join(per_client, "id_cliente", "left")
     bags = F.coalesce(F.col("bags"), F.lit(0.0))
+    silence = F.datediff(F.lit(as_of), F.col("last_delivery"))
+    longest = per_client.agg(F.coalesce(F.max(silence), F.lit(0)).alias("days")).scalar()
     return joined.select(
         "id_cliente",
-        # Clients that never received an order sit one year before as_of.
-        F.coalesce(F.datediff(F.lit(as_of), F.col("last_delivery")), F.lit(365)).cast("double").alias("recency_days"),
+        # Clients that never received an order have been silent longer than any other.
+        F.coalesce(silence, longest + 1).cast("double").alias("recency_days"),
         F.coalesce("frequency", F.lit(0)).cast("double").alias("frequency"),
         F.coalesce("monetary", F.lit(0.0)).alias("monetary"),
         *[
@@ -83,8 +86,9 @@ def client_segments(
         ]
     )
     # k-means passes over the features many times: keep the one-row-per-client
-    # table cached while fitting.
-    shaped = shaped.persist()
+    # table in the shared folder, where it outlives lost executors.
+    shared_dir(spark)
+    shaped = shaped.checkpoint()
     scored = pipeline.fit(shaped).transform(shaped)
     order = scored.groupBy("_cluster").agg(F.avg("monetary").alias("_value"))
     rank = F.row_number().over(Window.orderBy(F.desc("_value"), F.asc("_cluster"))) - 1
@@ -130,41 +134,42 @@ def demand_forecast_daily(
     as_of: dt.date = DEFAULT_AS_OF,
     horizon_days: int = 28,
     history_weeks: int = 8,
+    busy_day_limit: float = 3.0,
 ) -> DataFrame:
     """Forecast delivered bags per day and standard size for the next ``horizon_days``.
 
-    Seasonal-naive with trend: the mean of the same weekday over the last
-    ``history_weeks`` weeks, scaled by the ratio of the last four weeks to the
-    four before them (kept within 0.5-2).  History and output are bounded by
-    the calendar, not by the number of lines.
+    The mean of the last ``history_weeks`` weeks plus a weekday effect, which
+    counts only as far as weekdays differ by more than chance.  Days above
+    ``busy_day_limit`` times the median day, such as a yearly standing order,
+    enter with that limit.  History and output are bounded by the calendar,
+    not by the number of lines.
     """
     t = as_tables(spark, source)
-    start = as_of - dt.timedelta(weeks=history_weeks)
-    hist = daily_bags(t, start, as_of).withColumn("dow", F.dayofweek("fecha"))
-    recent = F.col("fecha") >= F.lit(as_of - dt.timedelta(weeks=4))
-    earlier = (F.col("fecha") >= F.lit(as_of - dt.timedelta(weeks=8))) & ~recent
-    trend = hist.groupBy("tamano_kg").agg(
-        F.sum(F.when(recent, F.col("bolsas"))).alias("_recent"),
-        F.sum(F.when(earlier, F.col("bolsas"))).alias("_earlier"),
-    ).select(
-        "tamano_kg",
-        F.least(
-            F.lit(2.0),
-            F.greatest(F.lit(0.5), F.coalesce(F.try_divide(F.col("_recent"), F.col("_earlier")), F.lit(1.0))),
-        ).alias("trend"),
+    hist = daily_bags(t, as_of - dt.timedelta(weeks=history_weeks), as_of)
+    limits = hist.groupBy("tamano_kg").agg((F.lit(busy_day_limit) * F.median("bolsas")).alias("_limit"))
+    usual = F.when(F.col("_limit") > 0, F.least("bolsas", "_limit")).otherwise(F.col("bolsas"))
+    weekdays = (
+        hist.join(limits, "tamano_kg")
+        .groupBy("tamano_kg", F.dayofweek("fecha").alias("dow"))
+        .agg(F.avg(usual).alias("mean"), F.coalesce(F.var_samp(usual), F.lit(0.0)).alias("spread"))
     )
-    base = hist.groupBy("tamano_kg", "dow").agg(F.avg("bolsas").alias("base"))
+    # Variance of the weekday means, and the part of it that chance explains.
+    levels = weekdays.groupBy("tamano_kg").agg(
+        F.avg("mean").alias("level"),
+        F.var_samp("mean").alias("_seen"),
+        (F.avg("spread") / history_weeks).alias("_chance"),
+    )
+    real = F.greatest(F.lit(0.0), F.coalesce(F.try_divide(F.col("_seen") - F.col("_chance"), F.col("_seen")), F.lit(0.0)))
     future = spark.range(1).select(
         F.explode(F.sequence(F.lit(as_of), F.lit(as_of + dt.timedelta(days=horizon_days - 1)))).alias("fecha")
-    ).select("fecha", F.explode(F.array(*[F.lit(s) for s in BAG_SIZES])).alias("tamano_kg"))
+    ).withColumn("dow", F.dayofweek("fecha"))
     return (
-        future.withColumn("dow", F.dayofweek("fecha"))
-        .join(base, ["tamano_kg", "dow"], "left")
-        .join(trend, "tamano_kg", "left")
+        future.join(weekdays, "dow")
+        .join(levels, "tamano_kg")
         .select(
             "fecha",
             F.col("tamano_kg").cast("int").alias("tamano_kg"),
-            F.round(F.coalesce("base", F.lit(0.0)) * F.coalesce("trend", F.lit(1.0)), 3).alias("bolsas_pronostico"),
+            F.round(F.col("level") + real * (F.col("mean") - F.col("level")), 3).alias("bolsas_pronostico"),
         )
     )
 
@@ -197,19 +202,25 @@ def fit_conversion_model(t: Tables, as_of: dt.date, settle_days: int = 30):
     """Fit the conversion model; returns (fitted pipeline, features with client rate).
 
     Training rows are quotations dated at least ``settle_days`` before
-    ``as_of``.  The client's share of delivered quotations among them,
-    smoothed towards the overall share, is a feature for every quotation.
+    ``as_of``.  ``client_rate`` is the share of delivered ones among the client's
+    quotations that were at least ``settle_days`` old when the quotation was
+    made, smoothed towards the overall share; a quotation's own outcome never
+    enters it.  Outcomes are counted per client and day first, so the history of
+    a busy client is at most one row per day.
     """
     feats = quote_features(t)
     cutoff = F.lit(as_of - dt.timedelta(days=settle_days))
-    settled = feats.where(F.col("fecha") < cutoff)
-    prior = settled.agg(F.coalesce(F.avg("label"), F.lit(0.0)).alias("p")).scalar()
-    client_rate = settled.groupBy("cliente_id").agg(
-        ((F.sum("label") + F.lit(5.0) * prior) / (F.count(F.lit(1)) + F.lit(5.0))).alias("client_rate")
-    )
-    with_rate = feats.join(client_rate, "cliente_id", "left").withColumn(
-        "client_rate", F.coalesce(F.col("client_rate"), prior)
+    prior = feats.where(F.col("fecha") < cutoff).agg(F.coalesce(F.avg("label"), F.lit(0.0)).alias("p")).scalar()
+    days = feats.groupBy("cliente_id", "fecha").agg(F.sum("label").alias("_won"), F.count(F.lit(1)).alias("_made"))
+    settled = Window.partitionBy("cliente_id").orderBy(F.unix_date("fecha")).rangeBetween(
+        Window.unboundedPreceding, -settle_days
     )
+    won, made = (F.coalesce(F.sum(c).over(settled), F.lit(0)) for c in ("_won", "_made"))
+    client_rate = days.select("cliente_id", "fecha", won.alias("_won"), made.alias("_made"))
+    with_rate = feats.join(client_rate, ["cliente_id", "fecha"], "left").withColumn(
+        "client_rate",
+        (F.coalesce("_won", F.lit(0)) + F.lit(5.0) * prior) / (F.coalesce("_made", F.lit(0)) + F.lit(5.0)),
+    ).drop("_won", "_made")
     inputs = ["log_value", "n_lines", "std_share", "valid_days", "no_client", "client_rate"]
     pipeline = Pipeline(
         stages=[

@@ -8,8 +8,6 @@
   compared with their own usual gap between deliveries.
 * lot_age_stock: the stock on hand split by the age of the lots it comes
   from, first in, first out, for rotating old ice.
-* lot_shrinkage_fifo: the lots each shrinkage record came from, first in,
-  first out, for lot-level loss reporting.
 """
 
 from __future__ import annotations
@@ -262,80 +260,3 @@ FROM r WHERE left_bags > 0 GROUP BY 1, 2, 3
 
 
 LOT_AGE_STOCK_SQL = _lot_age_sql()
-
-
-# Width, in bags, of the blocks that cut the cumulative axis for the range join.
-FIFO_BLOCK_BAGS = 4096
-
-
-def _blocks(start: str, end: str):
-    """Block numbers covered by the half-open bag interval [start, end)."""
-    first = F.floor(F.col(start) / FIFO_BLOCK_BAGS)
-    last = F.floor((F.col(end) - 1) / FIFO_BLOCK_BAGS)
-    return F.explode(F.sequence(first.cast("bigint"), F.greatest(first, last).cast("bigint")))
-
-
-def lot_shrinkage_fifo(spark: SparkSession, source) -> DataFrame:
-    """Which lots each shrinkage record came from, first in, first out.
-
-    Per pool and size, lots fill a cumulative bag axis in time order and
-    all outflows (deliveries and shrinkage, ordered as in the running
-    balance) empty it from the start.  A shrinkage record [o0, o1) takes
-    from every lot [l0, l1) it overlaps, min(o1, l1) - max(o0, l0) bags.
-    The overlap search is a range join done as an equi-join: both interval
-    sets are cut into blocks of FIFO_BLOCK_BAGS bags, joined on (cell,
-    block), and each pair is kept in the one block holding max(o0, l0), so
-    no cell is compared all-against-all.  Bags beyond everything produced
-    are reported with a null id_lote.  Returned deliveries and negative lots
-    move no bags here, so that no bag leaves twice.  Running totals are
-    two-phase sums, so a busy cell is spread over many tasks.
-    """
-    from icehouse.functions.calendar import local_time
-    from icehouse.functions.numbering import ordered_sum
-    from icehouse.operators.stock import in_time_order, lot_movements, movements
-
-    t = as_tables(spark, source)
-    cell = ["pool", "tamano_kg"]
-    lots = lot_movements(t).where((F.col("delta") > 0) & F.col("tamano_kg").isin(*BAG_SIZES)).withColumn(
-        "_day", F.to_date(local_time(F.col("at")))
-    )
-    lots = ordered_sum(lots, cell, ["_day"], [F.col("at"), F.col("row_id")], "delta", "l1")
-    lots = lots.select(*cell, F.col("row_id").alias("id_lote"), F.col("at").alias("lot_at"), (F.col("l1") - F.col("delta")).alias("l0"), "l1")
-
-    outs = movements(t).where((F.col("delta") < 0) & F.col("tamano_kg").isin(*BAG_SIZES)).select(
-        *cell, "source", "row_id", "at", (-F.col("delta")).alias("bags")
-    )
-    outs = in_time_order(outs.where("source != 'lot'"), "bags", "o1")
-    shrink = outs.where(F.col("source") == "shrinkage").select(
-        *cell, F.col("row_id").alias("id_merma"), "at", (F.col("o1") - F.col("bags")).alias("o0"), "o1"
-    )
-
-    lot_blocks = lots.select("*", _blocks("l0", "l1").alias("block"))
-    shrink_blocks = shrink.select("*", _blocks("o0", "o1").alias("block"))
-    lo = F.greatest(F.col("o0"), F.col("l0"))
-    hi = F.least(F.col("o1"), F.col("l1"))
-    pairs = (
-        shrink_blocks.join(lot_blocks, [*cell, "block"])
-        .where((hi > lo) & (F.floor(lo / FIFO_BLOCK_BAGS) == F.col("block")))
-        .select(
-            "id_merma",
-            "id_lote",
-            *cell,
-            (hi - lo).cast("bigint").alias("bolsas"),
-            F.datediff(F.to_date(local_time(F.col("at"))), F.to_date(local_time(F.col("lot_at")))).alias("edad_dias"),
-        )
-    )
-    produced = lots.groupBy(*cell).agg(F.max("l1").alias("total"))
-    uncovered = (
-        shrink.join(produced, cell, "left")
-        .withColumn("total", F.coalesce(F.col("total"), F.lit(0)))
-        .where(F.col("o1") > F.greatest(F.col("o0"), F.col("total")))
-        .select(
-            "id_merma",
-            F.lit(None).cast("string").alias("id_lote"),
-            *cell,
-            (F.col("o1") - F.greatest(F.col("o0"), F.col("total"))).cast("bigint").alias("bolsas"),
-            F.lit(None).cast("int").alias("edad_dias"),
-        )
-    )
-    return pairs.unionByName(uncovered)

@@ -1,4 +1,4 @@
-"""Client registration: registration forms get the next free ICE numbers.
+"""Client registration and merging.  Registration forms get the next free ICE numbers.
 
 The largest number is taken numerically from ids of the form ``ICE<digits>``
 (a text maximum would put ICE999 after ICE1000 and hand out a duplicate), and
@@ -8,11 +8,12 @@ numbering, bucketed by the day of arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icehouse.functions.numbering import ordered_number
 from icehouse.functions.text import is_blank, zero_pad
+from icehouse.operators.clients import client_contact_groups
 from icehouse.schemas import CLIENTES
 from icehouse.session import new_output_dir
 from icehouse.sources.tables import Tables, as_tables
@@ -96,3 +97,64 @@ REGISTER_CLIENTS_SQL = _NEXT_ID_SQL.format(
     where="WHERE COALESCE(regexp_replace(nombre, '^\\s+|\\s+$', '', 'g'), '') <> ''",
     extra=", nombre, categoria",
 )
+
+# ---------------------------------------------------------------- merging
+
+# Fields that take their first usable value on their own; the address stays together.
+_SINGLE_FIELDS = ["nombre", "categoria", "telefono", "correo", "rfc", "notas"]
+_ADDRESS_FIELDS = ["calle", "numero_exterior", "numero_interior", "colonia", "codigo_postal", "municipio", "estado"]
+
+
+def _first_usable(value: Column, test: Column) -> Column:
+    """``value`` of the smallest client id whose ``test`` text holds more than spaces."""
+    return F.min_by(value, F.when(F.trim(test) != "", F.col("id_cliente")))
+
+
+def client_register_merge(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Make one client of all ids that share a phone or mail, and move their quotations.
+
+    Under ``out_dir`` (a fresh folder under the shared folder by default) the job
+    writes ``clientes_unidos`` (every old id with its surviving id, the smallest
+    of the group), ``cotizaciones`` with surviving ids, and ``clientes`` with one
+    record per group.  Single fields take the first usable value in id order, the
+    address comes whole from the first id that has a street.  Returns the
+    merged records with their number of ids and quotations.
+    """
+    t = as_tables(spark, source)
+    out = out_dir or new_output_dir(spark, "client_register_merge")
+    finished = published_table(spark, out, "registro_unido")
+    if finished is not None:
+        return finished
+    groups = client_contact_groups(spark, t).select("id_cliente", "group_id")
+    survivors = write_table(
+        t.clientes.join(groups, "id_cliente", "left").select(
+            "id_cliente", F.coalesce("group_id", "id_cliente").alias("surviving_id")
+        ),
+        f"{out}/clientes_unidos",
+    )
+    old_id = survivors.withColumnRenamed("id_cliente", "cliente_id")
+    moved = t.cotizaciones.join(old_id, "cliente_id", "left")
+    write_table(
+        moved.withColumn("cliente_id", F.coalesce("surviving_id", "cliente_id")).select(t.cotizaciones.columns),
+        f"{out}/cotizaciones",
+    )
+
+    address = F.struct(*_ADDRESS_FIELDS)
+    quotes = t.cotizaciones.groupBy("cliente_id").agg(F.count(F.lit(1)).alias("_quotes"))
+    merged = (
+        t.clientes.join(survivors, "id_cliente")
+        .join(quotes.withColumnRenamed("cliente_id", "id_cliente"), "id_cliente", "left")
+        .groupBy("surviving_id")
+        .agg(
+            *[_first_usable(F.col(name), F.col(name)).alias(name) for name in _SINGLE_FIELDS],
+            F.coalesce(_first_usable(address, F.col("calle")), F.min_by(address, "id_cliente")).alias("_address"),
+            F.count(F.lit(1)).alias("merged_ids"),
+            F.coalesce(F.sum("_quotes"), F.lit(0)).alias("quotes"),
+        )
+        .select(F.col("surviving_id").alias("id_cliente"), "*", "_address.*")
+    )
+    client_columns = [c.split(" ")[0] for c in CLIENTES.split(", ")]
+    result = write_table(merged.select(*client_columns, "merged_ids", "quotes"), f"{out}/registro_unido")
+    write_table(result.select(*client_columns), f"{out}/clientes")
+    publish_run(spark, out)
+    return result

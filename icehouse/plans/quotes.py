@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icehouse.functions.numbering import ordered_number
+from icehouse.functions.numbering import neighbour_value, ordered_number
 from icehouse.functions.text import (
     is_blank,
     is_decimal_text,
@@ -483,3 +483,70 @@ SELECT * FROM detalle_cotizacion d
 WHERE d.id_cotizacion IS NULL
    OR d.id_cotizacion NOT IN (SELECT id_cotizacion FROM cambios_cotizacion WHERE accion = 'eliminar')
 """
+
+# ---------------------------------------------------------------- history
+
+
+def quote_status_history(spark: SparkSession, source) -> DataFrame:
+    """Every period in which a quotation kept its type, status and delivery date.
+
+    ``desde`` is null for the stored state and ``hasta`` for a state that still
+    lasts, so the order book of any moment is the set of periods around it.
+    Changes at or after a deletion do nothing, nor do changes to the same values.
+    Changes are compared day by day, so a quotation with very many of them is
+    spread over many tasks.
+    """
+    t = as_tables(spark, source)
+    state = F.struct("tipo", "estatus", "fecha_entrega")
+    deleted = t.cambios_cotizacion.where(F.col("accion") == "eliminar").groupBy("id_cotizacion").agg(
+        F.min("cambiado").alias("deleted")
+    )
+    headers = t.cotizaciones.select("id_cotizacion", state.alias("state")).join(deleted, "id_cotizacion", "left")
+    # The last change of an instant gives its state.
+    updates = (
+        t.cambios_cotizacion.where(F.col("accion") == "actualizar")
+        .withColumn("fecha_entrega", parse_change_date(F.col("fecha_entrega")))
+        .groupBy("id_cotizacion", F.col("cambiado").alias("desde"))
+        .agg(F.max(F.struct("change_id", state.alias("state")))["state"].alias("state"))
+        .withColumn("day", F.to_date("desde"))
+    )
+    # Headers meet the changes once per day with changes, not once per quotation.
+    per_day = updates.select("id_cotizacion", "day").distinct().join(headers.drop("state"), "id_cotizacion")
+    applied = updates.join(per_day, ["id_cotizacion", "day"]).where(
+        F.col("deleted").isNull() | (F.col("desde") < F.col("deleted"))
+    )
+    stored = headers.select(
+        "*", F.lit(None).cast("timestamp").alias("desde"), F.lit("0001-01-01").cast("date").alias("day")
+    )
+    states = neighbour_value(stored.unionByName(applied), "id_cotizacion", "day", "desde", "state", "before")
+    begun = states.where(~F.col("state").eqNullSafe(F.col("before"))).withColumn("start", F.struct("desde"))
+    periods = neighbour_value(begun, "id_cotizacion", "day", "desde", "start", "next", following=True)
+    return periods.select(
+        "id_cotizacion", "desde", F.coalesce("next.desde", "deleted").alias("hasta"), "state.*"
+    )
+
+
+QUOTE_STATUS_HISTORY_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM cambios_cotizacion),
+del AS (SELECT id_cotizacion, MIN(cambiado) AS deleted FROM ch WHERE accion = 'eliminar' GROUP BY 1),
+s AS (
+  SELECT id_cotizacion, NULL AS desde, tipo, estatus, fecha_entrega FROM cotizaciones
+  UNION ALL
+  SELECT ch.id_cotizacion, cambiado, tipo, estatus,
+         CASE WHEN regexp_matches(fecha_entrega, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(fecha_entrega AS DATE) END
+  FROM ch LEFT JOIN del ON del.id_cotizacion = ch.id_cotizacion
+  WHERE accion = 'actualizar' AND (deleted IS NULL OR cambiado < deleted)
+    AND ch.id_cotizacion IN (SELECT id_cotizacion FROM cotizaciones)
+  QUALIFY row_number() OVER (PARTITION BY ch.id_cotizacion, cambiado ORDER BY change_id DESC) = 1
+), b AS (
+  SELECT s.*, row_number() OVER w AS n, lag(tipo) OVER w AS t0, lag(estatus) OVER w AS e0, lag(fecha_entrega) OVER w AS f0
+  FROM s WINDOW w AS (PARTITION BY id_cotizacion ORDER BY desde NULLS FIRST)
+), p AS (
+  SELECT * FROM b
+  WHERE n = 1 OR tipo IS DISTINCT FROM t0 OR estatus IS DISTINCT FROM e0 OR fecha_entrega IS DISTINCT FROM f0
+)
+SELECT p.id_cotizacion, desde,
+       COALESCE(lead(desde) OVER (PARTITION BY p.id_cotizacion ORDER BY desde NULLS FIRST), deleted) AS hasta,
+       tipo, estatus, fecha_entrega
+FROM p LEFT JOIN del ON del.id_cotizacion = p.id_cotizacion
+"""

@@ -70,6 +70,10 @@ ALTAS_CLIENTE = (
     "alta_id bigint, recibido timestamp, " + _CLIENT_FIELDS
 )
 
+VEHICULOS = (
+    "id_vehiculo bigint, capacidad_kg int, municipio string"
+)
+
 TABLE_SCHEMAS: dict[str, str] = {
     "productos": PRODUCTOS,
     "empleados": EMPLEADOS,
@@ -83,4 +87,5 @@ TABLE_SCHEMAS: dict[str, str] = {
     "solicitudes_cotizacion": SOLICITUDES_COTIZACION,
     "cambios_cotizacion": CAMBIOS_COTIZACION,
     "altas_cliente": ALTAS_CLIENTE,
+    "vehiculos": VEHICULOS,
 }

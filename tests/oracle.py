@@ -22,6 +22,7 @@ TABLES = (
     "solicitudes_cotizacion",
     "cambios_cotizacion",
     "altas_cliente",
+    "vehiculos",
 )
 
 

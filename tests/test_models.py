@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,45 +25,56 @@ def test_segments_cover_every_client_once(spark, sf_mid):
     assert list(mean.sort_index()) == sorted(mean, reverse=True)
 
 
-def test_forecast_matches_brute_force(spark, sf_mid):
-    as_of = dt.date(2025, 9, 1)
-    got = {(r["fecha"], r["tamano_kg"]): r["bolsas_pronostico"] for r in models.demand_forecast_daily(spark, sf_mid, as_of).collect()}
-    con = duck(sf_mid)
-    hist = con.execute(
-        """SELECT c.fecha_entrega AS fecha, d.id_producto, SUM(d.cantidad) AS q
-           FROM detalle_cotizacion d JOIN cotizaciones c ON c.id_cotizacion = d.id_cotizacion
-           WHERE c.tipo = 'Pedido' AND c.estatus = 'Entregado'
-             AND c.fecha_entrega >= DATE '2025-07-07' AND c.fecha_entrega < DATE '2025-09-01'
-             AND d.id_producto IN ('BR1KG', 'BR3KG', 'BR5KG', 'BR15KG') GROUP BY 1, 2"""
-    ).fetchdf()
-    sizes = {"BR1KG": 1, "BR3KG": 3, "BR5KG": 5, "BR15KG": 15}
-    days = pd.date_range("2025-07-07", "2025-08-31").date
-    for sku, size in sizes.items():
-        per_day = {pd.Timestamp(r.fecha).date(): float(r.q or 0) for r in hist[hist.id_producto == sku].itertuples()}
-        series = pd.Series([per_day.get(d, 0.0) for d in days], index=days)
-        recent = series[[d >= dt.date(2025, 8, 4) for d in days]].sum()
-        earlier = series[[d < dt.date(2025, 8, 4) for d in days]].sum()
-        trend = min(2.0, max(0.5, recent / earlier if earlier else 1.0))
-        for offset in range(28):
-            day = as_of + dt.timedelta(days=offset)
-            same = [series[d] for d in days if d.weekday() == day.weekday()]
-            want = round(sum(same) / len(same) * trend, 3)
-            assert abs(got[(day, size)] - want) < 1e-6
-
-
-def test_conversion_model_on_held_out_quotes(spark, sf_mid):
+def test_forecast_beats_a_flat_mean(spark, sf_mid):
+    daily = pd.DataFrame(
+        [r.asDict() for r in models.daily_bags(Tables(spark, sf_mid), dt.date(2025, 1, 1), dt.date(2025, 10, 1)).collect()]
+    ).pivot(index="fecha", columns="tamano_kg", values="bolsas")
+    flat_error = error = 0.0
+    for as_of in (dt.date(2025, 3, 1), dt.date(2025, 5, 1), dt.date(2025, 7, 1), dt.date(2025, 9, 1)):
+        rows = [r.asDict() for r in models.demand_forecast_daily(spark, sf_mid, as_of).collect()]
+        got = pd.DataFrame(rows).pivot(index="fecha", columns="tamano_kg", values="bolsas_pronostico")
+        assert got.shape == (28, 4)
+        real = daily.loc[got.index]
+        before = daily.loc[as_of - dt.timedelta(weeks=8) : as_of - dt.timedelta(days=1)]
+        error += (got - real).abs().sum().sum()
+        flat_error += (real - before.mean()).abs().sum().sum()
+    assert error < flat_error
+
+
+def test_conversion_model_finds_planted_signal(spark):
+    # Quotations made up for the test: half of the clients order nine times in ten,
+    # the others once in ten.
+    from icehouse.schemas import CLIENTES, COTIZACIONES, DETALLE_COTIZACION
+
+    draw = random.Random(5)
+    heads, lines = [], []
+    for i in range(3000):
+        client = draw.randrange(40)
+        won = draw.random() < (0.9 if client % 2 else 0.1)
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i // 5)
+        kind = ("Pedido", "Entregado") if won else ("Cotización", "Nuevo")
+        heads.append((i, day, day + dt.timedelta(days=7), f"ICE{client:03d}", None, None, None, None, *kind, None))
+        lines.append((i, i, "BR5KG", "Bolsa", 10, Decimal("20.00"), Decimal("200.00"), False))
+    t = Tables(spark, frames={
+        "cotizaciones": spark.createDataFrame(heads, COTIZACIONES),
+        "detalle_cotizacion": spark.createDataFrame(lines, DETALLE_COTIZACION),
+        "clientes": spark.createDataFrame([], CLIENTES),
+    })
+    as_of = dt.date(2025, 6, 1)
+    model, feats = models.fit_conversion_model(t, as_of)
+    first = feats.where(F.col("fecha") < F.lit(dt.date(2024, 1, 31))).select("client_rate").distinct()
+    assert first.count() == 1  # nobody has a settled outcome yet
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
+        model.transform(feats.where(F.col("fecha") >= F.lit(as_of)))
+    )
+    assert auc > 0.8, auc
+
+
+def test_conversion_scores_are_probabilities(spark, sf_mid):
     as_of = dt.date(2025, 7, 1)
     t = Tables(spark, sf_mid)
     scores = models.quote_conversion_model(spark, t, as_of=as_of)
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-    model, feats = models.fit_conversion_model(t, as_of)
-    held_out = feats.where((F.col("fecha") >= F.lit(as_of)) & (F.col("fecha") < F.lit(dt.date(2025, 10, 1))))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(
-        model.transform(held_out)
-    )
-    # The sample data carry little signal about conversion; the model must
-    # still rank held-out quotations better than chance.
-    assert auc > 0.5, auc
 
 
 def test_planted_spike_is_flagged(spark):

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from icehouse.operators import approx, audit, planning, production, quotes, sales, stock
+from icehouse.operators import approx, audit, dispatch, planning, production, quotes, sales, stock
 
 
 def _plan(df) -> str:
@@ -55,7 +55,9 @@ READ_ONLY = [
     audit.orphan_audit,
     approx.approx_heavy_clients,
     planning.lot_age_stock,
-    planning.lot_shrinkage_fifo,
+    dispatch.lot_shrinkage_fifo,
+    dispatch.lot_delivery_trace,
+    dispatch.open_order_promise,
 ]
 
 

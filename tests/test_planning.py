@@ -29,64 +29,3 @@ def test_lot_age_stock(spark, request, folder):
     params = {"as_of": DEFAULT_AS_OF}
     got = planning.lot_age_stock(spark, path, **params)
     assert_same(got, duck(path), render_sql(planning.LOT_AGE_STOCK_SQL, **params))
-
-
-def _fifo_brute_force(con):
-    """Shrinkage-to-lot attribution computed one movement at a time in Python."""
-    from collections import defaultdict
-
-    from icehouse.operators.stock import STOCK_MOVEMENTS_SQL
-
-    rows = con.execute(
-        f"SELECT source, row_id, pool, tamano_kg, delta, \"at\" FROM ({STOCK_MOVEMENTS_SQL}) m "
-        "WHERE tamano_kg IN (1, 3, 5, 15)"
-    ).fetchall()
-    cells = defaultdict(lambda: ([], []))
-    for source, row_id, pool, size, delta, at in rows:
-        lots, outs = cells[(pool, size)]
-        (lots if source == "lot" else outs).append((source, row_id, delta, at))
-    rank = {"lot": 0, "sale": 1, "shrinkage": 2}
-    want = defaultdict(int)
-    for (pool, size), (lots, outs) in cells.items():
-        lots.sort(key=lambda r: (r[3], r[1]))
-        intervals, pos = [], 0
-        for _, row_id, delta, _ in lots:
-            intervals.append((row_id, pos, pos + delta))
-            pos += delta
-        total = pos
-        outs.sort(key=lambda r: (r[3] is not None, r[3] or 0, rank[r[0]], r[1]))
-        pos = 0
-        for source, row_id, delta, _ in outs:
-            bags = -delta
-            start, end = pos, pos + bags
-            pos = end
-            if source != "shrinkage" or bags <= 0:
-                continue
-            for lot, l0, l1 in intervals:
-                take = min(end, l1) - max(start, l0)
-                if take > 0:
-                    want[(row_id, lot)] += take
-            if end > max(start, total):
-                want[(row_id, None)] += end - max(start, total)
-    return dict(want)
-
-
-@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-def test_fifo_attribution_matches_brute_force(spark, request, folder):
-    path = request.getfixturevalue(folder)
-    got = {}
-    for r in planning.lot_shrinkage_fifo(spark, path).collect():
-        key = (r["id_merma"], r["id_lote"])
-        got[key] = got.get(key, 0) + r["bolsas"]
-    assert got == _fifo_brute_force(duck(path))
-
-
-def test_fifo_attribution_with_small_blocks(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(planning, "FIFO_BLOCK_BAGS", 7)
-    got = {}
-    rows = planning.lot_shrinkage_fifo(spark, odd_dir).collect()
-    assert rows
-    for r in rows:
-        key = (r["id_merma"], r["id_lote"])
-        got[key] = got.get(key, 0) + r["bolsas"]
-    assert got == _fifo_brute_force(duck(odd_dir))
