@@ -14,6 +14,7 @@ from icehouse.functions.calendar import month_bounds
 DEFAULT_MONTH = "2025-08"
 DEFAULT_DAY = dt.date(2025, 8, 6)
 DEFAULT_AS_OF = dt.date(2025, 9, 1)
+DEFAULT_CUTOFF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 DEFAULT_SCOPE = "month"
 
 SCOPES = ("month", "overall")
