@@ -7,8 +7,10 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from icehouse.operators import approx, audit, dispatch, planning, production, quotes, sales, stock
+from icehouse.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -72,3 +74,25 @@ def test_lines_are_summed_before_meeting_headers(spark, sf_mid):
     # The partial sum over lines sits below the join with the headers.
     join = plan.index("Join")
     assert "partial_sum" in plan[join:]
+
+
+def test_standing_quotation_is_joined_by_many_tasks(spark, monkeypatch):
+    # One made-up quotation that holds all lines.
+    monkeypatch.setattr(quotes, "LINES_PER_BLOCK", 500)
+    lines = spark.range(20000).selectExpr(
+        "id AS id_detalle", "1L AS id_cotizacion", "'Bolsa' AS descripcion", "1 AS cantidad",
+        "CAST(2 AS DECIMAL(10,2)) AS precio_unitario", "CAST(2 AS DECIMAL(12,2)) AS total",
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = quotes.with_lines(Tables(spark, frames={"detalle_cotizacion": lines}), spark.range(1, 3).toDF("id_cotizacion"))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        totals = {r["id_cotizacion"]: r["gran_total"] for r in joined.select("id_cotizacion", "gran_total").distinct().collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 20001 and max(sizes) < 8000
+    assert totals == {1: 40000, 2: 0}
