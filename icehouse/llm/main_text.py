@@ -4,7 +4,8 @@ The markup of a page is stripped to one line per block of text.  Lines in
 menus, footers, adverts and other furniture, and the words of links, count as
 empty.  Text lengths are summed over a sliding window of lines; the text
 starts where the sums surge above zero, ends where they dive back to it, and
-everything between is kept.
+everything between is kept.  An article that holds part of the text found this
+way is kept with its lines of links, such as a list of references.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from icehouse.llm.common import read_table
 
 WINDOW = 3
-# A stretch of text outside any article is kept if it has this share of the longest one.
+# A stretch of text is kept if it has this share of the longest one.
 LEAST_SHARE = 0.2
 
 _MARKUP = re.compile(
@@ -50,18 +51,22 @@ def _is_furniture(name: str, attributes: str) -> bool:
     return any(word in _FURNITURE_ROLES for word in re.split(r"[\s_-]+", named.lower()))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page in order as (text, characters that count, in an article)."""
-    lines: list[tuple[str, int, bool]] = []
-    open_elements: list[tuple[str, bool]] = []
+def page_lines(html: str) -> list[tuple[str, int, int]]:
+    """Lines of a page in order as (text, characters that count, innermost article).
+
+    Articles (``article`` and ``main`` elements) are numbered from 1; 0 is none.
+    """
+    lines: list[tuple[str, int, int]] = []
+    open_elements: list[tuple[str, bool, bool]] = []
+    articles = [0]
     texts: list[str] = []
-    linked = furniture = articles = links = at = 0
+    linked = furniture = n_articles = links = at = 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split())
         if text:
-            lines.append(("", 0, False) if furniture else (text, max(len(text) - linked, 0), articles > 0))
+            lines.append(("", 0, 0) if furniture else (text, max(len(text) - linked, 0), articles[-1]))
         texts.clear()
         linked = 0
 
@@ -82,21 +87,26 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if tag[2] or tag[5]:
             place = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             closed = open_elements[place:] if place is not None else []
-            if any(f for _, f in closed):
+            if any(f for _, f, _ in closed):
                 end_line()
-            for other, is_furniture in closed:
+            for other, is_furniture, is_link in closed:
                 furniture -= is_furniture
-                articles -= other in ("article", "main")
-                links -= other == "a"
+                links -= is_link
+                if other in ("article", "main"):
+                    articles.pop()
             del open_elements[len(open_elements) - len(closed) :]
         else:
-            is_furniture = _is_furniture(name, tag[4] or tag[7] or "")
+            attributes = tag[4] or tag[7] or ""
+            is_furniture = _is_furniture(name, attributes)
+            is_link = name == "a" and "href" in attributes.lower()
             if is_furniture:
                 end_line()
-            open_elements.append((name, is_furniture))
+            open_elements.append((name, is_furniture, is_link))
             furniture += is_furniture
-            articles += name in ("article", "main")
-            links += name == "a"
+            links += is_link
+            if name in ("article", "main"):
+                n_articles += 1
+                articles.append(n_articles)
     texts.append(html[at:])
     end_line()
     return lines
@@ -105,23 +115,20 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None, window: int = WINDOW) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     lines = page_lines(html or "")
-    if any(inside for *_, inside in lines):
-        lines = [(text, max(count, 1), inside) if inside else ("", 0, False) for text, count, inside in lines]
     sums = [sum(count for _, count, _ in lines[i : i + window]) for i in range(len(lines))]
-    stretches: list[tuple[int, list[str]]] = []
+    stretches: list[tuple[int, range]] = []
     i = 0
     while i < len(lines):
         if not sums[i]:
             i += 1
             continue
         dive = next((j for j in range(i, len(lines)) if not sums[j]), len(lines))
-        stretches.append((sum(c for _, c, _ in lines[i:dive]), [text for text, _, _ in lines[i:dive] if text]))
+        stretches.append((sum(count for _, count, _ in lines[i:dive]), range(i, dive)))
         i = dive
     longest = max((size for size, _ in stretches), default=0)
-    articles = any(inside for *_, inside in lines)
-    return "\n".join(
-        text for size, texts in stretches if articles or size >= LEAST_SHARE * longest for text in texts
-    )
+    kept = {i for size, stretch in stretches if size >= LEAST_SHARE * longest for i in stretch}
+    articles = {lines[i][2] for i in kept if lines[i][1]} - {0}
+    return "\n".join(text for i, (text, _, article) in enumerate(lines) if text and (i in kept or article in articles))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -15,6 +15,9 @@ from icehouse.llm import language_id, language_model, main_text, mixing, packing
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \t\n ", "one", "one two", "A b A b A b A b", "x\n\nx\nx\n", "é ñ ö  12   3", "a  b   c \n d", "z " * 3000]
+BODY = "The ice is cut into blocks and kept under straw until summer."
+LINKS = "<li><a href=/m>More</a>" * 4
+TEASERS = "<article><h3><a href=/t>Teaser</a></h3></article>" * 4
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, score string"
 
 
@@ -180,6 +183,9 @@ def test_empty_tables(spark, odd_docs):
         ("<script>var x='<p>no</p>'</script><style>p{}</style><p>yes</p><!-- <p>no</p> --><form>q</form>", "yes"),
         ("<article><p>Said</p><section id=comments><p>First!</p></section></article>", "Said"),
         ("<article><p>cut off <a hre", "cut off"),
+        (f"<div><p>{BODY}<p>{BODY}</div>{TEASERS}", f"{BODY}\n{BODY}"),
+        (f"<main><p>{BODY}<ul>{LINKS}</ul></main>", f"{BODY}\nMore\nMore\nMore\nMore"),
+        (f"<article><a name=top><p>{BODY}</article>", BODY),
     ],
 )
 def test_main_text(html, text):
