@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 The markup of a page is stripped to one line per block of text.  Lines in
-menus, footers, adverts and other furniture, and the words of links, count as
-empty.  Text lengths are summed over a sliding window of lines; the text
-starts where the sums surge above zero, ends where they dive back to it, and
-everything between is kept.  An article that holds part of the text found this
+menus, footers, adverts and other furniture are left out, so that they do not
+part the text around them, and the words of links count as empty.  Text lengths
+are summed over a sliding window of lines; a stretch of text starts where the
+sums surge above zero and ends where they dive back to it.  It is kept, however
+short, unless its lines are links with little between them.  An article that holds part of the text found this
 way is kept with its lines of links, such as a list of references.
 """
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from icehouse.llm.common import read_table
 
 WINDOW = 3
-# A stretch of text is kept if it has this share of the longest one.
-LEAST_SHARE = 0.2
+# Least share of characters outside links in those lines of a stretch that have any.
+LEAST_DENSITY = 1 / 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -52,7 +53,7 @@ def _is_furniture(name: str, attributes: str) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int, int]]:
-    """Lines of a page in order as (text, characters that count, innermost article).
+    """Lines outside furniture in order as (text, characters outside links, innermost article).
 
     Articles (``article`` and ``main`` elements) are numbered from 1; 0 is none.
     """
@@ -65,8 +66,8 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split())
-        if text:
-            lines.append(("", 0, 0) if furniture else (text, max(len(text) - linked, 0), articles[-1]))
+        if text and not furniture:
+            lines.append((text, max(len(text) - linked, 0), articles[-1]))
         texts.clear()
         linked = 0
 
@@ -116,19 +117,19 @@ def main_text(html: str | None, window: int = WINDOW) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     lines = page_lines(html or "")
     sums = [sum(count for _, count, _ in lines[i : i + window]) for i in range(len(lines))]
-    stretches: list[tuple[int, range]] = []
+    kept: set[int] = set()
     i = 0
     while i < len(lines):
         if not sums[i]:
             i += 1
             continue
         dive = next((j for j in range(i, len(lines)) if not sums[j]), len(lines))
-        stretches.append((sum(count for _, count, _ in lines[i:dive]), range(i, dive)))
+        size = sum(len(text) for text, count, _ in lines[i:dive] if count)
+        if sum(count for _, count, _ in lines[i:dive]) >= LEAST_DENSITY * size:
+            kept.update(range(i, dive))
         i = dive
-    longest = max((size for size, _ in stretches), default=0)
-    kept = {i for size, stretch in stretches if size >= LEAST_SHARE * longest for i in stretch}
     articles = {lines[i][2] for i in kept if lines[i][1]} - {0}
-    return "\n".join(text for i, (text, _, article) in enumerate(lines) if text and (i in kept or article in articles))
+    return "\n".join(text for i, (text, _, article) in enumerate(lines) if i in kept or article in articles)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

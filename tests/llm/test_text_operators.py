@@ -16,6 +16,7 @@ from icehouse.llm import language_id, language_model, main_text, mixing, packing
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \t\n ", "one", "one two", "A b A b A b A b", "x\n\nx\nx\n", "é ñ ö  12   3", "a  b   c \n d", "z " * 3000]
 BODY = "The ice is cut into blocks and kept under straw until summer."
+ADVERTS = "<div class=ad>Buy</div>" * 3
 LINKS = "<li><a href=/m>More</a>" * 4
 TEASERS = "<article><h3><a href=/t>Teaser</a></h3></article>" * 4
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, score string"
@@ -186,6 +187,9 @@ def test_empty_tables(spark, odd_docs):
         (f"<div><p>{BODY}<p>{BODY}</div>{TEASERS}", f"{BODY}\n{BODY}"),
         (f"<main><p>{BODY}<ul>{LINKS}</ul></main>", f"{BODY}\nMore\nMore\nMore\nMore"),
         (f"<article><a name=top><p>{BODY}</article>", BODY),
+        (f"<h1>Ice</h1>{ADVERTS}<p>{BODY * 9}{ADVERTS}<p>The end.", f"Ice\n{BODY * 9}\nThe end."),
+        (f"<p>{BODY * 9}<ul>{LINKS}</ul><p>The end.", f"{BODY * 9}\nMore\nMore\nThe end."),
+        (f"<p>{BODY}<ul>{LINKS}</ul><p><a href=/a>Home page</a> | <a href=/b>Contact</a>", BODY),
     ],
 )
 def test_main_text(html, text):
