@@ -37,13 +37,14 @@ DECISION_SCHEMA = (
 )
 
 
-def with_opening_stock(t: Tables, requests: DataFrame) -> DataFrame:
+def with_opening_stock(t: Tables, requests: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Requests with their pool and the opening stock of their cell.
 
-    The stock grid has eight rows, so it is broadcast.  Sizes outside the grid
-    open at 0.
+    The stock grid (``cells``, by default the current stock of ``t``) has eight
+    rows, so it is broadcast.  Sizes outside the grid open at 0.
     """
-    opening = F.broadcast(stock_cells(t).select("pool", "tamano_kg", F.col("stock").alias("opening")))
+    grid = stock_cells(t) if cells is None else cells
+    opening = F.broadcast(grid.select("pool", "tamano_kg", F.col("stock").alias("opening")))
     tagged = requests.withColumn("pool", pool_of_note(F.col("comentarios")))
     return tagged.join(opening, ["pool", "tamano_kg"], "left").withColumn(
         "opening", F.coalesce("opening", F.lit(0)).cast("bigint")
@@ -157,21 +158,30 @@ def admit(requests: DataFrame, order: Sequence[str]) -> DataFrame:
     return staged.mapInPandas(fold_admission, DECISION_SCHEMA)
 
 
-def admission_decisions(t: Tables, keep_fields: bool = False) -> DataFrame:
-    """Decisions for every distinct request, in (solicitado, request_id) order per cell.
+def admission_decisions(
+    t: Tables,
+    keep_fields: bool = False,
+    time: str = "solicitado",
+    cells: DataFrame | None = None,
+    checkpoints: bool = False,
+) -> DataFrame:
+    """Decisions for every distinct request, in (``time``, request_id) order per cell.
 
     Until the first refusal of a cell every valid request is accepted, so
     that head is decided in parallel from a running sum of requested bags
-    (``ordered_sum``, bucketed by request day).  After it the stock stays
+    (``ordered_sum``, bucketed by the day of ``time``).  After it the stock stays
     below what was left before that refusal, so only requests no larger than
     that amount can still pass; only they go through the sequential fold,
     and the stock every tail request sees follows from a second running sum
     of the accepted bags.  Requests without a size are refused with no stock
-    seen.  ``keep_fields`` also keeps each request's comment and time.
+    seen.  ``keep_fields`` also keeps each request's comment and time.  ``cells``
+    gives the opening stock if it is not the current stock of ``t``.
+    ``checkpoints`` writes the sums that are read several times to the
+    checkpoint folder, which keeps the plan small.
     """
-    order = ["solicitado", "request_id"]
+    order = [time, "request_id"]
     cell = ["pool", "tamano_kg"]
-    requests = with_opening_stock(t, t.solicitudes_merma.dropDuplicates(["request_id"]))
+    requests = with_opening_stock(t, t.solicitudes_merma.dropDuplicates(["request_id"]), cells)
     sized = requests.where(F.col("tamano_kg").isNotNull())
     extra = ["comentarios", "solicitado"] if keep_fields else []
     unsized = requests.where(F.col("tamano_kg").isNull()).select(
@@ -185,8 +195,10 @@ def admission_decisions(t: Tables, keep_fields: bool = False) -> DataFrame:
     )
     valid = F.coalesce(F.col("cantidad_bolsas") > 0, F.lit(False))
     staged = sized.withColumn("_take", F.when(valid, F.col("cantidad_bolsas")).otherwise(F.lit(0)).cast("bigint"))
-    staged = staged.withColumn("_day", F.to_date("solicitado"))
+    staged = staged.withColumn("_day", F.to_date(time))
     summed = ordered_sum(staged, cell, ["_day"], [F.col(c) for c in order], "_take", "_upto")
+    if checkpoints:
+        summed = summed.checkpoint()
     key = F.struct(*[F.col(c) for c in order])
     # One row per cell: where the first request that does not fit sits, and
     # the stock left just before it.
@@ -218,6 +230,8 @@ def admission_decisions(t: Tables, keep_fields: bool = False) -> DataFrame:
     with_taken = tail.drop("_upto").join(taken, "request_id", "left").withColumn(
         "_acc", F.coalesce(F.col("_acc"), F.lit(0).cast("bigint"))
     )
+    if checkpoints:
+        with_taken = with_taken.checkpoint()
     tail_sums = ordered_sum(with_taken, cell, ["_day"], [F.col(c) for c in order], "_acc", "_acc_upto")
     decided_tail = tail_sums.select(
         "request_id",

@@ -8,8 +8,8 @@ writes to Parquet sinks through ``foreachBatch``:
   streaming aggregation in update mode and upsert the changed keys;
 * exactly-once ingestion (lots, quotation requests) writes each micro-batch
   as its own partition and skips ids already written by earlier batches;
-* admission keeps the remaining stock of each (pool, size) in the state
-  store (``applyInPandasWithState``) so restarts resume from it;
+* admission collects the requests of a run and decides them in arrival order
+  once the feed is caught up, against the stock that earlier runs left;
 * the quotation change feed keeps the latest change per quotation as a
   streaming aggregate and merges the touched headers.
 
@@ -20,13 +20,8 @@ checkpoint: new files are processed, processed ones are not read again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from icehouse.functions.calendar import local_time
 from icehouse.functions.numbering import ordered_number
@@ -34,11 +29,12 @@ from icehouse.functions.rules import BAG_SIZES, SKU_BY_SIZE, is_delivered, pool_
 from icehouse.operators.production import pool_size_spine
 from icehouse.operators.stock import stock_cells
 from icehouse.plans import lots as lot_job
-from icehouse.plans.admission import decide_run
+from icehouse.plans.admission import DECISION_SCHEMA, admission_decisions
 from icehouse.plans import quotes as quote_job
 from icehouse.schemas import COTIZACIONES, TABLE_SCHEMAS
 from icehouse.session import new_output_dir, shared_dir
 from icehouse.sources.tables import Tables, as_tables
+from icehouse.sources.writers import write_table
 from icehouse.streaming.sinks import (
     earlier_batches,
     read_batch,
@@ -246,49 +242,54 @@ def stream_stock(
 # ---------------------------------------------------------------- admission
 
 
-_STATE_SCHEMA = "remaining bigint"
-# Files of the request feed taken per micro-batch by the admission stream.
-ADMISSION_FILES_PER_TRIGGER = 100
-_DECISION_SCHEMA = (
-    "request_id bigint, pool string, tamano_kg int, cantidad_bolsas int, accepted boolean, stock_before bigint"
-)
-_DECISION_ROW_SCHEMA = _DECISION_SCHEMA + ", comentarios string, solicitado timestamp"
-
-
-def _admit_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Decide one cell's requests of a micro-batch in arrival order.
+def _decide_received(t: Tables, out: str) -> None:
+    """Decide the requests under ``out`` that no earlier run decided, in arrival order.
 
-    The state holds the cell's remaining stock between micro-batches.  Rows
-    of one cell within one micro-batch are few (bounded by the trigger size);
-    they are sorted by (recibido, request_id) before folding.
+    Decisions and accepted requests are written as the partition of the first
+    undecided micro-batch, which stays the same until the run is marked as
+    decided, so a run that stopped half way is overwritten by the next one.
     """
-    _pool, size = key
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["recibido", "request_id"], kind="stable")
-    if state.exists:
-        left = int(state.get[0])
-    else:
-        left = int(frame["opening"].iloc[0]) if len(frame) else 0
-    if size is None or pd.isna(size):
-        accepted = [False] * len(frame)
-        before = pd.array([None] * len(frame), dtype="Int64")
-    else:
-        qty = frame["cantidad_bolsas"].to_numpy(dtype="float64", na_value=np.nan)
-        accepted, seen, left = decide_run(qty, left)
-        before = pd.array(seen, dtype="Int64")
-    state.update((left,))
-    yield pd.DataFrame(
-        {
-            "request_id": frame["request_id"].astype("int64"),
-            "pool": frame["pool"],
-            "tamano_kg": frame["tamano_kg"].astype("Int32"),
-            "cantidad_bolsas": frame["cantidad_bolsas"].astype("Int32"),
-            "accepted": accepted,
-            "stock_before": pd.array(before, dtype="Int64"),
-            "comentarios": frame["comentarios"],
-            "solicitado": frame["solicitado"],
-        }
+    spark = t.spark
+    decisions = f"{out}/decisiones_merma"
+    shrink_log = f"{out}/mermas_registros"
+    marks = read_if_exists(spark, f"{out}/_decididas")
+    first = 0 if marks is None else marks.agg(F.max("ultima")).first()[0] + 1
+    received = read_if_exists(spark, f"{out}/solicitudes_recibidas")
+    last = None if received is None else received.where(F.col("_batch") >= first).agg(F.max("_batch")).first()[0]
+    if last is None:
+        return
+
+    cells = spark.read.parquet(f"{out}/existencias_iniciales")
+    decided_before = earlier_batches(spark, decisions, first)
+    if decided_before is not None:
+        taken = decided_before.where("accepted").groupBy("pool", "tamano_kg").agg(F.sum("cantidad_bolsas").alias("taken"))
+        cells = cells.join(taken, ["pool", "tamano_kg"], "left").select(
+            "pool", "tamano_kg", (F.col("stock") - F.coalesce("taken", F.lit(0))).alias("stock")
+        )
+    fresh = t.with_frames(solicitudes_merma=received.where(F.col("_batch") >= first).drop("_batch"))
+    decided = admission_decisions(fresh, keep_fields=True, time="recibido", cells=cells, checkpoints=True)
+    write_batch(decided, decisions, first)
+
+    used = t.mermas_registros.select("id_merma")
+    earlier = earlier_batches(spark, shrink_log, first)
+    if earlier is not None:
+        used = used.unionByName(earlier.select("id_merma"))
+    top = used.agg(F.coalesce(F.max("id_merma"), F.lit(0)).alias("m")).scalar()
+    accepted = read_batch(spark, decisions, decided.schema, first).where(F.col("accepted"))
+    numbered = ordered_number(
+        accepted.withColumn("_day", F.to_date("solicitado")), [], ["_day"], [F.col("solicitado"), F.col("request_id")]
+    )
+    rows = numbered.select(
+        (top + F.col("seq")).cast("bigint").alias("id_merma"),
+        "tamano_kg",
+        "cantidad_bolsas",
+        (F.col("tamano_kg").cast("bigint") * F.col("cantidad_bolsas")).try_cast("decimal(12,2)").alias("kg_merma"),
+        "comentarios",
+        local_time(F.col("solicitado")).alias("fecha_hora"),
+        "request_id",
     )
+    write_batch(rows, shrink_log, first)
+    write_batch(spark.range(1).select(F.lit(last).cast("bigint").alias("ultima")), f"{out}/_decididas", first)
 
 
 def stream_admission(
@@ -299,77 +300,33 @@ def stream_admission(
     max_files: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
-    """Admit or refuse shrinkage requests as they arrive, against remaining stock.
+    """Admit or refuse shrinkage requests in order of arrival, against remaining stock.
 
     Resent copies are dropped by a streaming de-duplication on request_id.
-    The opening stock of each cell comes from the stock snapshot of
-    ``source``, read once at start (eight numbers); afterwards the state
-    store carries the remaining stock, so a restart continues where it
-    stopped.
+    Files can hold requests in any order, so the requests of a run are only
+    collected while it reads the feed, and decided in (recibido, request_id)
+    order once it is caught up: how files fall into micro-batches changes no
+    decision.  Decisions of earlier runs stand.
+    The opening stock of each cell is the stock snapshot of ``source`` at the
+    first run; later runs continue with what the accepted requests left.
     Accepted requests are appended to ``mermas_registros`` under ``out_dir``.
     """
     t, out = _prepare(spark, source, out_dir, "stream_admission")
-    # A cell's requests of one micro-batch are sorted together in one pandas
-    # frame, so the trigger size bounds that frame.
-    requests = feed(spark, t, "solicitudes_merma", path, max_files or ADMISSION_FILES_PER_TRIGGER).dropDuplicates(
-        ["request_id"]
-    )
-    # The opening stock is read once when the job starts: eight cells, held
-    # as a literal map so that micro-batches do not recompute the snapshot.
-    cells = stock_cells(t).collect()
-    opening = F.create_map(
-        *[x for r in cells for x in (F.lit(f"{r['pool']}|{r['tamano_kg']}"), F.lit(r["stock"]).cast("bigint"))]
-    )
-    tagged = requests.withColumn("pool", pool_of_note(F.col("comentarios")))
-    cell_key = F.concat_ws("|", F.col("pool"), F.col("tamano_kg").cast("string"))
-    staged = tagged.select(
-        "request_id",
-        "pool",
-        "tamano_kg",
-        "cantidad_bolsas",
-        "recibido",
-        "comentarios",
-        "solicitado",
-        F.coalesce(F.try_element_at(opening, cell_key), F.lit(0)).cast("bigint").alias("opening"),
-    )
-    decided = staged.groupBy("pool", "tamano_kg").applyInPandasWithState(
-        _admit_group, _DECISION_ROW_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    decisions = f"{out}/decisiones_merma"
-    shrink_log = f"{out}/mermas_registros"
-    stored_ids = t.mermas_registros.select("id_merma")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.select(*[c.split(" ")[0] for c in _DECISION_SCHEMA.split(", ")]), decisions, batch_id)
-        used = stored_ids
-        earlier = earlier_batches(spark, shrink_log, batch_id)
-        if earlier is not None:
-            used = used.unionByName(earlier.select("id_merma"))
-        top = used.agg(F.coalesce(F.max("id_merma"), F.lit(0)).alias("m")).scalar()
-        accepted = batch.where(F.col("accepted")).withColumn("_day", F.to_date("solicitado"))
-        numbered = ordered_number(accepted, [], ["_day"], [F.col("solicitado"), F.col("request_id")])
-        rows = numbered.select(
-            (top + F.col("seq")).cast("bigint").alias("id_merma"),
-            "tamano_kg",
-            "cantidad_bolsas",
-            (F.col("tamano_kg").cast("bigint") * F.col("cantidad_bolsas")).try_cast("decimal(12,2)").alias("kg_merma"),
-            "comentarios",
-            local_time(F.col("solicitado")).alias("fecha_hora"),
-            "request_id",
-        )
-        write_batch(rows, shrink_log, batch_id)
-        batch.unpersist()
-
+    requests = feed(spark, t, "solicitudes_merma", path, max_files).dropDuplicates(["request_id"])
+    if read_if_exists(spark, f"{out}/existencias_iniciales") is None:
+        write_table(stock_cells(t).select("pool", "tamano_kg", "stock"), f"{out}/existencias_iniciales")
     _run(
-        decided.writeStream.outputMode("append").foreachBatch(sink),
+        requests.writeStream.foreachBatch(
+            lambda batch, batch_id: write_batch(batch, f"{out}/solicitudes_recibidas", batch_id)
+        ),
         f"{out}/_checkpoints/admision",
         spark,
         state_partitions,
     )
-    frame = read_if_exists(spark, decisions)
+    _decide_received(t, out)
+    frame = read_if_exists(spark, f"{out}/decisiones_merma")
     if frame is None:
-        return spark.createDataFrame([], _DECISION_SCHEMA)
+        return spark.createDataFrame([], DECISION_SCHEMA)
     return frame.select("request_id", "pool", "tamano_kg", "cantidad_bolsas", "accepted", "stock_before")
 
 

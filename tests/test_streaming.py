@@ -85,6 +85,14 @@ def test_admission_survives_restart(spark, sf_mid):
     assert_same(got, duck(sf_mid), ARRIVAL_ORDER_ADMISSION_SQL)
 
 
+def test_admission_order_does_not_depend_on_files(spark, sf_mid):
+    staged, files = staged_copy(split_feed(spark, sf_mid, "solicitudes_merma", 3, "recibido"), 0)
+    for f in reversed(files):
+        arrive(f, staged)
+    got = jobs.stream_admission(spark, sf_mid, out_dir=scratch(), path=staged, max_files=1)
+    assert_same(got, duck(sf_mid), ARRIVAL_ORDER_ADMISSION_SQL)
+
+
 def test_quote_changes_equal_batch_merge(spark, sf_mid):
     full = split_feed(spark, sf_mid, "cambios_cotizacion", 3, "recibido")
     staged, rest = staged_copy(full, 1)
