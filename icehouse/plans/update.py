@@ -90,7 +90,8 @@ def update_stored_tables(
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "update_stored_tables")
-    early = F.col("recibido") < F.lit(cutoff)
+    # Rows without a time of receipt belong to the second run.
+    early = F.coalesce(F.col("recibido") < F.lit(cutoff), F.lit(False))
     first = t.with_frames(**{name: t.table(name).where(early) for name in FEEDS})
     # Ids that only lines or changes mention count as given, too.
     quote_ids = t.cotizaciones.select("id_cotizacion")

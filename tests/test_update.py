@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
-from icehouse.plans.update import UPDATED, update_stored_tables
+from pyspark.sql import functions as F
+
+from icehouse.plans.update import FEEDS, UPDATED, update_stored_tables
+from icehouse.sources.tables import Tables
 from tests.oracle import duck
 
 
@@ -38,3 +41,14 @@ def test_second_run_builds_on_the_first(spark, odd_dir):
 
     again = update_stored_tables(spark, odd_dir, out_dir=out).collect()
     assert {(r["run"], r["table_name"]): r for r in again} == rows
+
+
+def test_rows_without_receipt_time_enter_the_second_run(spark, sf_small):
+    t = Tables(spark, sf_small)
+    feeds = {name: t.table(name).limit(0) for name in FEEDS}
+    # A client made up for the test.
+    feeds["altas_cliente"] = t.altas_cliente.limit(1).withColumns(
+        {"nombre": F.lit("Nevería Inventada"), "recibido": F.lit(None).cast("timestamp")}
+    )
+    rows = update_stored_tables(spark, t.with_frames(**feeds), out_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
+    assert {r["run"]: r["added"] for r in rows if r["table_name"] == "clientes"} == {1: 0, 2: 1}
