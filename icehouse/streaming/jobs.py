@@ -8,8 +8,8 @@ writes to Parquet sinks through ``foreachBatch``:
   streaming aggregation in update mode and upsert the changed keys;
 * exactly-once ingestion (lots, quotation requests) writes each micro-batch
   as its own partition and skips ids already written by earlier batches;
-* admission collects the requests of a run and decides them in arrival order
-  once the feed is caught up, against the stock that earlier runs left;
+* admission keeps each cell's stock and undecided requests in the state store
+  and decides them in arrival order once the watermark has passed them;
 * the quotation change feed keeps the latest change per quotation as a
   streaming aggregate and merges the touched headers.
 
@@ -29,12 +29,13 @@ from icehouse.functions.rules import BAG_SIZES, SKU_BY_SIZE, is_delivered, pool_
 from icehouse.operators.production import pool_size_spine
 from icehouse.operators.stock import stock_cells
 from icehouse.plans import lots as lot_job
-from icehouse.plans.admission import DECISION_SCHEMA, admission_decisions
+from icehouse.plans.admission import DECISION_SCHEMA
 from icehouse.plans import quotes as quote_job
 from icehouse.schemas import COTIZACIONES, TABLE_SCHEMAS
 from icehouse.session import new_output_dir, shared_dir
 from icehouse.sources.tables import Tables, as_tables
 from icehouse.sources.writers import write_table
+from icehouse.streaming.admission import ADMISSION_FIELDS, ADMISSION_SCHEMA, AdmissionProcessor, cell_name
 from icehouse.streaming.sinks import (
     earlier_batches,
     read_batch,
@@ -242,40 +243,16 @@ def stream_stock(
 # ---------------------------------------------------------------- admission
 
 
-def _decide_received(t: Tables, out: str) -> None:
-    """Decide the requests under ``out`` that no earlier run decided, in arrival order.
-
-    Decisions and accepted requests are written as the partition of the first
-    undecided micro-batch, which stays the same until the run is marked as
-    decided, so a run that stopped half way is overwritten by the next one.
-    """
-    spark = t.spark
-    decisions = f"{out}/decisiones_merma"
-    shrink_log = f"{out}/mermas_registros"
-    marks = read_if_exists(spark, f"{out}/_decididas")
-    first = 0 if marks is None else marks.agg(F.max("ultima")).first()[0] + 1
-    received = read_if_exists(spark, f"{out}/solicitudes_recibidas")
-    last = None if received is None else received.where(F.col("_batch") >= first).agg(F.max("_batch")).first()[0]
-    if last is None:
-        return
-
-    cells = spark.read.parquet(f"{out}/existencias_iniciales")
-    decided_before = earlier_batches(spark, decisions, first)
-    if decided_before is not None:
-        taken = decided_before.where("accepted").groupBy("pool", "tamano_kg").agg(F.sum("cantidad_bolsas").alias("taken"))
-        cells = cells.join(taken, ["pool", "tamano_kg"], "left").select(
-            "pool", "tamano_kg", (F.col("stock") - F.coalesce("taken", F.lit(0))).alias("stock")
-        )
-    fresh = t.with_frames(solicitudes_merma=received.where(F.col("_batch") >= first).drop("_batch"))
-    decided = admission_decisions(fresh, keep_fields=True, time="recibido", cells=cells, checkpoints=True)
-    write_batch(decided, decisions, first)
-
+def _write_decisions(t: Tables, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch's decisions, and its accepted requests as shrinkage records."""
+    spark, shrink_log = t.spark, f"{out}/mermas_registros"
+    write_batch(batch, f"{out}/decisiones_merma", batch_id)
     used = t.mermas_registros.select("id_merma")
-    earlier = earlier_batches(spark, shrink_log, first)
+    earlier = earlier_batches(spark, shrink_log, batch_id)
     if earlier is not None:
         used = used.unionByName(earlier.select("id_merma"))
     top = used.agg(F.coalesce(F.max("id_merma"), F.lit(0)).alias("m")).scalar()
-    accepted = read_batch(spark, decisions, decided.schema, first).where(F.col("accepted"))
+    accepted = read_batch(spark, f"{out}/decisiones_merma", batch.schema, batch_id).where(F.col("accepted"))
     numbered = ordered_number(
         accepted.withColumn("_day", F.to_date("solicitado")), [], ["_day"], [F.col("solicitado"), F.col("request_id")]
     )
@@ -288,8 +265,7 @@ def _decide_received(t: Tables, out: str) -> None:
         local_time(F.col("solicitado")).alias("fecha_hora"),
         "request_id",
     )
-    write_batch(rows, shrink_log, first)
-    write_batch(spark.range(1).select(F.lit(last).cast("bigint").alias("ultima")), f"{out}/_decididas", first)
+    write_batch(rows, shrink_log, batch_id)
 
 
 def stream_admission(
@@ -299,31 +275,53 @@ def stream_admission(
     path: str | None = None,
     max_files: int | None = None,
     state_partitions: int | None = None,
+    delay: str = "1 hour",
+    close: bool = True,
 ) -> DataFrame:
     """Admit or refuse shrinkage requests in order of arrival, against remaining stock.
 
-    Resent copies are dropped by a streaming de-duplication on request_id.
-    Files can hold requests in any order, so the requests of a run are only
-    collected while it reads the feed, and decided in (recibido, request_id)
-    order once it is caught up: how files fall into micro-batches changes no
-    decision.  Decisions of earlier runs stand.
-    The opening stock of each cell is the stock snapshot of ``source`` at the
-    first run; later runs continue with what the accepted requests left.
-    Accepted requests are appended to ``mermas_registros`` under ``out_dir``.
+    Files may hold requests in any order as long as none comes more than
+    ``delay`` behind the latest ``recibido`` seen: a request waits in the state
+    store until the watermark passes it, then the requests of its cell are decided
+    in (recibido, request_id) order.  So decisions appear while the stream runs,
+    and how files fall into micro-batches changes none of them.  A request that
+    comes later than that is decided at once, against the stock then left.
+    Once the feed is caught up the waiting requests are decided too, unless
+    ``close`` is false; then they wait for the next run.
+
+    The stock of each cell opens as the stock snapshot of ``source`` at the first
+    run and is kept in the state store from then on.  Resent copies are dropped
+    by request_id.  Accepted requests are appended to ``mermas_registros`` under
+    ``out_dir``.
     """
     t, out = _prepare(spark, source, out_dir, "stream_admission")
-    requests = feed(spark, t, "solicitudes_merma", path, max_files).dropDuplicates(["request_id"])
-    if read_if_exists(spark, f"{out}/existencias_iniciales") is None:
-        write_table(stock_cells(t).select("pool", "tamano_kg", "stock"), f"{out}/existencias_iniciales")
-    _run(
-        requests.writeStream.foreachBatch(
-            lambda batch, batch_id: write_batch(batch, f"{out}/solicitudes_recibidas", batch_id)
-        ),
-        f"{out}/_checkpoints/admision",
-        spark,
-        state_partitions,
+    orders = f"{out}/ordenes_celda"
+    if read_if_exists(spark, orders) is None:
+        opening = stock_cells(t).select(cell_name("pool", "tamano_kg").alias("cell"), F.col("stock").alias("opening"))
+        write_table(opening, orders)
+
+    requests = feed(spark, t, "solicitudes_merma", path, max_files).withWatermark("recibido", delay)
+    requests = requests.dropDuplicates(["request_id"]).withColumn("pool", pool_of_note(F.col("comentarios")))
+    # Milliseconds instead of the watermarked column itself, so that late requests are not dropped.
+    asked = requests.select(
+        cell_name("pool", "tamano_kg").alias("cell"),
+        F.unix_micros("recibido").alias("arrived"),
+        *[c for c in ADMISSION_FIELDS if c not in ("accepted", "stock_before")],
+    )
+    told = spark.readStream.schema("cell string, opening bigint").parquet(orders)
+    messages = asked.withColumn("opening", F.lit(None).cast("bigint")).withColumn("is_order", F.lit(False)).unionByName(
+        told.withColumn("is_order", F.lit(True)), allowMissingColumns=True
+    )
+    decided = messages.groupBy("cell").transformWithStateInPandas(
+        statefulProcessor=AdmissionProcessor(), outputStructType=ADMISSION_SCHEMA, outputMode="Append", timeMode="EventTime"
     )
-    _decide_received(t, out)
+    writer = decided.writeStream.foreachBatch(lambda batch, batch_id: _write_decisions(t, out, batch, batch_id))
+    _run(writer, f"{out}/_checkpoints/admision", spark, state_partitions)
+    if close:
+        # An order without a stock asks the cell to decide all that waits.
+        grid = stock_cells(t).select(cell_name("pool", "tamano_kg").alias("cell"), F.lit(None).cast("bigint").alias("opening"))
+        grid.coalesce(1).write.mode("append").parquet(orders)
+        _run(writer, f"{out}/_checkpoints/admision", spark, state_partitions)
     frame = read_if_exists(spark, f"{out}/decisiones_merma")
     if frame is None:
         return spark.createDataFrame([], DECISION_SCHEMA)

@@ -89,10 +89,31 @@ def test_admission_order_does_not_depend_on_files(spark, sf_mid):
     staged, files = staged_copy(split_feed(spark, sf_mid, "solicitudes_merma", 3, "recibido"), 0)
     for f in reversed(files):
         arrive(f, staged)
-    got = jobs.stream_admission(spark, sf_mid, out_dir=scratch(), path=staged, max_files=1)
+    # The last file comes first, so a request may come as late as the feed is long.
+    got = jobs.stream_admission(spark, sf_mid, out_dir=scratch(), path=staged, max_files=1, delay="1000 days")
     assert_same(got, duck(sf_mid), ARRIVAL_ORDER_ADMISSION_SQL)
 
 
+def test_admission_decides_while_the_feed_runs(spark, sf_mid):
+    """Without an end of the feed only requests within the delay of the last one wait."""
+    staged, rest = staged_copy(split_feed(spark, sf_mid, "solicitudes_merma", 5, "recibido"), 4)
+    out = scratch()
+    first = jobs.stream_admission(spark, sf_mid, out_dir=out, path=staged, max_files=1, delay="3 days", close=False)
+    decided = {r["request_id"]: r for r in first.collect()}
+    seen = spark.read.schema(TABLE_SCHEMAS["solicitudes_merma"]).parquet(staged)
+    last = seen.agg(F.max("recibido")).first()[0]
+    sure = {r[0] for r in seen.where(F.col("recibido") < F.lit(last) - F.expr("INTERVAL 3 DAYS")).select("request_id").collect()}
+    every = {r[0] for r in seen.select("request_id").collect()}
+    assert sure <= set(decided) and set(decided) < every
+    for f in rest:
+        arrive(f, staged)
+    got = jobs.stream_admission(spark, sf_mid, out_dir=out, path=staged, max_files=1, delay="3 days")
+    assert_same(got, duck(sf_mid), ARRIVAL_ORDER_ADMISSION_SQL)
+    assert {r["request_id"]: r for r in got.collect() if r["request_id"] in decided} == decided
+    log = spark.read.parquet(f"{out}/mermas_registros")
+    assert log.count() == got.where("accepted").count() == log.select("id_merma").distinct().count()
+
+
 def test_quote_changes_equal_batch_merge(spark, sf_mid):
     full = split_feed(spark, sf_mid, "cambios_cotizacion", 3, "recibido")
     staged, rest = staged_copy(full, 1)
