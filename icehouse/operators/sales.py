@@ -759,3 +759,56 @@ WITH g AS (
 )
 SELECT mes, headers, orders, CAST(orders AS DOUBLE) / headers AS rate FROM g
 """
+
+
+# ---------------------------------------------------------------- subtotals
+
+
+def sales_subtotals(spark: SparkSession, source) -> DataFrame:
+    """Delivered sales by delivery month, client municipality and product with all subtotals.
+
+    All eight groupings come from one pass over sums per quotation and product.
+    The flags ``all_*`` tell a dimension that was summed over from a group whose
+    value is null.  The grand total is there even without delivered lines.
+    """
+    t = as_tables(spark, source)
+    per_product = t.detalle_cotizacion.groupBy("id_cotizacion", "id_producto").agg(
+        F.sum(F.col("cantidad").cast("bigint")).alias("bolsas"), F.sum("total").alias("ingresos")
+    )
+    homes = t.clientes.select(F.col("id_cliente").alias("cliente_id"), "municipio")
+    headers = delivered_headers(t).join(homes, "cliente_id", "left")
+    sold = per_product.join(headers, "id_cotizacion").select(
+        "id_cotizacion",
+        F.date_format("fecha_entrega", "yyyy-MM").alias("mes"),
+        "municipio",
+        "id_producto",
+        "bolsas",
+        "ingresos",
+        F.lit(1).alias("real"),
+    )
+    # A row without a sale keeps the grand total where nothing was delivered.
+    nothing = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in sold.schema.fields[:-1]), F.lit(0).alias("real"))
+    groups = sold.unionByName(nothing).cube("mes", "municipio", "id_producto").agg(
+        F.countDistinct("id_cotizacion").alias("orders"),
+        _sum0(F.col("bolsas")).cast("bigint").alias("bolsas"),
+        _sum0(F.col("ingresos")).cast(MONEY).alias("ingresos"),
+        F.max("real").alias("real"),
+        *((F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("mes", "mes"), ("municipio", "municipio"), ("id_producto", "producto"))),
+    )
+    kept = groups.where((F.col("real") == 1) | (F.col("all_mes") & F.col("all_municipio") & F.col("all_producto")))
+    return kept.select(
+        "mes", "municipio", "id_producto", "all_mes", "all_municipio", "all_producto", "orders", "bolsas", "ingresos"
+    )
+
+
+SALES_SUBTOTALS_SQL = """
+SELECT strftime(c.fecha_entrega, '%Y-%m') AS mes, k.municipio, d.id_producto,
+       GROUPING(strftime(c.fecha_entrega, '%Y-%m')) = 1 AS all_mes, GROUPING(k.municipio) = 1 AS all_municipio,
+       GROUPING(d.id_producto) = 1 AS all_producto,
+       COUNT(DISTINCT d.id_cotizacion) AS orders, COALESCE(SUM(CAST(d.cantidad AS BIGINT)), 0)::BIGINT AS bolsas,
+       COALESCE(SUM(d.total), 0)::DECIMAL(22,2) AS ingresos
+FROM detalle_cotizacion d JOIN cotizaciones c ON c.id_cotizacion = d.id_cotizacion
+LEFT JOIN clientes k ON k.id_cliente = c.cliente_id
+WHERE c.tipo = 'Pedido' AND c.estatus = 'Entregado'
+GROUP BY CUBE (strftime(c.fecha_entrega, '%Y-%m'), k.municipio, d.id_producto)
+"""

@@ -192,7 +192,9 @@ def next_quote_ids(
         used = t.spark.createDataFrame([(int(base_id),)], "id_cotizacion bigint")
     if taken is not None:
         used = used.unionByName(taken.select("id_cotizacion"))
-    top = used.agg(F.coalesce(F.max("id_cotizacion"), F.lit(0)).alias("m")).scalar()
+    top = F.greatest(
+        used.agg(F.coalesce(F.max("id_cotizacion"), F.lit(0)).alias("m")).scalar(), t.last_number("cotizaciones", "id_cotizacion")
+    )
     return numbered.withColumn("id_cotizacion", (top + F.col("seq")).cast("bigint")).drop("_day", "seq")
 
 
@@ -281,7 +283,8 @@ def with_line_ids(t: Tables, lines: DataFrame, base_line_id: int | None = None)
     staged = lines.withColumn("_day", F.to_date("recibido"))
     numbered = ordered_number(staged, [], ["_day"], [F.col("recibido"), F.col("request_id"), F.col("line_no")], name="_k")
     if base_line_id is None:
-        first = t.detalle_cotizacion.agg(F.coalesce(F.max("id_detalle"), F.lit(0)).alias("m")).scalar()
+        stored = t.detalle_cotizacion.agg(F.coalesce(F.max("id_detalle"), F.lit(0)).alias("m")).scalar()
+        first = F.greatest(stored, t.last_number("detalle_cotizacion", "id_detalle"))
     else:
         first = F.lit(int(base_line_id)).cast("bigint")
     return numbered.withColumn("id_detalle", (first + F.col("_k")).cast("bigint")).drop("_k", "_day")

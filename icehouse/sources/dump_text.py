@@ -19,13 +19,17 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType, TimestampType
 
 from icehouse.session import new_output_dir
-from icehouse.sources.writers import write_table
+from icehouse.sources.tables import Tables
+from icehouse.sources.writers import publish_run, published_table, write_table
 
 _COPY = re.compile(r"^COPY\s+(?:[\w\"]+\.)?\"?(\w+)\"?\s*\((.*)\)\s+FROM\s+stdin;\s*$")
 
+_SETVAL = re.compile(r"^SELECT\s+pg_catalog\.setval\('(?:[\w\"]+\.)?\"?(\w+)\"?',\s*(\d+),\s*(true|false)\);\s*$")
+SEQUENCES_SCHEMA = "table_name string, column_name string, next_id bigint"
+
 
 def _order_key() -> Column:
     return F.struct(
@@ -68,15 +72,26 @@ def load_dump_text(
     t/f), schema columns missing from the block are null, and block columns
     outside the schema stay strings.  Tables without a schema are all strings.
     """
+    return read_dump(spark, path, schemas)[0]
+
+
+def read_dump(
+    spark: SparkSession, path: str, schemas: dict[str, str] | None = None
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The tables of a dump as in ``load_dump_text``, and the next number of each of its sequences."""
     # Written once: Spark may cut the files differently in a later read, which
     # would give the lines other keys.
     lines = write_table(
         spark.read.option("recursiveFileLookup", "true").text(path).select("value", _order_key().alias("k")),
         new_output_dir(spark, "load_dump_text"),
     )
-    marks = lines.where(F.col("value").startswith("COPY ") | (F.col("value") == F.lit("\\."))).collect()
+    value = F.col("value")
+    marks = lines.where(
+        value.startswith("COPY ") | value.startswith("SELECT pg_catalog.setval(") | (value == F.lit("\\."))
+    ).collect()
     marks.sort(key=lambda r: (r["k"]["f"], r["k"]["b"], r["k"]["i"]))
     blocks = []
+    sequences = {}
     open_block = None
     for row in marks:
         if open_block is not None:  # only the end mark ends a block; a data row may start with COPY
@@ -86,6 +101,8 @@ def load_dump_text(
         elif match := _COPY.match(row["value"]):
             columns = [c.strip().strip('"') for c in match.group(2).split(",")]
             open_block = (match.group(1), columns, row["k"])
+        elif match := _SETVAL.match(row["value"]):
+            sequences[match.group(1)] = int(match.group(2)) + (match.group(3) == "true")
     tables: dict[str, DataFrame] = {}
     for name, columns, start, end in blocks:
         lo, hi = _key_literal(start), _key_literal(end)
@@ -104,4 +121,74 @@ def load_dump_text(
         ordered = [parsed.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields] if schema else []
         extra = [parsed[c].alias(c) for c in columns if c not in types]
         tables[name] = rows.select(*ordered, *extra)
-    return tables
+    return tables, sequences
+
+
+def migrate_dump(spark: SparkSession, path: str, schemas: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Restore the dump's tables that ``schemas`` names, and report what they hold.
+
+    Writes each table under ``out_dir`` with its types, and the next number of every
+    key column that has a sequence (named ``<table>_<column>_seq``) as ``secuencias``.
+    ``restored_tables`` opens the result; jobs that number new rows go on from there.
+    Returns one row per table and column: ``rows``, non-null values as ``filled``,
+    ``distinct_values``, characters of text columns as ``chars``, and ``next_id``.
+    Repeating a finished migration changes nothing.
+    """
+    out = out_dir or new_output_dir(spark, "migrate_dump")
+    report = published_table(spark, out, "contenido")
+    if report is not None:
+        return report
+    tables, sequences = read_dump(spark, path, schemas)
+    # One row per sequence of the dump.
+    owned = [
+        (table, column, sequences[f"{table}_{column}_seq"])
+        for table in schemas
+        for column in StructType.fromDDL(schemas[table]).names
+        if f"{table}_{column}_seq" in sequences
+    ]
+    positions = write_table(spark.createDataFrame(owned, SEQUENCES_SCHEMA), f"{out}/secuencias")
+    contents = [_contents(name, write_table(tables[name], f"{out}/{name}")) for name in schemas if name in tables]
+    described = contents[0]
+    for part in contents[1:]:
+        described = described.unionByName(part)
+    report = write_table(described.join(positions, ["table_name", "column_name"], "left"), f"{out}/contenido")
+    publish_run(spark, out)
+    return report
+
+
+def _contents(name: str, table: DataFrame) -> DataFrame:
+    """Number of rows, values, different values and characters of each column.
+
+    Equal values of a column are counted together first, so that a column with one
+    value in most rows costs no more than any other.
+    """
+    def entry(field) -> Column:
+        value = F.unix_micros(field.name) if isinstance(field.dataType, TimestampType) else F.col(field.name)
+        return F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"))
+
+    values = table.select(F.explode(F.array(*map(entry, table.schema.fields))).alias("e")).select("e.*")
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.length("value") * F.col("n")).alias("chars"),
+    )
+    texts = [f.name for f in table.schema.fields if isinstance(f.dataType, StringType)]
+    every = table.sparkSession.createDataFrame([(name, c, c in texts) for c in table.columns], "table_name string, column_name string, is_text boolean")
+    none = F.lit(0).cast("bigint")
+    return every.join(found, "column_name", "left").select(
+        "table_name",
+        "column_name",
+        *(F.coalesce(c, none).alias(c) for c in ("rows", "filled", "distinct_values")),
+        F.when(F.col("is_text"), F.coalesce("chars", none)).alias("chars"),
+    )
+
+
+def restored_tables(spark: SparkSession, out_dir: str, schemas: dict[str, str]) -> Tables:
+    """The tables of a finished migration, with the numbers that its database had given out."""
+    names = {**schemas, "secuencias": SEQUENCES_SCHEMA}
+    frames = {name: published_table(spark, out_dir, name, schema) for name, schema in names.items()}
+    if frames["secuencias"] is None:
+        raise ValueError(f"no finished migration under {out_dir!r}")
+    return Tables(spark, frames={name: frame for name, frame in frames.items() if frame is not None})

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from icehouse.schemas import TABLE_SCHEMAS
 from icehouse.sources.writers import published_table
@@ -51,6 +52,18 @@ class Tables:
             raise AttributeError(name)
         return self.table(name)
 
+    def last_number(self, table: str, column: str) -> Column:
+        """Highest number that a restored database had given out for a key column, or 0.
+
+        Restored tables come with a frame ``secuencias``; numbers of deleted rows
+        count, so they are never given twice.
+        """
+        positions = self._frames.get("secuencias")
+        if positions is None:
+            return F.lit(0).cast("bigint")
+        own = positions.where((F.col("table_name") == table) & (F.col("column_name") == column))
+        return own.agg(F.coalesce(F.max("next_id") - 1, F.lit(0)).cast("bigint").alias("m")).scalar()
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy where the given names are replaced by the given frames."""
         merged = dict(self._frames)
