@@ -2,7 +2,9 @@
 
 The markup of a page is stripped to one line per block of text.  Lines in
 menus, footers, adverts and other furniture are left out, so that they do not
-part the text around them, and the words of links count as empty.  Text lengths
+part the text around them, and the words of links count as empty.  A name alone
+makes no furniture: a form or a "widget" that holds most of the page's text is
+part of it.  Text lengths
 are summed over a sliding window of lines; a stretch of text starts where the
 sums surge above zero and ends where they dive back to it.  It is kept, however
 short, unless its lines are links with little between them.  An article that holds part of the text found this
@@ -12,6 +14,7 @@ way is kept with its lines of links, such as a list of references.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -35,30 +38,50 @@ _MARKUP = re.compile(
 _ROLES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = set("nav header footer aside form menu dialog button select head".split())
+_FURNITURE = set("nav header footer aside menu dialog button select head".split())
+# Words in class names, ids and roles: parts that no main text lies in, and parts of a page's frame.
 _FURNITURE_ROLES = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo"
-    " cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related"
-    " search share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs complementary cookie cookies disqus newsletter promo"
+    " related sponsor sponsored subscribe".split()
 )
+_FRAME_ROLES = set(
+    "banner contentinfo footer masthead menu modal nav navbar navigation notice popup search share sharing sidebar"
+    " social widget".split()
+)
+# Words that turn the one after them around, as in "no-sidebar".
+_WITHOUT = {"no", "not", "without", "hide", "has", "with"}
+_RIGHTS = re.compile(r"(?:copyright\s*)?(?:©|\(c\))\s*(?:copyright\s*)?\d{4}\b|.*\ball rights reserved\b", re.IGNORECASE)
+# Longest line that can be a mere copyright notice.
+NOTICE_CHARS = 200
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
+def _kind(name: str, attributes: str) -> int:
+    """2 for furniture, 1 for what may be furniture or a frame around the whole page, else 0."""
     if name in _FURNITURE:
-        return True
+        return 2
     if name in ("html", "body", "main", "article"):
-        return False
+        return 0
     named = " ".join("".join(groups) for groups in _ROLES.findall(attributes)) if attributes else ""
-    return any(word in _FURNITURE_ROLES for word in re.split(r"[\s_-]+", named.lower()))
+    words = re.split(r"[\s_-]+", named.lower())
+    told = [word for before, word in zip(["", *words], words) if before not in _WITHOUT]
+    if any(word in _FURNITURE_ROLES or word.startswith("comment") for word in told):
+        return 2
+    return int(name == "form" or any(word in _FRAME_ROLES for word in told))
 
 
 def page_lines(html: str) -> list[tuple[str, int, int]]:
     """Lines outside furniture in order as (text, characters outside links, innermost article).
 
     Articles (``article`` and ``main`` elements) are numbered from 1; 0 is none.
+    What may be furniture is none if the page's title or an article lies in it
+    with more than half of the text outside links.
     """
     lines: list[tuple[str, int, int]] = []
-    open_elements: list[tuple[str, bool, bool]] = []
+    frames_of: list[tuple[int, ...]] = []
+    frames: list[int] = []
+    with_body: set[int] = set()
+    n_frames = 0
+    open_elements: list[tuple[str, int, bool]] = []
     articles = [0]
     texts: list[str] = []
     linked = furniture = n_articles = links = at = 0
@@ -67,7 +90,10 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split())
         if text and not furniture:
-            lines.append((text, max(len(text) - linked, 0), articles[-1]))
+            notice = len(text) <= NOTICE_CHARS and not articles[-1] and _RIGHTS.match(text)
+            if not notice:
+                lines.append((text, max(len(text) - linked, 0), articles[-1]))
+                frames_of.append(tuple(frames))
         texts.clear()
         linked = 0
 
@@ -75,7 +101,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         text = html[at : tag.start()]
         at = tag.end()
         texts.append(text)
-        linked += len(text) if links else 0
+        linked += len(unescape(text)) if links else 0
         name = (tag[3] or tag[6] or "").lower()
         if not name:
             if tag[1] and tag[1].lower() in ("title", "textarea"):
@@ -88,29 +114,40 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         if tag[2] or tag[5]:
             place = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             closed = open_elements[place:] if place is not None else []
-            if any(f for _, f, _ in closed):
+            if any(kind for _, kind, _ in closed):
                 end_line()
-            for other, is_furniture, is_link in closed:
-                furniture -= is_furniture
+            for other, kind, is_link in closed:
+                furniture -= kind == 2
+                if kind == 1:
+                    frames.pop()
                 links -= is_link
                 if other in ("article", "main"):
                     articles.pop()
             del open_elements[len(open_elements) - len(closed) :]
         else:
             attributes = tag[4] or tag[7] or ""
-            is_furniture = _is_furniture(name, attributes)
+            kind = _kind(name, attributes)
             is_link = name == "a" and "href" in attributes.lower()
-            if is_furniture:
+            if kind:
                 end_line()
-            open_elements.append((name, is_furniture, is_link))
-            furniture += is_furniture
+            open_elements.append((name, kind, is_link))
+            furniture += kind == 2
+            if kind == 1:
+                n_frames += 1
+                frames.append(n_frames)
             links += is_link
+            if name in ("article", "main", "h1"):
+                with_body.update(frames)
             if name in ("article", "main"):
                 n_articles += 1
                 articles.append(n_articles)
     texts.append(html[at:])
     end_line()
-    return lines
+    held = Counter({frame: 0 for frame in with_body})
+    for (_, count, _), around in zip(lines, frames_of):
+        held.update({frame: count for frame in around if frame in with_body})
+    around_all = {frame for frame, count in held.items() if 2 * count > sum(n for _, n, _ in lines)}
+    return [line for line, around in zip(lines, frames_of) if around_all.issuperset(around)]
 
 
 def main_text(html: str | None, window: int = WINDOW) -> str:

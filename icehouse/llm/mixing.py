@@ -2,7 +2,8 @@
 
 A document may belong to several sources.  Documents with the same set of
 sources form one membership pattern; the flow routes each pattern's words to
-the sources' quotas.  Every further copy of a document costs more than the one
+the sources' quotas.  Only patterns that overlap others need it: a source whose
+documents belong to no other takes what its quota asks of its own pattern.  Every further copy of a document costs more than the one
 before, so repetition is used only where a quota cannot be met otherwise.
 Documents are then taken in a seeded random order until their pattern's flow
 is used up.
@@ -16,17 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from icehouse.functions.numbering import ordered_sum
+from icehouse.functions.numbering import ordered_number, ordered_sum
 from icehouse.llm.common import WORD_PATTERN, materialize, read_table
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 SEED = 20
-# The flow is solved on the driver over one row per pattern.
-MAX_PATTERNS = 100_000
 # Ordered slices of a pattern, so that a hot one is spread over many tasks.
 SLICES = 1024
+# Slices and plans of patterns are sent to every task up to this many rows, and joined by key beyond.
+BROADCAST_ROWS = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -34,30 +35,36 @@ def word_count(text: Column) -> Column:
 
 
 def weighted_targets(
-    sizes: dict[str | None, int],
+    sources: DataFrame,
+    total: float,
     weights: tuple[float, ...] = WEIGHTS,
-    total_share: float = TOTAL_SHARE,
     max_copies: int = MAX_COPIES,
-) -> dict[str | None, float]:
-    """Share ``total_share`` of all sizes among the sources by weight.
+) -> DataFrame:
+    """Share ``total`` words among ``sources`` (columns ``source`` and ``size``) by weight.
 
     Weights repeat over the sources in code point order, null last.  No target
     exceeds ``max_copies`` times its source's size; what a source cannot take
     is shared among the others by weight until none is above its limit.
+    Adds the column ``target``.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    left, open_sources, targets = total_share * sum(sizes.values()), list(order), {}
-    while open_sources:
-        unit = left / sum(weight[s] for s in open_sources)
-        full = [s for s in open_sources if weight[s] * unit > max_copies * sizes[s]]
-        if not full:
-            return targets | {s: weight[s] * unit for s in open_sources}
-        for s in full:
-            targets[s] = float(max_copies * sizes[s])
-            left -= targets[s]
-            open_sources.remove(s)
-    return targets
+    placed = sources.withColumns({"_none": F.col("source").isNull(), "_head": F.substring(F.coalesce("source", F.lit("")), 1, 8)})
+    numbered = ordered_number(placed, [], ["_none", "_head"], [F.col("source")], "_place", broadcast_offsets=False)
+    share = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), ((F.col("_place") - 1) % len(weights) + 1).cast("int"))
+    weighted = materialize(
+        numbered.select("source", "size", share.alias("_weight"), (F.col("size") * max_copies).cast("double").alias("_most")),
+        "source-weights",
+    )
+    unit, closed = 0.0, None
+    while True:
+        full = F.col("_weight") * unit > F.col("_most")
+        found = weighted.agg(
+            F.count(F.when(full, 1)).alias("closed"),
+            F.coalesce(F.sum(F.when(full, F.col("_most"))), F.lit(0.0)).alias("taken"),
+            F.coalesce(F.sum(F.when(~full, F.col("_weight"))), F.lit(0.0)).alias("open"),
+        ).first()
+        if found["closed"] == closed or not found["open"]:
+            return weighted.select("source", "size", F.least(F.col("_weight") * unit, "_most").alias("target"))
+        closed, unit = found["closed"], (total - found["taken"]) / found["open"]
 
 
 def route_capacity(
@@ -111,6 +118,27 @@ def route_capacity(
     }
 
 
+def _routed_together(patterns: DataFrame, schema: T.StructType, max_copies: int) -> DataFrame:
+    """Flow of overlapping patterns in the columns of ``schema``."""
+    rows = patterns.collect()
+    told = {t["source"]: t for r in rows for t in r["targets"]}
+    amounts = {tuple(r["_pattern"]): int(r["_amount"]) for r in rows}
+    flow = route_capacity(amounts, {source: t["target"] for source, t in told.items()}, max_copies)
+    plan = []
+    for pattern, amount in amounts.items():
+        reached, ends = 0, []
+        for source in pattern:
+            reached += flow.get((pattern, source), 0)
+            ends.append((source, reached))
+        plan.append((list(pattern), amount, reached, ends, [tuple(told[source]) for source in pattern]))
+    loose = T.StructType([T.StructField(f.name, _nullable(f.dataType)) for f in schema.fields])
+    return patterns.sparkSession.createDataFrame(plan, loose)
+
+
+def _nullable(kind: T.DataType) -> T.DataType:
+    return T._parse_datatype_string(kind.simpleString())
+
+
 def mix_documents(
     docs: DataFrame,
     sources: Column,
@@ -134,29 +162,33 @@ def mix_documents(
     rows = docs.drop("size", "copies", "served", "targets").withColumns(
         {"size": size, "_pattern": F.array_sort(F.array_distinct(F.coalesce(sources, F.array().cast("array<string>"))))}
     )
-    totals = rows.groupBy("_pattern").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
-    if len(totals) > MAX_PATTERNS:
-        raise ValueError(f"documents have more than {MAX_PATTERNS} different sets of sources")
-    patterns = {tuple(r["_pattern"]): int(r["size"]) for r in totals}
-    sizes: dict[str | None, int] = {}
-    for pattern, amount in patterns.items():
-        for source in pattern:
-            sizes[source] = sizes.get(source, 0) + amount
-    targets = weighted_targets(sizes, weights, total_share, max_copies)
-    flow = route_capacity(patterns, targets, max_copies)
-    plan = []
-    for pattern, amount in patterns.items():
-        reached, ends = 0, []
-        for source in pattern:
-            reached += flow.get((pattern, source), 0)
-            ends.append((source, reached))
-        told = [(source, sizes[source], targets[source]) for source in pattern]
-        plan.append((list(pattern), amount, reached, ends, told))
-    schema = (
-        "_for array<string>, _amount bigint, _flow bigint, _ends array<struct<source:string,end:bigint>>, "
-        "targets array<struct<source:string,size:bigint,target:double>>"
+    patterns = materialize(rows.groupBy("_pattern").agg(F.sum("size").alias("_amount")), "mix-patterns")
+    n_patterns, total = patterns.agg(F.count(F.lit(1)), F.sum(F.when(F.size("_pattern") > 0, F.col("_amount")))).first()
+    member = patterns.select("_pattern", "_amount", F.explode("_pattern").alias("source"))
+    sizes = member.groupBy("source").agg(F.sum("_amount").alias("size"))
+    targets = materialize(weighted_targets(sizes, total_share * (total or 0), weights, max_copies), "mix-targets")
+    shared = member.groupBy("source").agg(F.max(F.size("_pattern")).alias("_widest")).where("_widest > 1")
+    told = F.struct("source", "size", "target")
+    by_source = member.join(targets, member["source"].eqNullSafe(targets["source"])).select(
+        "_pattern", "_amount", targets["source"], "size", "target"
+    )
+    # Sources with documents of their own only: the quota asks what the pattern can give.
+    alone = by_source.join(shared, by_source["source"].eqNullSafe(shared["source"]), "left_anti")
+    flow = F.least(F.round("target").cast("bigint"), F.col("_amount") * max_copies)
+    routed = alone.select(
+        "_pattern", "_amount", flow.alias("_flow"), F.array(F.struct("source", flow.alias("end"))).alias("_ends"), F.array(told).alias("targets")
     )
-    routed = docs.sparkSession.createDataFrame(plan, T._parse_datatype_string(schema))
+    # Overlapping sources are few, and are routed together on the driver.
+    overlapping = by_source.join(shared, by_source["source"].eqNullSafe(shared["source"]), "left_semi")
+    overlapping = overlapping.groupBy("_pattern", "_amount").agg(F.collect_list(told).alias("targets"))
+    routed = routed.unionByName(
+        _routed_together(overlapping, routed.schema, max_copies)
+    ).unionByName(patterns.where(F.size("_pattern") == 0).select(
+        "_pattern", "_amount", F.lit(0).cast("bigint").alias("_flow"),
+        *(F.array().cast(routed.schema[c].dataType).alias(c) for c in ("_ends", "targets")),
+    ))
+    routed = materialize(routed.withColumnRenamed("_pattern", "_for"), "mix-routes")
+    small = n_patterns * SLICES <= BROADCAST_ROWS
     order = F.xxhash64(F.lit(seed), F.col(key))
     placed = ordered_sum(
         rows.withColumns({"_order": order, "_slice": F.floor(order / F.lit(2.0**64 / SLICES))}),
@@ -165,8 +197,9 @@ def mix_documents(
         [F.col("_order"), F.col(key)],
         "size",
         "_running",
+        broadcast_offsets=small,
     )
-    joined = placed.join(F.broadcast(routed), F.col("_pattern").eqNullSafe(F.col("_for")))
+    joined = placed.join(F.broadcast(routed) if small else routed, F.col("_pattern").eqNullSafe(F.col("_for")))
     # A copy is taken if its middle word lies within the pattern's flow.
     served = F.expr(
         f"transform(filter(transform(sequence(0, {max_copies - 1}), c -> c * _amount + _running - (size + 1) div 2),"

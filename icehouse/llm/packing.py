@@ -31,6 +31,9 @@ from icehouse.llm.common import materialize, read_table
 
 CAPACITY = 1024
 END_ID = 2
+# The vocabulary's one added token, numbered after those of its ranks file.  Texts that
+# spell it out get its id.
+ADDED_TOKEN = "<|endoftext|>"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +51,7 @@ class TokenIds(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self._added = np.array([len(ranks)], dtype="<u4").tobytes()
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def _encode(self, text: str) -> bytes:
@@ -60,6 +64,8 @@ class TokenIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        if ADDED_TOKEN in text:
+            return self._added.join(map(self.of, text.split(ADDED_TOKEN)))
         words = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
         return self._encode(words[0]) + b"".join(map(self.__getitem__, words[1:]))
 

@@ -242,19 +242,22 @@ def rules_verdict(rules: list[Rule]) -> Column:
     return F.lit(0) if verdict is None else verdict.otherwise(0)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", also: tuple[str, ...] = ()
+) -> DataFrame:
     """Statistics and verdict of every document, one row per row of ``docs``.
 
     ``labels`` has the key and ``quality`` (1 good, 0 bad).  Columns: the key,
     the counts, ``base_failed`` (fewer than 50 words, or more than half of them
     in repeated windows), ``rule`` (number of the learned rule that rejects the
-    document, else 0) and ``kept``.  Null texts count as empty and are not kept.
+    document, else 0), ``kept`` and the columns of ``docs`` named in ``also``.  Null texts count as empty and are not kept.
     """
     stats = materialize(
-        with_statistics(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))).drop("text"),
+        with_statistics(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), *also)).drop("text"),
         "quality-statistics",
     )
-    marks = labels.select(F.col(key).alias("doc_id"), "quality").dropDuplicates(["doc_id"])
+    # A document with several labels is good only if all say so.
+    marks = labels.groupBy(F.col(key).alias("doc_id")).agg(F.min("quality").alias("quality"))
     rules = learn_rules(stats.join(marks, "doc_id"), key="doc_id")
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -270,6 +273,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         "base_failed",
         (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"),
         "rule",
+        *also,
     )
 
 

@@ -122,14 +122,23 @@ def test_best_fit_runs_equal_one_by_one_packing():
         assert len(held) == len(gaps)
 
 
-def test_targets_and_flow_over_overlapping_sources():
-    targets = mixing.weighted_targets({"a": 10, "b": 100, None: 100})
+def test_targets_and_flow_over_overlapping_sources(spark):
+    sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100)], "source string, size bigint")
+    targets = {r["source"]: r["target"] for r in mixing.weighted_targets(sizes, 315).collect()}
     assert targets["a"] == 20 and abs(sum(targets.values()) - 315) < 1e-9 and targets[None] * 2 == targets["b"]
     flow = mixing.route_capacity({("a",): 10, ("a", "b"): 10, ("b",): 5}, {"a": 15, "b": 10})
     assert sum(n for (_, s), n in flow.items() if s == "a") == 15
     assert sum(n for (p, _), n in flow.items() if p == ("a", "b")) == 10  # met without repeating anything
 
 
+def test_added_token_in_a_text(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    known = packing.TokenIds(packing.read_ranks(os.path.join(folder, packing.VOCABULARY)))
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ["<|endoftext|>", "a <|endoftext|> b", "x<|endoftext|><|endoftext|>\n y", "<|endoftext|", " <|endoftext|>  z"]:
+        assert np.frombuffer(known.of(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_mixture_meets_targets_and_repeats_itself(spark):
     rows = [(i, "hot" if i % 3 else None, 1 + i % 7) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, words bigint")
@@ -141,6 +150,23 @@ def test_mixture_meets_targets_and_repeats_itself(spark):
         assert abs(sum(r["copies"] * r["size"] for r in own) - own[0]["targets"][0]["target"]) <= 7
 
 
+def test_mixture_of_many_and_of_overlapping_sources(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("host"), F.col("id") % 20_000).alias("source"), F.lit(10).cast("bigint").alias("words")
+    )
+    many = mixing.mix_documents(docs, F.array("source"), F.col("words"))
+    taken = many.agg(F.sum(F.col("copies") * F.col("size")), F.max(F.size("targets")), F.count(F.lit(1))).first()
+    assert abs(taken[0] - 1.5 * 300_000) <= 0.05 * 450_000 and tuple(taken)[1:] == (1, 30_000)
+
+    # All words of ``b`` and ``c`` are shared with others.
+    shared = docs.where("doc_id < 900").withColumn("of", F.when(F.col("doc_id") % 3 == 0, F.array(F.lit("a"), F.lit("b"))).when(F.col("doc_id") % 3 == 1, F.array(F.lit("b"), F.lit("c"))).otherwise(F.array(F.lit("a"))))
+    mixed = mixing.mix_documents(shared, F.col("of"), F.col("words"))
+    got = {r["s"]: r["sum(size)"] for r in mixed.select("size", F.explode("served").alias("s")).groupBy("s").sum("size").collect()}
+    wanted = {t["source"]: t["target"] for t in mixed.select(F.explode("targets").alias("t")).select("t.*").distinct().collect()}
+    assert abs(sum(wanted.values()) - 1.5 * 9000) < 1
+    assert all(abs(got[s] - wanted[s]) <= 20 for s in wanted)
+
+
 def test_language_of_held_out_texts(spark, sf_mid, odd_docs):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     model = language_id.learn_languages(docs.where("doc_id % 2 = 0"))
@@ -190,6 +216,13 @@ def test_empty_tables(spark, odd_docs):
         (f"<h1>Ice</h1>{ADVERTS}<p>{BODY * 9}{ADVERTS}<p>The end.", f"Ice\n{BODY * 9}\nThe end."),
         (f"<p>{BODY * 9}<ul>{LINKS}</ul><p>The end.", f"{BODY * 9}\nMore\nMore\nThe end."),
         (f"<p>{BODY}<ul>{LINKS}</ul><p><a href=/a>Home page</a> | <a href=/b>Contact</a>", BODY),
+        (f"<div class='no-sidebar'><p>{BODY}</div>", BODY),
+        (f"<div class='widget-content'><h1>Ice</h1><p>{BODY}<p>{BODY}</div><p>More", f"Ice\n{BODY}\n{BODY}\nMore"),
+        (f"<form action=/all><nav>Menu</nav><h1>Ice</h1><p>{BODY}<p>{BODY}</form>", f"Ice\n{BODY}\n{BODY}"),
+        (f"<p>{BODY}<form><p>Your name<p>Your mail</form>", BODY),
+        ("<p>" + "&#105;&#99;&#101; " * 9 + "<a href=/w>&#119;&#97;&#116;&#101;&#114;</a>", "ice " * 9 + "water"),
+        (f"<p>{BODY}<ol class=commentlist><li>First!</ol><div>&copy; 2024 Ice &amp; Sons. All rights reserved.</div>", BODY),
+        (f"<p>{BODY}<p>&copy; is the sign of copyright.", f"{BODY}\n\u00a9 is the sign of copyright."),
     ],
 )
 def test_main_text(html, text):
