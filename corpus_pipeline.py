@@ -21,29 +21,59 @@ from icehouse.llm.simhash import simhash_groups
 MIN_LANGUAGE_SCORE = 0.4
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents under neutral column names, and those names by their own.
+
+    So no column that an operator adds can replace one of the documents.  ``row_key``
+    stands for a document's id and text, as ids may be null or shared.
+    """
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+    plain = docs.toDF(*names.values())
+    return plain.withColumn("row_key", F.xxhash64(names["doc_id"], names["text"])), names
+
+
+def _as_before(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    return rows.select(*(F.col(c).alias(name) for name, c in names.items()))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the labelled ones have."""
-    judged = predict_languages(docs, learn_languages(docs))
+    """Keep documents written in one of the languages that the labelled ones have.
+
+    Null texts and texts without letters have no language and go; repeated rows stay.
+    """
+    rows, names = _apart(docs)
+    judged = predict_languages(rows, learn_languages(rows, names["text"], names["lang"]), names["text"])
     kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(kept).select(docs.columns)
+    return _as_before(judged.where(kept), names)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that no base rule and no learned rule rejects."""
-    judged = judge_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep documents that no base rule and no learned rule rejects.
+
+    Null texts count as empty and go; repeated rows stay.
+    """
+    rows, names = _apart(docs)
+    labelled = rows.withColumn("doc_id", F.col(names["doc_id"]))
+    judged = judge_quality(labelled, read_table(spark, sf_dir, "labels"), text=names["text"], also=("row_key",))
+    return _as_before(rows.join(judged.where("kept").select("row_key"), "row_key", "left_semi"), names)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each near-duplicate group, repeated rows included."""
+    rows, names = _apart(docs)
+    first = simhash_groups(rows, "row_key", names["text"]).where("row_key = component_id").select("row_key")
+    return _as_before(rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]), names)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
-    mixed = mix_documents(docs, F.array("source"), word_count(F.col("text")))
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Repeat or leave out documents until each source has its share of the words.
+
+    A null source is a source of its own; documents without words are left out.
+    """
+    rows, names = _apart(docs)
+    mixed = mix_documents(rows, F.array(names["source"]), word_count(F.col(names["text"])), "row_key")
+    copies = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return _as_before(copies, names)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
