@@ -18,6 +18,7 @@ previous one.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,23 +29,25 @@ from icehouse.functions.calendar import local_time
 from icehouse.functions.numbering import ordered_number, ordered_sum
 from icehouse.functions.rules import pool_of_note
 from icehouse.operators.stock import STOCK_SNAPSHOT_SQL, stock_cells
-from icehouse.session import new_output_dir
+from icehouse.session import new_output_dir, shared_dir
 from icehouse.sources.tables import Tables, as_tables
 from icehouse.sources.writers import publish_run, published_table, write_table
 
+CELL = ["pool", "tamano_kg"]
+# Undecided requests of a pool and size that one task may decide one after another.
+FOLD_REQUESTS = 1_000_000
+
 DECISION_SCHEMA = (
     "request_id bigint, pool string, tamano_kg int, cantidad_bolsas int, accepted boolean, stock_before bigint"
 )
 
 
-def with_opening_stock(t: Tables, requests: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+def with_opening_stock(t: Tables, requests: DataFrame) -> DataFrame:
     """Requests with their pool and the opening stock of their cell.
 
-    The stock grid (``cells``, by default the current stock of ``t``) has eight
-    rows, so it is broadcast.  Sizes outside the grid open at 0.
+    The stock grid has eight rows, so it is broadcast.  Sizes outside it open at 0.
     """
-    grid = stock_cells(t) if cells is None else cells
-    opening = F.broadcast(grid.select("pool", "tamano_kg", F.col("stock").alias("opening")))
+    opening = F.broadcast(stock_cells(t).select("pool", "tamano_kg", F.col("stock").alias("opening")))
     tagged = requests.withColumn("pool", pool_of_note(F.col("comentarios")))
     return tagged.join(opening, ["pool", "tamano_kg"], "left").withColumn(
         "opening", F.coalesce("opening", F.lit(0)).cast("bigint")
@@ -146,42 +149,76 @@ def fold_admission(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def admit(requests: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Decide requests (with pool and opening columns) per cell in ``order``."""
-    cell = ["pool", "tamano_kg"]
+def fold_requests(requests: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Decide requests (with pool and opening columns) one by one per cell in ``order``."""
     staged = (
-        requests.select("request_id", "pool", "tamano_kg", "cantidad_bolsas", "opening", *order)
-        .repartition(*cell)
-        .sortWithinPartitions(*cell, *order)
-        .select("request_id", "pool", "tamano_kg", "cantidad_bolsas", "opening")
+        requests.select("request_id", *CELL, "cantidad_bolsas", "opening", *order)
+        .repartition(*CELL)
+        .sortWithinPartitions(*CELL, *order)
+        .select("request_id", *CELL, "cantidad_bolsas", "opening")
     )
     return staged.mapInPandas(fold_admission, DECISION_SCHEMA)
 
 
-def admission_decisions(
-    t: Tables,
-    keep_fields: bool = False,
-    time: str = "solicitado",
-    cells: DataFrame | None = None,
-    checkpoints: bool = False,
-) -> DataFrame:
-    """Decisions for every distinct request, in (``time``, request_id) order per cell.
+def decide_phase(requests: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Decide each cell's requests until its stock falls below a power of two.
+
+    ``requests`` are valid and no larger than their cell's ``opening``.  Returns
+    the accepted ones, and the later ones that may still pass, with the stock
+    left as their ``opening``.
+    """
+    bags, key = F.col("cantidad_bolsas"), F.struct(*order)
+    level = F.expr("shiftleft(1L, length(bin(opening)) - 1)")
+    staged = requests.withColumn("_small", F.when(bags < level, bags).otherwise(F.lit(0)).cast("bigint"))
+    summed = ordered_sum(staged, CELL, ["_day"], [F.col(c) for c in order], "_small", "_used").checkpoint()
+    left = F.col("opening") - F.col("_used")
+    small = F.col("_small") > 0
+    # The phase ends with the small request that takes the stock below the level
+    # or with the first large one that fits.
+    last = (
+        summed.where((small & (left < level)) | (~small & (bags <= left)))
+        .groupBy(*CELL)
+        .agg(F.min(F.struct(key.alias("k"), F.when(small, left).otherwise(left - bags).alias("left"))).alias("_last"))
+    )
+    marked = summed.join(F.broadcast(last), CELL, "left")
+    ended = F.col("_last").isNotNull()
+    accepted = marked.where((small & (~ended | (key <= F.col("_last.k")))) | (ended & (key == F.col("_last.k"))))
+    later = marked.where(ended & (key > F.col("_last.k")) & (bags <= F.col("_last.left")))
+    return accepted, later.withColumn("opening", F.col("_last.left")).select(requests.columns)
+
+
+def accepted_requests(requests: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Ids and bags of the accepted requests; see ``decide_phase`` for the input."""
+    taken = []
+    while True:
+        requests = requests.checkpoint()
+        most = requests.groupBy(*CELL).count().agg(F.max("count")).first()[0] or 0
+        if most <= FOLD_REQUESTS:
+            break
+        accepted, requests = decide_phase(requests, order)
+        taken.append(accepted)
+    taken.append(fold_requests(requests, order).where("accepted"))
+    columns = ["request_id", F.col("cantidad_bolsas").cast("bigint").alias("_acc")]
+    return reduce(DataFrame.unionByName, [rows.select(*columns) for rows in taken])
+
+
+def admission_decisions(t: Tables, keep_fields: bool = False) -> DataFrame:
+    """Decisions for every distinct request, in (solicitado, request_id) order per cell.
 
     Until the first refusal of a cell every valid request is accepted, so
     that head is decided in parallel from a running sum of requested bags
-    (``ordered_sum``, bucketed by the day of ``time``).  After it the stock stays
+    (``ordered_sum``, bucketed by day).  After it the stock stays
     below what was left before that refusal, so only requests no larger than
-    that amount can still pass; only they go through the sequential fold,
-    and the stock every tail request sees follows from a second running sum
+    that amount can still pass; ``accepted_requests`` decides these, and the
+    stock every tail request sees follows from a second running sum
     of the accepted bags.  Requests without a size are refused with no stock
-    seen.  ``keep_fields`` also keeps each request's comment and time.  ``cells``
-    gives the opening stock if it is not the current stock of ``t``.
-    ``checkpoints`` writes the sums that are read several times to the
-    checkpoint folder, which keeps the plan small.
+    seen.  ``keep_fields`` also keeps each request's comment and time.
+
+    Running sums are kept in the session's checkpoint folder.
     """
-    order = [time, "request_id"]
-    cell = ["pool", "tamano_kg"]
-    requests = with_opening_stock(t, t.solicitudes_merma.dropDuplicates(["request_id"]), cells)
+    shared_dir(t.spark)
+    order = ["solicitado", "request_id"]
+    requests = with_opening_stock(t, t.solicitudes_merma.dropDuplicates(["request_id"]))
     sized = requests.where(F.col("tamano_kg").isNotNull())
     extra = ["comentarios", "solicitado"] if keep_fields else []
     unsized = requests.where(F.col("tamano_kg").isNull()).select(
@@ -195,19 +232,17 @@ def admission_decisions(
     )
     valid = F.coalesce(F.col("cantidad_bolsas") > 0, F.lit(False))
     staged = sized.withColumn("_take", F.when(valid, F.col("cantidad_bolsas")).otherwise(F.lit(0)).cast("bigint"))
-    staged = staged.withColumn("_day", F.to_date(time))
-    summed = ordered_sum(staged, cell, ["_day"], [F.col(c) for c in order], "_take", "_upto")
-    if checkpoints:
-        summed = summed.checkpoint()
+    staged = staged.withColumn("_day", F.to_date("solicitado"))
+    summed = ordered_sum(staged, CELL, ["_day"], [F.col(c) for c in order], "_take", "_upto").checkpoint()
     key = F.struct(*[F.col(c) for c in order])
     # One row per cell: where the first request that does not fit sits, and
     # the stock left just before it.
     first_miss = (
         summed.where(F.col("_upto") > F.col("opening"))
-        .groupBy(*cell)
+        .groupBy(*CELL)
         .agg(F.min(F.struct(key.alias("k"), (F.col("opening") - F.col("_upto") + F.col("_take")).alias("left"))).alias("_miss"))
     )
-    marked = summed.join(F.broadcast(first_miss), cell, "left")
+    marked = summed.join(F.broadcast(first_miss), CELL, "left")
     in_head = F.col("_miss").isNull() | (key < F.col("_miss.k"))
     head = marked.where(in_head).select(
         "request_id",
@@ -219,20 +254,14 @@ def admission_decisions(
         *extra,
     )
     tail = marked.where(~in_head).withColumn("opening", F.col("_miss.left"))
-    # In the tail the stock never exceeds what was left before the first
-    # refusal, so only requests no larger than that can pass: only those go
-    # through the fold.  The stock each tail request sees is that amount less
-    # the bags accepted before it, a running sum again.
+    # The stock each tail request sees is what the head left less the bags
+    # accepted before it, a running sum again.
     candidates = tail.where(valid & (F.col("cantidad_bolsas") <= F.col("opening")))
-    taken = admit(candidates, order).where(F.col("accepted")).select(
-        "request_id", F.col("cantidad_bolsas").cast("bigint").alias("_acc")
-    )
+    taken = accepted_requests(candidates.select("request_id", *CELL, "cantidad_bolsas", "opening", "solicitado", "_day"), order)
     with_taken = tail.drop("_upto").join(taken, "request_id", "left").withColumn(
         "_acc", F.coalesce(F.col("_acc"), F.lit(0).cast("bigint"))
     )
-    if checkpoints:
-        with_taken = with_taken.checkpoint()
-    tail_sums = ordered_sum(with_taken, cell, ["_day"], [F.col(c) for c in order], "_acc", "_acc_upto")
+    tail_sums = ordered_sum(with_taken, CELL, ["_day"], [F.col(c) for c in order], "_acc", "_acc_upto")
     decided_tail = tail_sums.select(
         "request_id",
         "pool",
