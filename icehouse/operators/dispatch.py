@@ -143,13 +143,35 @@ def lot_shrinkage_fifo(spark: SparkSession, source) -> DataFrame:
 # ---------------------------------------------------------------- open orders
 
 
+def sum_by_due_date(lines: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the running sum of ``value`` over order lines within ``group``.
+
+    Lines go by fecha_entrega (nulls last), id_cotizacion, id_detalle.  They are
+    summed per quotation and block of lines before the running total, so neither
+    a busy pool nor a standing order fills one task.
+    """
+    lines = lines.withColumn("_block", line_block(F.col("id_detalle")))
+    block = [*group, "id_cotizacion", "_block"]
+    blocks = lines.groupBy(*block).agg(F.sum(value).alias("_sum"), F.first("fecha_entrega").alias("_fecha"))
+    blocks = blocks.select(
+        "*",
+        F.coalesce("_fecha", F.lit("9999-12-31").cast("date")).alias("_due"),
+        F.floor(F.col("id_cotizacion") / ORDERS_PER_BUCKET).alias("_bucket"),
+    )
+    order = [F.col("id_cotizacion"), F.col("_block")]
+    blocks = ordered_sum(blocks, group, ["_due", "_bucket"], order, "_sum", "_end", broadcast_offsets=False)
+    earlier = blocks.select(*block, (F.col("_end") - F.col("_sum")).alias("_earlier"))
+    within = Window.partitionBy(*block).orderBy("id_detalle").rowsBetween(Window.unboundedPreceding, 0)
+    summed = lines.withColumn("_within", F.sum(value).over(within)).join(earlier, block)
+    return summed.withColumn(name, F.col("_earlier") + F.col("_within")).drop("_earlier", "_within", "_block")
+
+
 def open_order_promise(spark: SparkSession, source) -> DataFrame:
     """Current stock promised to open orders, earliest delivery first.
 
     Each line gets what it asks for or what is left of its pool and size;
     ``missing`` bags still have to be produced.  A negative stock promises
-    nothing.  Lines are summed per quotation and block of lines before the
-    running total, so neither a busy pool nor a standing order fills one task.
+    nothing.
     """
     t = as_tables(spark, source)
     orders = t.cotizaciones.where(
@@ -159,26 +181,13 @@ def open_order_promise(spark: SparkSession, source) -> DataFrame:
         t.detalle_cotizacion.where(F.col("id_producto").isin(*SKU_BY_SIZE.values()) & (F.col("cantidad") > 0))
         .select("id_detalle", "id_cotizacion", sku_size(F.col("id_producto")).cast("int").alias("tamano_kg"), "cantidad")
         .join(orders, "id_cotizacion")
-        .withColumn("_block", line_block(F.col("id_detalle")))
     )
-    block = [*CELL, "id_cotizacion", "_block"]
-    blocks = lines.groupBy(*block).agg(F.sum("cantidad").alias("_bags"), F.first("fecha_entrega").alias("_fecha"))
-    blocks = blocks.select(
-        "*",
-        F.coalesce("_fecha", F.lit("9999-12-31").cast("date")).alias("_due"),
-        F.floor(F.col("id_cotizacion") / ORDERS_PER_BUCKET).alias("_bucket"),
-    )
-    order = [F.col("id_cotizacion"), F.col("_block")]
-    blocks = ordered_sum(blocks, CELL, ["_due", "_bucket"], order, "_bags", "_upto", broadcast_offsets=False)
-    earlier = blocks.select(*block, (F.col("_upto") - F.col("_bags")).alias("_earlier"))
 
     stock = stock_cells(t).select(*CELL, F.greatest("stock", F.lit(0)).alias("_stock"))  # eight rows
-    within = Window.partitionBy(*block).orderBy("id_detalle").rowsBetween(Window.unboundedPreceding, 0)
-    left = F.col("_stock") - F.col("_earlier") - F.col("_within") + F.col("cantidad")
+    left = F.col("_stock") - F.col("_upto") + F.col("cantidad")
     promised = F.greatest(F.lit(0), F.least(F.col("cantidad"), left)).cast("bigint")
     return (
-        lines.withColumn("_within", F.sum("cantidad").over(within))
-        .join(earlier, block)
+        sum_by_due_date(lines, CELL, "cantidad", "_upto")
         .join(F.broadcast(stock), CELL)
         .select("id_detalle", "id_cotizacion", "fecha_entrega", *CELL, "cantidad", promised.alias("promised"))
         .withColumn("missing", F.col("cantidad") - F.col("promised"))

@@ -10,10 +10,12 @@ per-request sums are complete after the map-side partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from icehouse.functions.calendar import local_time
 from icehouse.functions.numbering import neighbour_value, ordered_number
+from icehouse.functions.rules import is_delivered
 from icehouse.functions.text import (
     is_blank,
     is_decimal_text,
@@ -553,3 +555,47 @@ SELECT p.id_cotizacion, desde,
        tipo, estatus, fecha_entrega
 FROM p LEFT JOIN del ON del.id_cotizacion = p.id_cotizacion
 """
+
+
+def delivery_punctuality(spark: SparkSession, source) -> DataFrame:
+    """How late orders were against their first promised date, and how often it moved.
+
+    One row per quotation that was marked delivered after it was stored.  What
+    happens after its first delivery does not count.  Periods are first summed per
+    quotation and promised date, so one shuffle serves all figures.
+    """
+    t = as_tables(spark, source)
+    stored = F.lit("0001-01-01").cast("timestamp")
+    since = F.coalesce("desde", stored)
+    dates = quote_status_history(spark, t).groupBy("id_cotizacion", "fecha_entrega").agg(
+        F.min(since).alias("since"), F.min(F.when(is_delivered(F.col("tipo"), F.col("estatus")), since)).alias("delivered")
+    )
+    dates = dates.withColumn("delivered", F.min("delivered").over(Window.partitionBy("id_cotizacion")))
+    promised = F.when(F.col("since") < F.col("delivered"), F.col("fecha_entrega"))
+    orders = dates.where(F.col("delivered") > stored).groupBy("id_cotizacion").agg(
+        F.min_by(promised, F.when(promised.isNotNull(), F.col("since"))).alias("prometido"),
+        F.to_date(local_time(F.first("delivered"))).alias("entregado"),
+        F.count(promised).alias("promises"),
+    )
+    return orders.join(t.cotizaciones.select("id_cotizacion", "cliente_id"), "id_cotizacion").select(
+        "id_cotizacion", "cliente_id", "prometido", "entregado", "promises", F.datediff("entregado", "prometido").alias("days_late")
+    )
+
+
+DELIVERY_PUNCTUALITY_SQL = f"""
+WITH h AS ({QUOTE_STATUS_HISTORY_SQL}),
+d AS (
+  SELECT id_cotizacion, MIN(desde) AS delivered FROM h
+  WHERE tipo = 'Pedido' AND estatus = 'Entregado'
+  GROUP BY 1 HAVING COUNT(*) = COUNT(desde)
+), p AS (
+  SELECT d.id_cotizacion, CAST(delivered AT TIME ZONE 'America/Mexico_City' AS DATE) AS entregado,
+         COUNT(DISTINCT h.fecha_entrega) AS promises,
+         FIRST(h.fecha_entrega ORDER BY h.desde NULLS FIRST) FILTER (h.fecha_entrega IS NOT NULL) AS prometido
+  FROM d JOIN h ON h.id_cotizacion = d.id_cotizacion AND (h.desde IS NULL OR h.desde < d.delivered)
+  GROUP BY d.id_cotizacion, delivered
+)
+SELECT id_cotizacion, cliente_id, prometido, entregado, promises,
+       CAST(entregado - prometido AS INTEGER) AS days_late
+FROM p JOIN cotizaciones c USING (id_cotizacion)
+"""
