@@ -3,7 +3,7 @@
 Features are TF-IDF weights of hashed character n-grams of the lower-cased
 letters.  Document frequencies cover every training document; the weights are
 fitted by follow-the-regularised-leader with elastic-net penalties on a sample
-of at most ``rows_per_language`` labelled documents of each language, and a
+of at most ``rows_per_language`` different texts of each language, and a
 temperature fitted on documents left out of that makes the scores calibrated.
 """
 
@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icehouse.llm.common import read_table, text_remainder
@@ -133,10 +133,13 @@ def learn_languages(
 ) -> LanguageModel:
     """Fit a model on documents with a language.
 
-    Rows with a null language or no letters teach nothing.  Without any usable
-    row the model has no languages and predicts ``und`` for everything.
+    Rows with a null language or no letters teach nothing, and copies of a text
+    teach no more than one.  Every language with a usable row is learned; without
+    any the model has no languages and predicts ``und`` for everything.
     """
-    known = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(text).alias("text"), F.col(lang).alias("lang")
+    )
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.zeros(BINS + 1, dtype=np.int64)
@@ -152,7 +155,8 @@ def learn_languages(
     held = known.select("text").mapInPandas(frequencies, "bin bigint, docs bigint").groupBy("bin").agg(F.sum("docs").alias("docs"))
     found = {r["bin"]: r["docs"] for r in held.collect()}
     idf = np.log((1 + found.pop(BINS, 0)) / (1 + np.array([found.get(b, 0) for b in range(BINS)]))) + 1
-    per_language = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    hashed = known.withColumn("hash", F.xxhash64("text"))
+    per_language = {r["lang"]: r["n"] for r in hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     languages = sorted(per_language)
     if not languages:
         return LanguageModel([], idf, np.zeros((BINS, 0)), np.zeros(0))
@@ -170,19 +174,25 @@ def learn_languages(
                     rows.append((name, bins.astype(np.uint16).tobytes(), weights.astype(np.float32).tobytes()))
             yield pd.DataFrame(rows, columns=["lang", "bins", "weights"])
 
-    # A row is drawn by a hash of its text, so the sample is the same in every run.
+    # The texts with the smallest hashes are drawn, so the sample is the same in every
+    # run.  A bound at about twice the number wanted, but a hundred more at least,
+    # leaves few to sort.
     share = F.lit(0.0)
-    for name, rows in per_language.items():
-        share = F.when(F.col("lang") == name, rows_per_language / rows).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003
-    sample = known.where(drawn).mapInPandas(features, "lang string, bins binary, weights binary").toPandas()
+    for name, texts in per_language.items():
+        share = F.when(F.col("lang") == name, (2 * rows_per_language + 100) / max(texts, 1)).otherwise(share)
+    place = F.pmod("hash", F.lit(1 << 40))
+    near = hashed.where(place < share * (1 << 40)).dropDuplicates(["lang", "hash"])
+    ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(place, "hash")))
+    drawn = ranked.where(F.col("rank") <= rows_per_language).select("text", "lang")
+    sample = drawn.mapInPandas(features, "lang string, bins binary, weights binary").toPandas()
     sample = sample.sort_values(["lang", "bins"], kind="stable")
     targets = sample["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(dtype=np.int64)
     rows = [
         (np.frombuffer(bins, dtype=np.uint16), np.frombuffer(values, dtype=np.float32))
         for bins, values in zip(sample["bins"], sample["weights"])
     ]
-    kept_out = np.random.default_rng(11).random(len(rows)) < 0.2
+    # Every fifth text of a language is kept out of the fit, for the temperature.
+    kept_out = sample.groupby("lang").cumcount().to_numpy() % 5 == 4
     weights, bias = fit_follow_the_leader(
         [r for r, out in zip(rows, kept_out) if not out], targets[~kept_out], len(languages)
     )

@@ -63,8 +63,9 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     A null or blank text has zero counts and zero ratios.  ``n_repeat_words``
     counts the words lying in three-word windows that occur at least twice in
     the text; each window is packed as (hash, position) into one number, so one
-    numeric sort brings equal windows together.  Columns of ``docs`` with the
-    names of added ones are replaced.
+    numeric sort brings equal windows together.  A long text leaves few digits for
+    the hash, so windows that look repeated are compared again by a second hash.
+    Columns of ``docs`` with the names of added ones are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.length(F.btrim(x, F.lit(BLANKS))) > 0)
@@ -84,22 +85,21 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
         }
     ).drop("_lines")
-    windows = sized.withColumn(
-        "_packed",
-        F.expr(
-            "CASE WHEN n_words > 3 THEN sort_array(transform(slice(_hashes, 1, cast(n_words AS int) - 2), (h, i) -> "
-            "pmod(xxhash64(h, get(_hashes, i + 1), get(_hashes, i + 2)), 9000000000000000000 div n_words)"
-            " * n_words + i)) ELSE array() END"
-        ),
-    ).drop("_hashes")
-    # Equal windows differ by less than n_words once packed.
-    repeated = windows.withColumn(
-        "_at",
-        F.expr(
-            "sort_array(transform(filter(_packed, (x, i) -> x - get(_packed, i - 1) < n_words"
-            " OR get(_packed, i + 1) - x < n_words), x -> x % n_words))"
-        ),
-    ).drop("_packed")
+    repeated = sized.withColumn(
+        "_at", F.expr("CASE WHEN n_words > 3 THEN sequence(0L, n_words - 3) ELSE array() END")
+    )
+    for seed in (1, 2):
+        packed = (
+            f"sort_array(transform(transform(_at, i -> cast(i AS int)), i -> pmod(xxhash64({seed}, get(_hashes, i),"
+            " get(_hashes, i + 1), get(_hashes, i + 2)), 9000000000000000000 div n_words) * n_words + i))"
+        )
+        # Equal windows differ by less than n_words once packed.
+        alike = (
+            "transform(filter(_packed, (x, i) -> x - get(_packed, i - 1) < n_words"
+            " OR get(_packed, i + 1) - x < n_words), x -> x % n_words)"
+        )
+        repeated = repeated.withColumn("_packed", F.expr(packed)).withColumn("_at", F.expr(alike)).drop("_packed")
+    repeated = repeated.withColumn("_at", F.sort_array("_at")).drop("_hashes")
     done = repeated.withColumn(
         "n_repeat_words",
         F.expr("aggregate(_at, (0L, -3L), (a, p) -> (a.col1 + least(3L, p - a.col2), p), a -> a.col1)"),

@@ -135,15 +135,22 @@ def _contains(cascade: Broadcast):
     return contains
 
 
-def with_membership(rows: DataFrame, key: str, listed: Column, name: str = "listed") -> DataFrame:
+def with_membership(
+    rows: DataFrame, key: str, listed: Column, name: str = "listed", more: DataFrame | None = None
+) -> DataFrame:
     """Add ``name``: whether the row's ``key`` is listed.
 
-    ``listed`` is evaluated once per distinct key.  Keys are dealt into groups
+    ``listed`` is evaluated once per distinct key; the first column of ``more``
+    lists further keys, of any number.  Keys are dealt into groups
     whose filters stay under ``MAX_FILTER_BYTES``; a pass over the rows tests
     one group.  A null key is never listed.
     """
     keys = rows.where(F.col(key).isNotNull()).select(key).distinct()
-    keys = materialize(keys.withColumns(_hashes(F.col(key)) | {"listed": F.coalesce(listed, F.lit(False))}), "filter-keys")
+    keys = keys.withColumn("listed", F.coalesce(listed, F.lit(False)))
+    if more is not None:
+        others = more.select(F.col(more.columns[0]).alias(key), F.lit(True).alias("listed")).where(F.col(key).isNotNull())
+        keys = keys.unionByName(others).groupBy(key).agg(F.bool_or("listed").alias("listed"))
+    keys = materialize(keys.withColumns(_hashes(F.col(key))), "filter-keys")
     groups = max(1, -(-keys.where("listed").count() * BITS_PER_KEY // (8 * MAX_FILTER_BYTES)))
     passes = []
     for group in range(groups):
@@ -160,19 +167,22 @@ def judge_urls(
     url: str = "url",
     rules: tuple[tuple[str, str, str], ...] = RULES,
     listed_words: tuple[str, ...] = LISTED_WORDS,
+    listed_hosts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row.
 
     The longest rule that fits a URL decides; without one, ``block`` if the
-    host is listed and ``allow`` otherwise.  A URL that is null or has no
-    ``://`` has an empty host and path and is allowed.  Columns of these names
-    are replaced.
+    host is listed and ``allow`` otherwise.  Hosts with one of ``listed_words`` in
+    their name are listed, and those in the first column of ``listed_hosts``, a
+    blocklist in lower case (nulls and repeated hosts in it do nothing).  A URL that is null or
+    has no ``://`` has an empty host and path and is allowed.  Columns of these
+    names are replaced.
     """
     rows = pages.drop(*(c for c in ("host", "path", "rule", "verdict") if c != url)).withColumns(
         {"host": url_host(F.col(url)), "path": url_path(F.col(url))}
     )
     named = F.col("host").rlike(rf"(^|[.-])({'|'.join(listed_words)})([.-]|$)") if listed_words else F.lit(False)
-    judged = with_membership(rows, "host", named, "_listed")
+    judged = with_membership(rows, "host", named, "_listed", listed_hosts)
     host, path = F.col("host"), F.col("path")
     fallback = F.when(F.col("_listed"), "block").otherwise("allow")
     return judged.withColumns(

@@ -227,3 +227,20 @@ def test_empty_tables(spark, odd_docs):
 )
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
+
+
+def test_language_of_a_much_copied_text_is_learned(spark):
+    """Made-up sentences: English in many versions, German as copies of one text."""
+    rows = [(f"the ice plant sold {i} bags to the shop at the corner", "en") for i in range(300)]
+    rows += [("das Eis wird jeden Morgen frisch an alle Läden geliefert", "de")] * 1000 + [("123", "xx"), (None, "yy")]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=10)
+    assert model.languages == ["de", "en"]
+    assert model.predict("das Eis wird jeden Morgen frisch an alle Läden geliefert")[0] == "de"
+
+
+def test_very_long_text_without_repetition(spark):
+    """Five million different words, and the same with its first three repeated at the end."""
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(5_000_000)), lambda x: F.hex(x)), " ")
+    docs = spark.range(2).select("id", F.when(F.col("id") == 0, text).otherwise(F.concat(text, F.lit(" 1 2 3"))).alias("text"))
+    counted = quality_rules.with_statistics(docs.repartition(2, "id")).select("id", "n_words", "n_repeat_words").collect()
+    assert {tuple(r) for r in counted} == {(0, 5_000_000, 0), (1, 5_000_003, 6)}

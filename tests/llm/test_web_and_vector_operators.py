@@ -86,3 +86,13 @@ def test_vector_links_equal_all_pairs(spark):
     for i in range(len(vectors), len(rows)):
         assert found[i]["n_links"] == 0 and found[i]["component_id"] == i and found[i]["kept"]
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_blocklist_table_equals_a_join(spark):
+    """Made-up hosts, a seventh of them on the list, which also names hosts that no page has."""
+    pages = spark.range(6000).select(F.format_string("https://h%d.org/a", F.col("id") % 2000).alias("url"))
+    hosts = spark.range(0, 4000, 7).select(F.format_string("h%d.org", F.col("id")).alias("blocked"))
+    hosts = hosts.unionByName(hosts).unionByName(spark.createDataFrame([(None,)], "blocked string"))
+    judged = url_filter.judge_urls(pages, listed_hosts=hosts)
+    found = {r["host"] for r in judged.where("verdict = 'block'").collect()}
+    assert found == {f"h{i}.org" for i in range(0, 2000, 7)} and judged.count() == 6000
