@@ -63,22 +63,33 @@ def feed(spark: SparkSession, t: Tables, name: str, path: str | None = None, max
     return reader.parquet(location)
 
 
-def _run(writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
+# A keyed state of several parts, as admission has, needs this store; Spark's default one refuses it.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(
+    writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None, state_store: str | None = None
+) -> None:
     """Run a query until the feed is caught up.
 
     Stateful operators keep the number of shuffle partitions of their first
     run for the life of the checkpoint.  It is set to ``state_partitions``,
     or by default to the cluster's parallelism, while the query runs, and
-    the session's own setting is restored afterwards.
+    the session's own setting is restored afterwards.  So it is with the class
+    of the ``state_store``, if one is given.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if state_store:
+        settings["spark.sql.streaming.stateStore.providerClass"] = state_store
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         query.awaitTermination()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     error = query.exception()
     if error is not None:
         raise error
@@ -316,12 +327,12 @@ def stream_admission(
         statefulProcessor=AdmissionProcessor(), outputStructType=ADMISSION_SCHEMA, outputMode="Append", timeMode="EventTime"
     )
     writer = decided.writeStream.foreachBatch(lambda batch, batch_id: _write_decisions(t, out, batch, batch_id))
-    _run(writer, f"{out}/_checkpoints/admision", spark, state_partitions)
+    _run(writer, f"{out}/_checkpoints/admision", spark, state_partitions, ROCKSDB)
     if close:
         # An order without a stock asks the cell to decide all that waits.
         grid = stock_cells(t).select(cell_name("pool", "tamano_kg").alias("cell"), F.lit(None).cast("bigint").alias("opening"))
         grid.coalesce(1).write.mode("append").parquet(orders)
-        _run(writer, f"{out}/_checkpoints/admision", spark, state_partitions)
+        _run(writer, f"{out}/_checkpoints/admision", spark, state_partitions, ROCKSDB)
     frame = read_if_exists(spark, f"{out}/decisiones_merma")
     if frame is None:
         return spark.createDataFrame([], DECISION_SCHEMA)

@@ -85,6 +85,20 @@ def test_admission_survives_restart(spark, sf_mid):
     assert_same(got, duck(sf_mid), ARRIVAL_ORDER_ADMISSION_SQL)
 
 
+def test_admission_runs_with_the_default_state_store(spark, sf_small):
+    """A session that names no state store has Spark's default one, and keeps it."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    own = spark.conf.get(key)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, default)
+    try:
+        got = jobs.stream_admission(spark, sf_small, out_dir=scratch())
+        assert_same(got, duck(sf_small), ARRIVAL_ORDER_ADMISSION_SQL)
+        assert spark.conf.get(key) == default
+    finally:
+        spark.conf.set(key, own)
+
+
 def test_admission_order_does_not_depend_on_files(spark, sf_mid):
     staged, files = staged_copy(split_feed(spark, sf_mid, "solicitudes_merma", 3, "recibido"), 0)
     for f in reversed(files):
