@@ -97,6 +97,8 @@ def client_contact_groups(spark: SparkSession, source) -> DataFrame:
     checkpointed every round so the lineage stays short.  No pairs of
     clients are ever formed: a key with many clients is one grouped
     minimum.  The group id is the smallest client id of the component.
+    All joins are merge joins, as a broadcast would take the register through
+    the driver several times a round.
     """
     from icehouse.session import shared_dir
 
@@ -104,19 +106,19 @@ def client_contact_groups(spark: SparkSession, source) -> DataFrame:
     edges = contact_links(spark, source).checkpoint()
     labels = edges.select("id_cliente").distinct().withColumn("label", F.col("id_cliente"))
     while True:
-        key_label = edges.join(labels, "id_cliente").groupBy("key").agg(F.min("label").alias("label"))
-        hop = edges.join(key_label, "key").groupBy("id_cliente").agg(F.min("label").alias("label"))
+        key_label = edges.join(labels.hint("merge"), "id_cliente").groupBy("key").agg(F.min("label").alias("label"))
+        hop = edges.join(key_label.hint("merge"), "key").groupBy("id_cliente").agg(F.min("label").alias("label"))
         # Pointer jumping: a client also takes the label of its label, which
         # halves long chains every round.
         parent = hop.select(F.col("id_cliente").alias("_p"), F.col("label").alias("_pl"))
         fresh = (
-            hop.join(parent, hop["label"] == parent["_p"], "left")
+            hop.join(parent.hint("merge"), hop["label"] == parent["_p"], "left")
             .select("id_cliente", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = (
             fresh.alias("n")
-            .join(labels.alias("o"), "id_cliente")
+            .join(labels.alias("o").hint("merge"), "id_cliente")
             .where(F.col("n.label") != F.col("o.label"))
             .limit(1)
             .count()
@@ -126,7 +128,7 @@ def client_contact_groups(spark: SparkSession, source) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (
-        labels.join(sizes, "label")
+        labels.join(sizes.hint("merge"), "label")
         .where(F.col("size") >= 2)
         .select("id_cliente", F.col("label").alias("group_id"), F.col("size").cast("bigint").alias("size"))
     )

@@ -85,7 +85,9 @@ def order_note_rows(t: Tables) -> DataFrame:
     Lines are numbered within their order by (id_producto, id_detalle).  The
     numbering buckets are (product, block of line ids), so a large standing
     order is numbered by many tasks; lines of other quotations are left out
-    before the numbering.
+    before the numbering.  Headers are repeated once per block of lines that
+    they own and meet the lines by (quotation, block), so no task joins a whole
+    standing order.
     """
     clients = t.clientes.select(
         F.col("id_cliente").alias("cliente_id"),
@@ -108,11 +110,12 @@ def order_note_rows(t: Tables) -> DataFrame:
         .join(_employee_name(t, "creado_por"), "creado_por", "left")
     )
     products = t.productos.select("id_producto", F.col("descripcion").alias("_desc"), F.lit(True).alias("_known"))
+    stored = t.detalle_cotizacion.withColumn("_block", line_block(F.col("id_detalle")))
+    owned = heads.join(stored.select("id_cotizacion", "_block").distinct(), "id_cotizacion")
     lines = (
-        t.detalle_cotizacion.select("id_cotizacion", "id_detalle", "id_producto", "cantidad", "precio_unitario", "total")
-        .join(heads.select("id_cotizacion"), "id_cotizacion", "left_semi")
+        stored.select("id_cotizacion", "_block", "id_detalle", "id_producto", "cantidad", "precio_unitario", "total")
+        .join(owned.select("id_cotizacion", "_block"), ["id_cotizacion", "_block"], "left_semi")
         .join(products, "id_producto", "left")
-        .withColumn("_block", line_block(F.col("id_detalle")))
         .withColumn("_no_product", F.col("id_producto").isNull())
     )
     # Lines without a product id come last, as in an ascending SQL sort.
@@ -128,7 +131,8 @@ def order_note_rows(t: Tables) -> DataFrame:
     interior = F.when(
         F.coalesce(F.col("numero_interior"), F.lit("")) != "", F.concat(F.lit(", Int. "), F.col("numero_interior"))
     ).otherwise(F.lit(""))
-    return heads.join(numbered.drop("_no_product", "_block"), "id_cotizacion").select(
+    # The lines come first: a sort-merge join holds all right-hand rows of a key in memory.
+    return numbered.drop("_no_product").join(owned, ["id_cotizacion", "_block"]).select(
         "id_cotizacion",
         zero_pad(F.col("id_cotizacion"), 5).alias("folio"),
         F.concat(F.lit("Nombre: "), F.col("nombre")).alias("nombre_txt"),

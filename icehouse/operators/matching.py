@@ -9,8 +9,8 @@ from icehouse.functions.text import SKU_ALIASES, normalize_sku, strip_text
 from icehouse.sources.tables import as_tables
 
 MAX_EDITS = 2
-# Longest piece of a search text that is looked up in the client index.
-PIECE = 3
+# Lengths of the pieces of text by which clients are looked up.
+PIECES = (1, 2, 4, 8, 16)
 
 
 def shortened(text: Column, edits: int = MAX_EDITS) -> Column:
@@ -116,39 +116,50 @@ WHERE t.texto <> '' AND t.texto NOT IN (SELECT id_producto FROM productos)
 """
 
 
+def stretches(text: Column, n: int) -> Column:
+    """All stretches of ``n`` characters of a text; none if it is shorter."""
+    starts = F.sequence(F.lit(1), F.length(text) - (n - 1))
+    cut = F.transform(starts, lambda start: F.substring(text, start, F.lit(n)))
+    return F.when(F.length(text) >= n, cut).otherwise(F.array().cast("array<string>"))
+
+
 def pieces(text: Column) -> Column:
-    """All different stretches of up to ``PIECE`` characters of a text, the empty one included."""
+    """All different pieces of a text, the empty one included."""
+    return F.array_distinct(F.concat(F.array(F.lit("")), *(stretches(text, n) for n in PIECES)))
 
-    def stretches(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(text) - (n - 1))
-        cut = F.transform(starts, lambda start: F.substring(text, start, F.lit(n)))
-        return F.when(F.length(text) >= n, cut).otherwise(F.array().cast("array<string>"))
 
-    return F.array_distinct(F.concat(F.array(F.lit("")), *map(stretches, range(1, PIECE + 1))))
+def longest_pieces(text: Column) -> Column:
+    """The pieces of the greatest length that fits into the text."""
+    out = F.array(F.lit(""))
+    for n in PIECES:
+        out = F.when(F.length(text) >= n, stretches(text, n)).otherwise(out)
+    return out
 
 
 def find_clients(searches: DataFrame, clients: DataFrame) -> DataFrame:
     """(texto, id_cliente, nombre) of every client that each text of ``searches`` finds.
 
-    Clients match as in ``client_search``.  Each text is looked up by its rarest
-    piece among its longest ones in an index of the clients' pieces, and what that
-    finds is compared in full.  A text that holds a piece of no client finds nobody.
+    Clients match as in ``client_search``.  Each text is looked up by the rarest of
+    its longest pieces in an index of the clients' pieces, and what that finds is
+    compared in full.  A text that holds a piece of no client finds nobody.  Long
+    pieces keep the number of comparisons near that of the clients found; merge
+    joins keep both tables out of the driver.
     """
+    # Wildcards cut a text into literal parts.
+    parts = F.transform(F.split("texto", "[%_]"), longest_pieces)
+    sought = searches.select("texto", F.explode(F.array_distinct(F.flatten(parts))).alias("piece"))
+
     fields = F.array(F.lower("nombre"), F.lower("telefono"), F.col("id_cliente"))
     found = F.array_distinct(F.flatten(F.transform(F.filter(fields, lambda f: f.isNotNull()), pieces)))
     index = clients.select("id_cliente", F.explode(found).alias("piece"))
     frequency = index.groupBy("piece").agg(F.count(F.lit(1)).alias("held"))
-
-    # Wildcards cut a text into literal parts.
-    parts = F.transform(F.split("texto", "[%_]"), pieces)
-    sought = searches.select("texto", F.explode(F.array_distinct(F.flatten(parts))).alias("piece"))
-    ranked = sought.join(frequency, "piece", "left").groupBy("texto").agg(
+    ranked = sought.join(frequency.hint("merge"), "piece", "left").groupBy("texto").agg(
         F.min(F.struct(F.coalesce("held", F.lit(0)).alias("held"), -F.length("piece"), "piece")).alias("rarest")
     )
-    candidates = ranked.select("texto", "rarest.piece").join(index, "piece").select("texto", "id_cliente")
+    candidates = index.join(ranked.select("texto", "rarest.piece").hint("merge"), "piece").select("texto", "id_cliente")
     pattern = F.concat(F.lit("%"), F.replace("texto", F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     hits = [F.like(field, pattern) for field in (F.lower("nombre"), F.lower("telefono"), F.col("id_cliente"))]
-    matched = candidates.join(clients.select("id_cliente", "nombre", "telefono"), "id_cliente")
+    matched = candidates.join(clients.select("id_cliente", "nombre", "telefono").hint("merge"), "id_cliente")
     return matched.where(F.coalesce(hits[0], F.lit(False)) | F.coalesce(hits[1], F.lit(False)) | hits[2]).select(
         "texto", "id_cliente", "nombre"
     )
@@ -160,7 +171,7 @@ def registration_client_search(spark: SparkSession, source) -> DataFrame:
     typed = t.altas_cliente.select("alta_id", F.explode(F.array("nombre", "telefono")).alias("typed"))
     texts = typed.select("alta_id", F.lower(strip_text(F.col("typed"))).alias("texto")).where("texto <> ''")
     counted = texts.groupBy("texto").agg(F.countDistinct("alta_id").alias("altas"))
-    return find_clients(counted.select("texto"), t.clientes).join(counted, "texto").select(
+    return find_clients(counted.select("texto"), t.clientes).join(counted.hint("merge"), "texto").select(
         "texto", "id_cliente", "nombre", "altas"
     )
 

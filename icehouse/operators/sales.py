@@ -764,10 +764,20 @@ SELECT mes, headers, orders, CAST(orders AS DOUBLE) / headers AS rate FROM g
 # ---------------------------------------------------------------- subtotals
 
 
+_DIMENSIONS = ["mes", "municipio", "id_producto"]
+
+
+def _kept_name(kept: list[str]) -> str:
+    """Name of a choice of dimensions, whatever their order."""
+    return "_".join(c for c in _DIMENSIONS if c in kept)
+
+
 def sales_subtotals(spark: SparkSession, source) -> DataFrame:
     """Delivered sales by delivery month, client municipality and product with all subtotals.
 
-    All eight groupings come from one pass over sums per quotation and product.
+    Each quotation is marked once in every group that it belongs to, so that its
+    orders are counted by sums; the eight groupings are then made from the few
+    combinations of month, municipality and product, not from the quotations.
     The flags ``all_*`` tell a dimension that was summed over from a group whose
     value is null.  The grand total is there even without delivered lines.
     """
@@ -777,24 +787,37 @@ def sales_subtotals(spark: SparkSession, source) -> DataFrame:
     )
     homes = t.clientes.select(F.col("id_cliente").alias("cliente_id"), "municipio")
     headers = delivered_headers(t).join(homes, "cliente_id", "left")
-    sold = per_product.join(headers, "id_cotizacion").select(
-        "id_cotizacion",
-        F.date_format("fecha_entrega", "yyyy-MM").alias("mes"),
-        "municipio",
-        "id_producto",
-        "bolsas",
-        "ingresos",
-        F.lit(1).alias("real"),
+    sold = (
+        per_product.join(headers, "id_cotizacion")
+        .groupBy("id_cotizacion", F.date_format("fecha_entrega", "yyyy-MM").alias("mes"), "municipio", "id_producto")
+        .agg(F.sum("bolsas").alias("bolsas"), F.sum("ingresos").alias("ingresos"))
+    )
+    # ``first_<kept>`` is 1 in one row of each quotation and combination of the kept dimensions.
+    # Three orders of the dimensions cover all choices, so a quotation's rows are sorted three times.
+    marks = {"mes_municipio_id_producto": F.lit(1)}
+    for order in (_DIMENSIONS, ["municipio", "id_producto", "mes"], ["id_producto", "mes", "municipio"]):
+        for n in range(3):
+            group = Window.partitionBy("id_cotizacion", *order[:n]).orderBy(*order[n:])
+            marks.setdefault(_kept_name(order[:n]), (F.row_number().over(group) == 1).cast("int"))
+    counts = [f"first_{name}" for name in marks]
+    cells = (
+        sold.select("*", *(mark.alias(f"first_{name}") for name, mark in marks.items()))
+        .groupBy(*_DIMENSIONS)
+        .agg(*(F.sum(c).alias(c) for c in (*counts, "bolsas", "ingresos")))
+        .withColumn("real", F.lit(1))
     )
     # A row without a sale keeps the grand total where nothing was delivered.
-    nothing = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in sold.schema.fields[:-1]), F.lit(0).alias("real"))
-    groups = sold.unionByName(nothing).cube("mes", "municipio", "id_producto").agg(
-        F.countDistinct("id_cotizacion").alias("orders"),
+    nothing = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in cells.schema.fields[:-1]), F.lit(0).alias("real"))
+    groups = cells.unionByName(nothing).cube(*_DIMENSIONS).agg(
+        *(F.sum(c).alias(c) for c in counts),
         _sum0(F.col("bolsas")).cast("bigint").alias("bolsas"),
         _sum0(F.col("ingresos")).cast(MONEY).alias("ingresos"),
         F.max("real").alias("real"),
         *((F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("mes", "mes"), ("municipio", "municipio"), ("id_producto", "producto"))),
     )
+    kept_now = F.concat_ws("_", *(F.when(~F.col(f"all_{c.removeprefix('id_')}"), F.lit(c)) for c in _DIMENSIONS))
+    orders = F.coalesce(*(F.when(kept_now == name, F.col(f"first_{name}")) for name in marks), F.lit(0))
+    groups = groups.withColumn("orders", orders.cast("bigint"))
     kept = groups.where((F.col("real") == 1) | (F.col("all_mes") & F.col("all_municipio") & F.col("all_producto")))
     return kept.select(
         "mes", "municipio", "id_producto", "all_mes", "all_municipio", "all_producto", "orders", "bolsas", "ingresos"

@@ -118,7 +118,8 @@ def client_register_merge(spark: SparkSession, source, out_dir: str | None = Non
     of the group), ``cotizaciones`` with surviving ids, and ``clientes`` with one
     record per group.  Single fields take the first usable value in id order, the
     address comes whole from the first id that has a street.  Returns the
-    merged records with their number of ids and quotations.
+    merged records with their number of ids and quotations.  No table is
+    broadcast, so none passes through the driver.
     """
     t = as_tables(spark, source)
     out = out_dir or new_output_dir(spark, "client_register_merge")
@@ -127,13 +128,13 @@ def client_register_merge(spark: SparkSession, source, out_dir: str | None = Non
         return finished
     groups = client_contact_groups(spark, t).select("id_cliente", "group_id")
     survivors = write_table(
-        t.clientes.join(groups, "id_cliente", "left").select(
+        t.clientes.join(groups.hint("merge"), "id_cliente", "left").select(
             "id_cliente", F.coalesce("group_id", "id_cliente").alias("surviving_id")
         ),
         f"{out}/clientes_unidos",
     )
     old_id = survivors.withColumnRenamed("id_cliente", "cliente_id")
-    moved = t.cotizaciones.join(old_id, "cliente_id", "left")
+    moved = t.cotizaciones.join(old_id.hint("merge"), "cliente_id", "left")
     write_table(
         moved.withColumn("cliente_id", F.coalesce("surviving_id", "cliente_id")).select(t.cotizaciones.columns),
         f"{out}/cotizaciones",
@@ -142,8 +143,8 @@ def client_register_merge(spark: SparkSession, source, out_dir: str | None = Non
     address = F.struct(*_ADDRESS_FIELDS)
     quotes = t.cotizaciones.groupBy("cliente_id").agg(F.count(F.lit(1)).alias("_quotes"))
     merged = (
-        t.clientes.join(survivors, "id_cliente")
-        .join(quotes.withColumnRenamed("cliente_id", "id_cliente"), "id_cliente", "left")
+        t.clientes.join(survivors.hint("merge"), "id_cliente")
+        .join(quotes.withColumnRenamed("cliente_id", "id_cliente").hint("merge"), "id_cliente", "left")
         .groupBy("surviving_id")
         .agg(
             *[_first_usable(F.col(name), F.col(name)).alias(name) for name in _SINGLE_FIELDS],
