@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from icehouse.operators import approx, audit, dispatch, matching, planning, production, quotes, sales, stock
+from icehouse.operators import approx, audit, clients, dispatch, matching, planning, production, quotes, sales, stock
 from icehouse.sources.tables import Tables
 
 
@@ -98,7 +98,7 @@ def test_standing_quotation_is_joined_by_many_tasks(spark, monkeypatch):
     assert totals == {1: 40000, 2: 0}
 
 
-@pytest.mark.parametrize("query", [matching.registration_client_search], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("query", [matching.registration_client_search, clients.client_contact_groups], ids=lambda f: f.__name__)
 def test_client_register_stays_out_of_the_driver(spark, sf_mid, query):
     """Small registers count too: a table broadcast here would be broadcast at any size."""
     found = query(spark, sf_mid)
