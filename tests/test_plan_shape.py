@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from icehouse.operators import approx, audit, clients, dispatch, matching, planning, production, quotes, sales, stock
+from icehouse.plans import clients as client_jobs
 from icehouse.sources.tables import Tables
 
 
@@ -104,3 +105,16 @@ def test_client_register_stays_out_of_the_driver(spark, sf_mid, query):
     found = query(spark, sf_mid)
     found.collect()  # joins are chosen anew while it runs
     assert "BroadcastExchange" not in _plan(found)
+
+
+def test_merging_clients_broadcasts_no_table(spark, sf_small, monkeypatch, tmp_path):
+    plans = []
+
+    def noting(frame, path, *args, **kwargs):
+        plans.append(_plan(frame))
+        return write_table(frame, path, *args, **kwargs)
+
+    write_table = client_jobs.write_table
+    monkeypatch.setattr(client_jobs, "write_table", noting)
+    client_jobs.client_register_merge(spark, sf_small, out_dir=str(tmp_path / "out"))
+    assert len(plans) == 4 and not any("BroadcastExchange" in plan for plan in plans)
