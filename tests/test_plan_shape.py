@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from icehouse.operators import approx, audit, clients, dispatch, matching, planning, production, quotes, sales, stock
+from icehouse.operators import approx, audit, clients, dispatch, documents, matching, planning, production, quotes, sales, stock
 from icehouse.plans import clients as client_jobs
 from icehouse.sources.tables import Tables
 
@@ -118,3 +118,10 @@ def test_merging_clients_broadcasts_no_table(spark, sf_small, monkeypatch, tmp_p
     monkeypatch.setattr(client_jobs, "write_table", noting)
     client_jobs.client_register_merge(spark, sf_small, out_dir=str(tmp_path / "out"))
     assert len(plans) == 4 and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_order_notes_join_headers_by_block(spark, sf_mid):
+    """The client block of a standing order meets its lines in many tasks."""
+    plan = documents.order_note_rows(Tables(spark, sf_mid))._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "id_cotizacion" in last_join and "_block" in last_join
