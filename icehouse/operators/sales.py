@@ -767,43 +767,53 @@ SELECT mes, headers, orders, CAST(orders AS DOUBLE) / headers AS rate FROM g
 _DIMENSIONS = ["mes", "municipio", "id_producto"]
 
 
-def _kept_name(kept: list[str]) -> str:
-    """Name of a choice of dimensions, whatever their order."""
-    return "_".join(c for c in _DIMENSIONS if c in kept)
-
-
 def sales_subtotals(spark: SparkSession, source) -> DataFrame:
     """Delivered sales by delivery month, client municipality and product with all subtotals.
 
     Each quotation is marked once in every group that it belongs to, so that its
     orders are counted by sums; the eight groupings are then made from the few
     combinations of month, municipality and product, not from the quotations.
+    The marks come from the headers and from one numbering of a quotation's
+    products, so lines are not sorted for every grouping.
     The flags ``all_*`` tell a dimension that was summed over from a group whose
     value is null.  The grand total is there even without delivered lines.
     """
     t = as_tables(spark, source)
     per_product = t.detalle_cotizacion.groupBy("id_cotizacion", "id_producto").agg(
-        F.sum(F.col("cantidad").cast("bigint")).alias("bolsas"), F.sum("total").alias("ingresos")
+        F.sum(F.col("cantidad").cast("bigint")).alias("_bolsas"), F.sum("total").alias("_ingresos")
     )
+    nth_product = F.row_number().over(Window.partitionBy("id_cotizacion").orderBy("id_producto"))
+    per_product = per_product.withColumn("_one", (nth_product == 1).cast("int"))
     homes = t.clientes.select(F.col("id_cliente").alias("cliente_id"), "municipio")
-    headers = delivered_headers(t).join(homes, "cliente_id", "left")
-    sold = (
-        per_product.join(headers, "id_cotizacion")
-        .groupBy("id_cotizacion", F.date_format("fecha_entrega", "yyyy-MM").alias("mes"), "municipio", "id_producto")
-        .agg(F.sum("bolsas").alias("bolsas"), F.sum("ingresos").alias("ingresos"))
-    )
-    # ``first_<kept>`` is 1 in one row of each quotation and combination of the kept dimensions.
-    # Three orders of the dimensions cover all choices, so a quotation's rows are sorted three times.
-    marks = {"mes_municipio_id_producto": F.lit(1)}
-    for order in (_DIMENSIONS, ["municipio", "id_producto", "mes"], ["id_producto", "mes", "municipio"]):
-        for n in range(3):
-            group = Window.partitionBy("id_cotizacion", *order[:n]).orderBy(*order[n:])
-            marks.setdefault(_kept_name(order[:n]), (F.row_number().over(group) == 1).cast("int"))
-    counts = [f"first_{name}" for name in marks]
+    headers = (
+        delivered_headers(t)
+        .join(homes, "cliente_id", "left")
+        .groupBy("id_cotizacion", F.date_format("fecha_entrega", "yyyy-MM").alias("mes"), "municipio")
+        .agg(F.count(F.lit(1)).alias("_times"))
+    )
+    # A quotation counts once per group, also if it has several months or municipalities.
+    nth = {
+        "": Window.partitionBy("id_cotizacion").orderBy("mes", "municipio"),
+        "mes": Window.partitionBy("id_cotizacion", "mes").orderBy("municipio"),
+        "municipio": Window.partitionBy("id_cotizacion", "municipio").orderBy("mes"),
+    }
+    marks = {name: (F.row_number().over(place) == 1).cast("int") for name, place in nth.items()}
+    marks["mes_municipio"] = F.lit(1)
+    headers = headers.select("*", *(mark.alias(f"_first_{name}") for name, mark in marks.items()))
+    # ``first_<kept>`` adds up to the orders of a group of the kept dimensions.
+    firsts = {}
+    for name in marks:
+        firsts[name] = F.col(f"_first_{name}") * F.col("_one")
+        firsts["_".join(filter(None, (name, "id_producto")))] = F.col(f"_first_{name}")
+    counts = [f"first_{name}" for name in firsts]
     cells = (
-        sold.select("*", *(mark.alias(f"first_{name}") for name, mark in marks.items()))
+        per_product.join(headers, "id_cotizacion")
         .groupBy(*_DIMENSIONS)
-        .agg(*(F.sum(c).alias(c) for c in (*counts, "bolsas", "ingresos")))
+        .agg(
+            *(F.sum(mark).alias(f"first_{name}") for name, mark in firsts.items()),
+            F.sum(F.col("_bolsas") * F.col("_times")).alias("bolsas"),
+            F.sum(F.col("_ingresos") * F.col("_times")).alias("ingresos"),
+        )
         .withColumn("real", F.lit(1))
     )
     # A row without a sale keeps the grand total where nothing was delivered.
@@ -816,7 +826,7 @@ def sales_subtotals(spark: SparkSession, source) -> DataFrame:
         *((F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("mes", "mes"), ("municipio", "municipio"), ("id_producto", "producto"))),
     )
     kept_now = F.concat_ws("_", *(F.when(~F.col(f"all_{c.removeprefix('id_')}"), F.lit(c)) for c in _DIMENSIONS))
-    orders = F.coalesce(*(F.when(kept_now == name, F.col(f"first_{name}")) for name in marks), F.lit(0))
+    orders = F.coalesce(*(F.when(kept_now == name, F.col(f"first_{name}")) for name in firsts), F.lit(0))
     groups = groups.withColumn("orders", orders.cast("bigint"))
     kept = groups.where((F.col("real") == 1) | (F.col("all_mes") & F.col("all_municipio") & F.col("all_producto")))
     return kept.select(

@@ -24,6 +24,33 @@ def test_matches_reference_sql(spark, request, name, folder):
     assert_same(fn(spark, path), duck(path), sql)
 
 
+def test_subtotals_count_a_repeated_header_once_per_group(spark, sf_small):
+    """Made up for the test: quotation 1 is stored for two months, once of them twice."""
+    t = Tables(spark, sf_small)
+    header = t.cotizaciones.limit(1).drop("id_cotizacion", "cliente_id", "tipo", "estatus", "fecha_entrega")
+    stored = spark.sql(
+        "select * from values (1L, 'A', date'2025-01-05'), (1L, 'A', date'2025-01-05'), (1L, 'A', date'2025-02-05'), "
+        "(2L, 'B', date'2025-01-07') as v(id_cotizacion, cliente_id, fecha_entrega)"
+    ).selectExpr("*", "'Pedido' as tipo", "'Entregado' as estatus")
+    lines = t.detalle_cotizacion.limit(1).drop("id_cotizacion", "id_producto", "cantidad").crossJoin(
+        spark.sql("select * from values (1L, 'P', 2), (1L, null, 3), (2L, 'P', 10) as v(id_cotizacion, id_producto, cantidad)")
+    )
+    source = t.with_frames(cotizaciones=header.crossJoin(stored), detalle_cotizacion=lines)
+    rows = sales.sales_subtotals(spark, source).where("all_municipio").collect()
+    got = {(r["mes"], r["id_producto"], r["all_mes"], r["all_producto"]): (r["orders"], r["bolsas"]) for r in rows}
+    assert got == {
+        (None, None, True, True): (2, 25),
+        (None, "P", True, False): (2, 16),
+        (None, None, True, False): (1, 9),
+        ("2025-01", None, False, True): (2, 20),
+        ("2025-02", None, False, True): (1, 5),
+        ("2025-01", "P", False, False): (2, 14),
+        ("2025-01", None, False, False): (1, 6),
+        ("2025-02", "P", False, False): (1, 2),
+        ("2025-02", None, False, False): (1, 3),
+    }
+
+
 def test_many_searches_equal_single_ones(spark, sf_small):
     """Short texts, wildcards, an escape character and a text that nobody has."""
     texts = ["a", "ar", "55", "%", "_", "b%r", "ICE", "001", "r _", "\\", "zzzz", "restaurante", "%(555)%", "é"]

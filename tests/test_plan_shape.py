@@ -125,3 +125,11 @@ def test_order_notes_join_headers_by_block(spark, sf_mid):
     plan = documents.order_note_rows(Tables(spark, sf_mid))._jdf.queryExecution().optimizedPlan().toString()
     last_join = next(line for line in plan.splitlines() if "Join" in line)
     assert "id_cotizacion" in last_join and "_block" in last_join
+
+
+def test_subtotals_sort_lines_at_most_once(spark, sf_mid):
+    """Orders are counted by sums, from one numbering of each quotation's products."""
+    plan = sales.sales_subtotals(spark, sf_mid)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert "distinct" not in plan
+    assert sum("id_producto" in line for line in windows) == 1
