@@ -48,12 +48,15 @@ def _key_literal(key) -> Column:
 
 
 def _unescape(field: Column) -> Column:
-    """Undo the single-letter escapes of COPY text and the doubled backslash."""
+    """Undo the single-letter escapes of COPY text and the doubled backslash.
+
+    Few fields hold a backslash at all; the others are taken as they are.
+    """
     marker = "\u0000"
     protected = F.regexp_replace(field, r"\\\\", marker)
     for code, char in (("t", "\t"), ("n", "\n"), ("r", "\r"), ("b", "\b"), ("f", "\f"), ("v", "\v")):
         protected = F.regexp_replace(protected, rf"\\{code}", char)
-    return F.regexp_replace(protected, marker, r"\\")
+    return F.when(field.contains("\\"), F.regexp_replace(protected, marker, r"\\")).otherwise(field)
 
 
 def _cast(text: Column, data_type) -> Column:
@@ -106,7 +109,9 @@ def read_dump(
     tables: dict[str, DataFrame] = {}
     for name, columns, start, end in blocks:
         lo, hi = _key_literal(start), _key_literal(end)
-        rows = lines.where((F.col("k") > lo) & (F.col("k") < hi)).select(
+        # The file names let Spark skip the parts of other blocks, so that the lines are not all read for every table.
+        in_files = F.col("k.f").between(start["f"], end["f"])
+        rows = lines.where(in_files & (F.col("k") > lo) & (F.col("k") < hi)).select(
             F.split(F.col("value"), "\t", -1).alias("fields")
         )
         schema = StructType.fromDDL(schemas[name]) if schemas and name in schemas else None

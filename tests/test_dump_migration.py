@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from icehouse.plans.quotes import register_quotes
 from icehouse.schemas import TABLE_SCHEMAS
-from icehouse.sources.dump_text import migrate_dump, restored_tables
+from icehouse.sources.dump_text import migrate_dump, read_dump, restored_tables
 from icehouse.sources.tables import Tables
 
 # A small dump made up for the test: the last quotations were deleted, and a client's
@@ -66,3 +66,10 @@ def test_new_quotations_follow_the_sequences(spark, restored, sf_small):
     register_quotes(spark, source, out_dir=out)
     lines = spark.read.parquet(f"{out}/detalle_cotizacion").agg(F.min("id_cotizacion"), F.min("id_detalle")).first()
     assert tuple(lines) == (49, 50)
+
+
+def test_a_table_is_read_from_its_own_files(spark, tmp_path, capsys):
+    (tmp_path / "dump.sql").write_text(DUMP, encoding="utf-8")
+    read_dump(spark, str(tmp_path))[0]["cotizaciones"].explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(k.f," in plan and "LessThanOrEqual(k.f," in plan
