@@ -7,7 +7,7 @@ documents in one pass, and write them to a folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icehouse.functions.numbering import ordered_number
@@ -82,12 +82,11 @@ def _txt(col: str) -> Column:
 def order_note_rows(t: Tables) -> DataFrame:
     """One row per line of every order with a known client (lazy).
 
-    Lines are numbered within their order by (id_producto, id_detalle).  The
-    numbering buckets are (product, block of line ids), so a large standing
-    order is numbered by many tasks; lines of other quotations are left out
-    before the numbering.  Headers are repeated once per block of lines that
-    they own and meet the lines by (quotation, block), so no task joins a whole
-    standing order.
+    Lines are numbered within their order by (id_producto, id_detalle).  Headers
+    are repeated once per block of line ids that they own and meet the lines by
+    (quotation, block).  An order that lies in one block is numbered in the same
+    place, so its lines are moved and sorted once.  A large standing order is
+    numbered in buckets of (product, block), each small enough for one task.
     """
     clients = t.clientes.select(
         F.col("id_cliente").alias("cliente_id"),
@@ -110,29 +109,36 @@ def order_note_rows(t: Tables) -> DataFrame:
         .join(_employee_name(t, "creado_por"), "creado_por", "left")
     )
     products = t.productos.select("id_producto", F.col("descripcion").alias("_desc"), F.lit(True).alias("_known"))
-    stored = t.detalle_cotizacion.withColumn("_block", line_block(F.col("id_detalle")))
-    owned = heads.join(stored.select("id_cotizacion", "_block").distinct(), "id_cotizacion")
     lines = (
-        stored.select("id_cotizacion", "_block", "id_detalle", "id_producto", "cantidad", "precio_unitario", "total")
-        .join(owned.select("id_cotizacion", "_block"), ["id_cotizacion", "_block"], "left_semi")
+        t.detalle_cotizacion.select("id_cotizacion", "id_detalle", "id_producto", "cantidad", "precio_unitario", "total")
         .join(products, "id_producto", "left")
-        .withColumn("_no_product", F.col("id_producto").isNull())
+        .withColumn("_block", line_block(F.col("id_detalle")))
+    )
+    place = ["id_cotizacion", "_block"]
+    blocks = t.detalle_cotizacion.select("id_cotizacion", line_block(F.col("id_detalle")).alias("_block")).distinct()
+    owned = heads.join(
+        blocks.withColumn("_spread", F.count(F.lit(1)).over(Window.partitionBy("id_cotizacion")) > 1), "id_cotizacion"
     )
     # Lines without a product id come last, as in an ascending SQL sort.
-    numbered = ordered_number(
-        lines,
+    by_product = [F.col("id_producto").asc_nulls_last(), F.col("id_detalle")]
+    in_one_block = lines.withColumn("line_no", F.row_number().over(Window.partitionBy(*place).orderBy(*by_product)))
+    in_many = ordered_number(
+        lines.join(owned.where("_spread").select(*place), place, "left_semi").withColumn(
+            "_no_product", F.col("id_producto").isNull()
+        ),
         ["id_cotizacion"],
         ["_no_product", "id_producto", "_block"],
-        [F.col("id_producto").asc_nulls_last(), F.col("id_detalle")],
+        by_product,
         name="line_no",
         broadcast_offsets=False,
-    )
+    ).drop("_no_product")
+    # The lines come first: a sort-merge join holds all right-hand rows of a key in memory.
+    notes = in_one_block.join(owned.where("NOT _spread"), place).unionByName(in_many.join(owned.where("_spread"), place))
     street = F.rtrim(F.concat(F.lit("Dirección: "), _txt("calle"), F.lit(" "), _txt("numero_exterior")))
     interior = F.when(
         F.coalesce(F.col("numero_interior"), F.lit("")) != "", F.concat(F.lit(", Int. "), F.col("numero_interior"))
     ).otherwise(F.lit(""))
-    # The lines come first: a sort-merge join holds all right-hand rows of a key in memory.
-    return numbered.drop("_no_product").join(owned, ["id_cotizacion", "_block"]).select(
+    return notes.select(
         "id_cotizacion",
         zero_pad(F.col("id_cotizacion"), 5).alias("folio"),
         F.concat(F.lit("Nombre: "), F.col("nombre")).alias("nombre_txt"),

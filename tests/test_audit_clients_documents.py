@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from icehouse.operators import audit, clients, documents
+from icehouse.operators import audit, clients, documents, quotes
 from icehouse.params import render_sql
 from icehouse.sources.tables import Tables
 from tests.oracle import assert_same, duck
@@ -68,3 +68,10 @@ def test_contact_groups_follow_long_chains(spark):
     t = Tables(spark, frames={"clientes": frame})
     got = {r["id_cliente"]: (r["group_id"], r["size"]) for r in clients.client_contact_groups(spark, t).collect()}
     assert got == {f"C{i:03d}": ("C000", n) for i in range(n)}
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 40, 10**9])
+def test_order_lines_are_numbered_across_blocks(spark, sf_small, monkeypatch, lines_per_block):
+    monkeypatch.setattr(quotes, "LINES_PER_BLOCK", lines_per_block)
+    got = documents.order_note_rows(Tables(spark, sf_small))
+    assert_same(got, duck(sf_small), documents.ORDER_NOTE_DOCUMENTS_SQL)

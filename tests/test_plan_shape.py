@@ -127,6 +127,22 @@ def test_order_notes_join_headers_by_block(spark, sf_mid):
     assert "id_cotizacion" in last_join and "_block" in last_join
 
 
+def test_numbered_order_lines_meet_headers_where_they_are(spark, sf_mid):
+    """Lines of an order in one block are neither moved nor sorted again after their numbering."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        steps = _plan(documents.order_note_rows(Tables(spark, sf_mid))).splitlines()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    met = next(i for i, step in enumerate(steps) if "SortMergeJoin" in step)
+    numbered = next(i for i, step in enumerate(steps) if i > met and "Window [" in step)
+    assert not any("Exchange" in step or "Sort [" in step for step in steps[met + 1 : numbered])
+
+
 def test_subtotals_sort_lines_at_most_once(spark, sf_mid):
     """Orders are counted by sums, from one numbering of each quotation's products."""
     plan = sales.sales_subtotals(spark, sf_mid)._jdf.queryExecution().optimizedPlan().toString()
