@@ -47,6 +47,21 @@ def _key_literal(key) -> Column:
     )
 
 
+def _between_marks(start, end) -> Column:
+    """Whether a line's key lies between those of two marks.
+
+    Parquet keeps bounds for single fields, not for structs.  The fields are therefore
+    bounded as well, as far as both marks agree on the ones before, so that a table is
+    read from its own part of the lines, also when the whole dump is one file.
+    """
+    inside = (F.col("k") > _key_literal(start)) & (F.col("k") < _key_literal(end))
+    for field in ("f", "b", "i"):
+        inside &= F.col(f"k.{field}").between(start[field], end[field])
+        if start[field] != end[field]:
+            break
+    return inside
+
+
 def _unescape(field: Column) -> Column:
     """Undo the single-letter escapes of COPY text and the doubled backslash.
 
@@ -83,10 +98,12 @@ def read_dump(
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """The tables of a dump as in ``load_dump_text``, and the next number of each of its sequences."""
     # Written once: Spark may cut the files differently in a later read, which
-    # would give the lines other keys.
+    # would give the lines other keys.  File names often differ only near their end,
+    # which the bounds of a page leave out by default.
     lines = write_table(
         spark.read.option("recursiveFileLookup", "true").text(path).select("value", _order_key().alias("k")),
         new_output_dir(spark, "load_dump_text"),
+        options={"parquet.columnindex.truncate.length": "1024"},
     )
     value = F.col("value")
     marks = lines.where(
@@ -108,12 +125,7 @@ def read_dump(
             sequences[match.group(1)] = int(match.group(2)) + (match.group(3) == "true")
     tables: dict[str, DataFrame] = {}
     for name, columns, start, end in blocks:
-        lo, hi = _key_literal(start), _key_literal(end)
-        # The file names let Spark skip the parts of other blocks, so that the lines are not all read for every table.
-        in_files = F.col("k.f").between(start["f"], end["f"])
-        rows = lines.where(in_files & (F.col("k") > lo) & (F.col("k") < hi)).select(
-            F.split(F.col("value"), "\t", -1).alias("fields")
-        )
+        rows = lines.where(_between_marks(start, end)).select(F.split(F.col("value"), "\t", -1).alias("fields"))
         schema = StructType.fromDDL(schemas[name]) if schemas and name in schemas else None
         types = {f.name: f.dataType for f in schema.fields} if schema else {}
         parsed = {}

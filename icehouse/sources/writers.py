@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as a new table at ``path`` (Parquet, or JSON lines with
-    ``fmt="json"``) and return it read back with the same schema."""
+    ``fmt="json"``) and return it read back with the same schema.  ``options``
+    go to the writer."""
     if fmt not in ("parquet", "json"):
         raise ValueError(f"unsupported format {fmt!r}")
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**options or {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)

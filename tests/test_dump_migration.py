@@ -73,3 +73,32 @@ def test_a_table_is_read_from_its_own_files(spark, tmp_path, capsys):
     read_dump(spark, str(tmp_path))[0]["cotizaciones"].explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(k.f," in plan and "LessThanOrEqual(k.f," in plan
+
+
+def _rows_scanned(frame):
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+@pytest.mark.parametrize("one_file", [True, False])
+def test_a_table_is_read_from_its_own_lines(spark, tmp_path, one_file):
+    # Made-up clients and employees, in one file or in two whose names differ only at the end.
+    clients = "COPY public.clientes (id_cliente, nombre) FROM stdin;\n" + "ICE001\tBar\n" * 50_000 + "\\.\n"
+    staff = "COPY public.empleados (id_empleado, nombre) FROM stdin;\n" + "EMP001\tAna\n" * 50_000 + "\\.\n"
+    folder = tmp_path / ("dump-" * 20)
+    folder.mkdir()
+    for name, text in {"all": clients + staff}.items() if one_file else {"clients": clients, "staff": staff}.items():
+        (folder / f"{name}.sql").write_text(text, encoding="utf-8")
+    # Both tables share one task, and so one row group, as short tables of a real dump do.
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        tables = read_dump(spark, str(folder))[0]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    for name in ("clientes", "empleados"):
+        assert tables[name].count() == 50_000
+        assert _rows_scanned(tables[name]) < 75_000
