@@ -60,12 +60,15 @@ def ordered_sum(
     value: str,
     name: str = "running",
     broadcast_offsets: bool = True,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add ``name`` = running sum of ``value`` within each ``group`` following ``order``.
 
     Same two-phase scheme as ``ordered_number``: a window inside each
     (group, bucket) plus the total of all earlier buckets of the group,
-    taken from a table of bucket totals, broadcast or joined by key.
+    taken from a table of bucket totals, broadcast or joined by key.  Pass
+    ``null_keys=False`` when no group or bucket column is ever null: rows then
+    meet their totals where the window left them, without a second shuffle.
     """
     group, bucket = list(group), list(bucket)
     totals = df.groupBy(*group, *bucket).agg(F.sum(value).alias("_t"))
@@ -79,7 +82,7 @@ def ordered_sum(
     running = df.withColumn("_inner", F.sum(value).over(within))
     cond = F.lit(True)
     for i, key in enumerate(keys):
-        cond = cond & running[key].eqNullSafe(offsets[f"_k{i}"])
+        cond = cond & (running[key].eqNullSafe(offsets[f"_k{i}"]) if null_keys else running[key] == offsets[f"_k{i}"])
     side = F.broadcast(offsets) if broadcast_offsets else offsets
     joined = running.join(side, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
     return joined.withColumn(name, F.col("_offset") + F.col("_inner")).drop("_offset", "_inner")

@@ -15,7 +15,7 @@ from __future__ import annotations
 import bisect
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icehouse.functions.calendar import local_time, plant_instant
@@ -34,11 +34,9 @@ AXIS_BLOCK_BAGS = 4096
 ORDERS_PER_BUCKET = 65536
 
 
-def _axis_blocks(start: str, end: str):
+def _axis_blocks(start: Column, end: Column) -> Column:
     """Block numbers covered by the non-empty bag interval [start, end)."""
-    first = F.floor(F.col(start) / AXIS_BLOCK_BAGS)
-    last = F.floor((F.col(end) - 1) / AXIS_BLOCK_BAGS)
-    return F.explode(F.sequence(first, last))
+    return F.sequence(F.floor(start / AXIS_BLOCK_BAGS), F.floor((end - 1) / AXIS_BLOCK_BAGS))
 
 
 def bags_by_lot(t: Tables) -> DataFrame:
@@ -49,12 +47,14 @@ def bags_by_lot(t: Tables) -> DataFrame:
     ones last), deliveries before shrinkage, then by id.  Returned deliveries
     and negative lots move no bags, so no bag leaves twice.  Overlaps are found
     by an equi-join on blocks of the axis, each pair in the block that holds its
-    first common bag.  Bags beyond all production have a null ``id_lote``.
+    first common bag.  Bags beyond all production have a null ``id_lote``; they
+    go through the same join, under negative block numbers, which hold no lots.
 
     Columns: source, row_id (bigint), at, pool, tamano_kg, id_lote, lot_at, bolsas.
     """
     standard = F.col("tamano_kg").isin(*BAG_SIZES)
     lots = lot_movements(t).where(standard & (F.col("delta") > 0)).withColumn("_day", F.to_date(local_time(F.col("at"))))
+    produced = lots.groupBy(*CELL).agg(F.sum("delta").alias("produced"))  # at most eight rows
     lots = ordered_sum(lots, CELL, ["_day"], [F.col("at"), F.col("row_id")], "delta", "lot_end").select(
         *CELL,
         F.col("row_id").alias("id_lote"),
@@ -88,29 +88,40 @@ def bags_by_lot(t: Tables) -> DataFrame:
         "bags",
         "out_end",
         broadcast_offsets=False,
+        null_keys=False,
     ).select("source", "row_id", "at", *CELL, (F.col("out_end") - F.col("bags")).alias("out_start"), "out_end")
 
+    produced_bags = F.coalesce("produced", F.lit(0))
+    covered_end = F.least("out_end", produced_bags)
+    short_start = F.greatest("out_start", produced_bags)
+    covered = F.when(covered_end > F.col("out_start"), _axis_blocks(F.col("out_start"), covered_end))
+    short = F.when(F.col("out_end") > short_start, F.array(-1 - F.floor(short_start / AXIS_BLOCK_BAGS)))
+    none = F.array().cast("array<bigint>")
+    outs = outs.join(F.broadcast(produced), CELL, "left").select(
+        "source", "row_id", "at", *CELL, "out_start", "out_end",
+        F.greatest(F.col("out_end") - short_start, F.lit(0)).alias("missing"),
+        F.explode(F.concat(F.coalesce(covered, none), F.coalesce(short, none))).alias("block"),
+    )
+    lots = lots.select(
+        F.col("pool").alias("lot_pool"),
+        F.col("tamano_kg").alias("lot_kg"),
+        "id_lote", "lot_at", "lot_start", "lot_end",
+        F.explode(_axis_blocks(F.col("lot_start"), F.col("lot_end"))).alias("lot_block"),
+    )
+
     first = F.greatest("out_start", "lot_start")
     last = F.least("out_end", "lot_end")
-    taken = (
-        outs.withColumn("block", _axis_blocks("out_start", "out_end"))
-        .join(lots.withColumn("block", _axis_blocks("lot_start", "lot_end")), [*CELL, "block"])
-        .where((last > first) & (F.floor(first / AXIS_BLOCK_BAGS) == F.col("block")))
-        .select("source", "row_id", "at", *CELL, "id_lote", "lot_at", (last - first).cast("bigint").alias("bolsas"))
-    )
-    produced = lots.groupBy(*CELL).agg(F.max("lot_end").alias("produced"))  # at most eight rows
-    beyond = F.col("out_end") - F.greatest("out_start", F.coalesce("produced", F.lit(0)))
-    uncovered = (
-        outs.join(F.broadcast(produced), CELL, "left")
-        .where(beyond > 0)
+    same_block = (F.col("pool") == F.col("lot_pool")) & (F.col("tamano_kg") == F.col("lot_kg")) & (F.col("block") == F.col("lot_block"))
+    overlap = (last > first) & (F.floor(first / AXIS_BLOCK_BAGS) == F.col("block"))
+    is_short = F.col("block") < 0
+    return (
+        outs.join(lots, same_block & overlap, "left")
+        .where(is_short | F.col("lot_end").isNotNull())
         .select(
-            "source", "row_id", "at", *CELL,
-            F.lit(None).cast("string").alias("id_lote"),
-            F.lit(None).cast("timestamp").alias("lot_at"),
-            beyond.cast("bigint").alias("bolsas"),
+            "source", "row_id", "at", *CELL, "id_lote", "lot_at",
+            F.when(is_short, F.col("missing")).otherwise(last - first).cast("bigint").alias("bolsas"),
         )
     )
-    return taken.unionByName(uncovered)
 
 
 def lot_delivery_trace(spark: SparkSession, source) -> DataFrame:

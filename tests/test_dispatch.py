@@ -12,6 +12,7 @@ from icehouse.operators import dispatch
 from icehouse.operators.clients import client_contact_groups
 from icehouse.operators.stock import STOCK_MOVEMENTS_SQL
 from icehouse.plans import clients, quotes
+from icehouse.sources.tables import Tables
 from tests.oracle import assert_same, duck
 
 FOLDERS = pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
@@ -56,6 +57,19 @@ def test_bags_are_traced_to_their_lots(spark, request, folder, block, monkeypatc
     assert sold and lost and sold | lost == want
 
 
+def test_bags_beyond_production_have_no_lot(spark, sf_mid):
+    """Only the morning's lots are left, and none of them has bags of 15 kg."""
+    con = duck(sf_mid)
+    lots = con.execute("SELECT sql FROM duckdb_views() WHERE view_name = 'produccion_lotes'").fetchone()[0].partition(" AS ")[2].rstrip(";")
+    con.execute(f"CREATE OR REPLACE VIEW produccion_lotes AS SELECT * REPLACE (NULL::INTEGER AS bolsas_15kg) FROM ({lots}) WHERE turno = 'M'")
+    t = Tables(spark, sf_mid)
+    few = t.produccion_lotes.where("turno = 'M'").withColumn("bolsas_15kg", F.lit(None).cast("int"))
+    want = {key: bags for key, bags in _bags_one_by_one(con).items() if key[0] == "sale"}
+    rows = dispatch.lot_delivery_trace(spark, t.with_frames(produccion_lotes=few)).collect()
+    assert len(rows) == len(want) and {("sale", r["id_detalle"], r["id_lote"]): r["bolsas"] for r in rows} == want
+    assert {r["tamano_kg"] for r in rows if r["id_lote"] is None} > {15}
+
+
 @FOLDERS
 def test_promises_match_reference_sql(spark, request, folder):
     path = request.getfixturevalue(folder)

@@ -149,3 +149,15 @@ def test_subtotals_sort_lines_at_most_once(spark, sf_mid):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert "distinct" not in plan
     assert sum("id_producto" in line for line in windows) == 1
+
+
+def test_deliveries_are_traced_in_one_pass(spark, sf_mid):
+    """Bags with and without a lot come from one running sum, which is not shuffled again for its totals."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(dispatch.lot_delivery_trace(spark, sf_mid))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum("FileScan" in line and "id_detalle" in line for line in plan.splitlines()) == 3
+    assert "hashpartitioning(coalesce(" not in plan
