@@ -46,8 +46,12 @@ def with_opening_stock(t: Tables, requests: DataFrame) -> DataFrame:
     """Requests with their pool and the opening stock of their cell.
 
     The stock grid has eight rows, so it is broadcast.  Sizes outside it open at 0.
+    The grid is kept in the session's checkpoint folder: the requests are used
+    several times, and each time all stock movements would be summed up again.
     """
-    opening = F.broadcast(stock_cells(t).select("pool", "tamano_kg", F.col("stock").alias("opening")))
+    shared_dir(t.spark)
+    cells = stock_cells(t).select("pool", "tamano_kg", F.col("stock").alias("opening")).checkpoint()
+    opening = F.broadcast(cells)
     tagged = requests.withColumn("pool", pool_of_note(F.col("comentarios")))
     return tagged.join(opening, ["pool", "tamano_kg"], "left").withColumn(
         "opening", F.coalesce("opening", F.lit(0)).cast("bigint")

@@ -20,6 +20,8 @@ from icehouse.sources.writers import publish_run, published_table, write_table
 FEEDS = ["altas_cliente", "solicitudes_cotizacion", "formularios_lote", "solicitudes_merma", "cambios_cotizacion"]
 UPDATED = ["clientes", "cotizaciones", "detalle_cotizacion", "produccion_lotes", "mermas_registros"]
 
+QUOTE_KEYS = {"cotizaciones": "id_cotizacion", "detalle_cotizacion": "id_detalle"}
+
 REPORT_SCHEMA = (
     "run int, table_name string, rows_before bigint, added bigint, removed bigint, changed bigint, rows_after bigint"
 )
@@ -30,12 +32,19 @@ def _published_versions(t: Tables, out: str) -> Tables:
     return t.with_frames(**{name: published_table(t.spark, out, f"{name}.parquet", TABLE_SCHEMAS[name]) for name in UPDATED})
 
 
+def _used_ids(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The largest id that a published run found in use, and the ids that it gave itself."""
+    added = published_table(spark, f"{out}/register_quotes", name, TABLE_SCHEMAS[name])
+    return published_table(spark, out, f"ids_usados/{name}").unionByName(added.select(QUOTE_KEYS[name]))
+
+
 def update_once(t: Tables, used: Tables, out: str, run: int) -> DataFrame:
     """Apply the feeds of ``t`` to its stored tables and write new versions to ``out``.
 
     Order: header changes and deletions, clients, quotations, lots, shrinkage.
     ``used`` holds every quotation and line id ever given, deleted ones included,
-    so that none is given again.  The versions can be read once the whole run is
+    so that none is given again; the largest are left as ``ids_usados`` for the
+    next run.  The versions can be read once the whole run is
     published; a published run is not repeated.  Returns the row counts per table.
     """
     spark = t.spark
@@ -48,7 +57,9 @@ def update_once(t: Tables, used: Tables, out: str, run: int) -> DataFrame:
     }
     now, added = t.with_frames(**kept), {}
     # Registered quotations are numbered after all ids ever given, not only the kept ones.
-    numbering = {name: used.table(name) for name in kept}
+    numbering = {
+        name: write_table(used.table(name).agg(F.max(key).alias(key)), f"{out}/ids_usados/{name}") for name, key in QUOTE_KEYS.items()
+    }
     for job, names in (
         (register_clients, ["clientes"]),
         (register_quotes, ["cotizaciones", "detalle_cotizacion"]),
@@ -101,8 +112,5 @@ def update_stored_tables(
     report = update_once(first, used, f"{out}/run-1", 1)
 
     second = _published_versions(t, f"{out}/run-1").with_frames(**{name: t.table(name).where(~early) for name in FEEDS})
-    used = used.with_frames(
-        cotizaciones=quote_ids.unionByName(second.cotizaciones.select("id_cotizacion")),
-        detalle_cotizacion=used.detalle_cotizacion.unionByName(second.detalle_cotizacion.select("id_detalle")),
-    )
+    used = t.with_frames(**{name: _used_ids(spark, f"{out}/run-1", name) for name in QUOTE_KEYS})
     return report.unionByName(update_once(second, used, f"{out}/run-2", 2))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from icehouse.operators import approx, audit, clients, dispatch, documents, matching, planning, production, quotes, sales, stock
+from icehouse.plans import admission
 from icehouse.plans import clients as client_jobs
 from icehouse.sources.tables import Tables
 
@@ -161,3 +162,9 @@ def test_deliveries_are_traced_in_one_pass(spark, sf_mid):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sum("FileScan" in line and "id_detalle" in line for line in plan.splitlines()) == 3
     assert "hashpartitioning(coalesce(" not in plan
+
+
+def test_stock_is_summed_once_for_all_requests(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    plan = _plan(admission.with_opening_stock(t, t.solicitudes_merma))
+    assert plan.count("FileScan") == 1 and "request_id" in plan

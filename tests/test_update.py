@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 
 from pyspark.sql import functions as F
 
+from icehouse.plans import update
+from icehouse.plans.quotes import register_quotes
 from icehouse.plans.update import FEEDS, UPDATED, update_stored_tables
 from icehouse.sources.tables import Tables
 from tests.oracle import duck
@@ -52,3 +55,20 @@ def test_rows_without_receipt_time_enter_the_second_run(spark, sf_small):
     )
     rows = update_stored_tables(spark, t.with_frames(**feeds), out_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
     assert {r["run"]: r["added"] for r in rows if r["table_name"] == "clientes"} == {1: 0, 2: 1}
+
+
+def test_quotations_are_numbered_after_one_row(spark, sf_small, monkeypatch):
+    """All ids in use are looked through once; the second run goes on from what the first gave."""
+    seen = []
+
+    @functools.wraps(register_quotes)
+    def noting(session, source, out_dir):
+        seen.append([r["id_cotizacion"] for r in source.cotizaciones.collect()])
+        return register_quotes(session, source, out_dir=out_dir)
+
+    monkeypatch.setattr(update, "register_quotes", noting)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    update_stored_tables(spark, sf_small, out_dir=out)
+    given = spark.read.parquet(f"{out}/run-1/register_quotes/cotizaciones").agg(F.min("id_cotizacion"), F.max("id_cotizacion"))
+    first, last = given.first()
+    assert seen == [[first - 1], [last]]
